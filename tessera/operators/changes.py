@@ -95,14 +95,16 @@ def unwrap(records: DataFrame) -> DataFrame:
                     F.try_variant_get(src, "$.snapshot", "boolean").alias("snapshot"))
 
 
-def op_counts(records: DataFrame, unit: str = "hour") -> DataFrame:
-    """Change events per time unit and kind: the op, 'none', 'tombstone' or 'rejected'."""
+def op_counts(records: DataFrame, unit_seconds: int = 3600, name: str = "hour") -> DataFrame:
+    """Change events per UTC time bucket and kind: the op, 'none', 'tombstone' or 'rejected'."""
     p = parsed(distinct_records(records).select(*RECORD_KEY, "value", "timestamp"))
     kind = (F.when(F.col("value").isNull(), F.lit("tombstone"))
             .when(F.col("reason").isNotNull(), F.lit("rejected"))
             .otherwise(F.coalesce(member_as(F.col("members"), "op", "string"), F.lit("none"))))
-    return (p.select(F.date_trunc(unit, "timestamp").alias(unit), kind.alias("kind"))
-            .groupBy(unit, "kind").agg(F.count(F.lit(1)).alias("records")))
+    step = unit_seconds * 1_000_000
+    bucket = F.timestamp_micros(F.floor(F.unix_micros("timestamp") / step) * step)
+    return (p.select(bucket.alias(name), kind.alias("kind"))
+            .groupBy(name, "kind").agg(F.count(F.lit(1)).alias("records")))
 
 
 def events(records: DataFrame) -> DataFrame:

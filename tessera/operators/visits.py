@@ -122,7 +122,8 @@ def url_cost_quantiles(visits: DataFrame, min_visits: int = 100, accuracy: int =
 def late_daily(visits: DataFrame, late_seconds: int = 3600) -> DataFrame:
     """Per UTC day of visit: visits, visits delivered over ``late_seconds`` late, worst delay."""
     delay = F.unix_micros("received_at") - F.unix_micros("visit_time")
-    return (distinct_visits(visits).select(F.to_date("visit_time").alias("day"), delay.alias("d"))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("visit_time") / 86_400_000_000).cast("int"))
+    return (distinct_visits(visits).select(day.alias("day"), delay.alias("d"))
             .groupBy("day").agg(F.count(F.lit(1)).alias("visits"),
                                 F.count(F.when(F.col("d") > late_seconds * 1_000_000, 1)).alias("late"),
                                 F.floor(F.max("d") / 1_000_000).cast("bigint").alias("max_delay_s")))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import tokens
+from tessera.session import ship_python_code
 
 
 def line_tokens(lines: DataFrame, line_id: str = "line_id") -> DataFrame:
@@ -101,6 +102,7 @@ def approx_top_words(lines: DataFrame, share: float = 0.001, error: float = 0.00
     undercount of every estimate below error * N. Tokens with an estimate of at least
     (share - error) * N are reported, which includes every token at or above ``share``.
     """
+    ship_python_code()
     capacity = int(round(1.0 / error))
     words = explode_words(lines)
     summaries = words.mapInPandas(lambda it: _misra_gries(it, capacity), "word string, est bigint")

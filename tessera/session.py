@@ -78,3 +78,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named path under the shared checkpoint root (not yet created)."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_python_code() -> None:
+    """Send this package's Python functions to workers by value.
+
+    The few operators that run Python on executors (pandas summaries, stateful
+    processors) then work without installing the package on every node.
+    """
+    from pyspark import cloudpickle
+
+    import tessera
+
+    cloudpickle.register_pickle_by_value(tessera)

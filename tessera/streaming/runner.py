@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tessera.session import configure
+
 # Micro-batch interval; progress is checkpointed once per micro-batch.
 DEFAULT_TRIGGER = "500 milliseconds"
 
@@ -14,7 +16,12 @@ DEFAULT_TRIGGER = "500 milliseconds"
 def start(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str,
           output_mode: str = "append", available_now: bool = False,
           trigger: str = DEFAULT_TRIGGER, name: str | None = None) -> StreamingQuery:
-    """Start ``stream`` with ``on_batch`` as its sink; block until done if ``available_now``."""
+    """Start ``stream`` with ``on_batch`` as its sink; block until done if ``available_now``.
+
+    State lives in the RocksDB state store, which keeps large state off the JVM heap and
+    supports the multi-variable state of stateful processors.
+    """
+    configure(stream.sparkSession)
     writer = (stream.writeStream.outputMode(output_mode)
               .option("checkpointLocation", checkpoint)
               .foreachBatch(on_batch))
