@@ -44,9 +44,8 @@ def scan_rows(cells: DataFrame, family: str, columns: list[str], decode: bool =
         complete = F.lit(True)
         for q in columns:
             complete = complete & F.col(q).isNotNull()
-        rows = rows.withColumn("_ok", F.when(complete, F.lit(True))
-                               .otherwise(F.raise_error(F.concat(F.lit("missing cell in row "), F.col("row_key")))))
-        rows = rows.drop("_ok")
+        fail = F.raise_error(F.concat(F.lit("missing cell in row "), F.col("row_key")))
+        rows = rows.withColumn("row_key", F.when(complete, F.col("row_key")).otherwise(fail))
     return rows
 
 
