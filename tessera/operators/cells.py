@@ -88,7 +88,7 @@ def version_history(cells: DataFrame, family: str, qualifier: str) -> DataFrame:
     """Every stored version of one qualifier: ``row_key, versions, history`` newest first."""
     sel = (cells.where((F.col("family") == family) & (F.col("qualifier") == qualifier))
            .select("row_key", "version", utf8_text("value").alias("value"))
-           .dropDuplicates(["row_key", "version", "value"]))
+           .distinct())
     return (sel.groupBy("row_key")
             .agg(F.sort_array(F.collect_list(F.struct("version", "value")), asc=False).alias("history"))
             .select("row_key", F.size(F.array_distinct(F.transform("history", lambda h: h["version"])))

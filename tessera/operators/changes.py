@@ -21,8 +21,9 @@ RECORD_KEY = ["topic", "partition", "offset"]
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """Each (topic, partition, offset) once; redelivered copies are identical rows."""
-    return records.dropDuplicates(RECORD_KEY)
+    """Each (topic, partition, offset) once; redelivered copies are identical rows, so a
+    hash ``distinct`` is exact."""
+    return records.distinct()
 
 
 def parsed(records: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def lossless_documents(records: DataFrame) -> DataFrame:
     return (d.select(F.concat_ws(":", "topic", F.col("partition").cast("string"),
                                  F.col("offset").cast("string")).alias("doc_id"),
                      F.col("doc_id").alias("ts"), "before", "after")
-            .dropDuplicates(["doc_id"]))
+            .distinct())
 
 
 def id_collisions(records: DataFrame) -> DataFrame:

@@ -17,8 +17,12 @@ def with_envelope(records: DataFrame) -> DataFrame:
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """Each (topic, partition, offset) once, all columns unchanged."""
-    return records.dropDuplicates(RECORD_KEY)
+    """Each (topic, partition, offset) once, all columns unchanged.
+
+    Redelivered copies repeat the whole row, so a hash ``distinct`` over the columns is
+    exact and aggregates partially on the map side.
+    """
+    return records.distinct()
 
 
 def offset_ranges(records: DataFrame) -> DataFrame:

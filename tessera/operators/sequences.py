@@ -29,7 +29,8 @@ TARGET_ROWS = 1_000_000
 
 def assign_chunks(df: DataFrame, keys: list[str], time_us: Column, hot_share: float = HOT_SHARE,
                   min_hot_rows: int = MIN_HOT_ROWS, target_rows: int = TARGET_ROWS) -> DataFrame:
-    """Add ``_t`` (time in microseconds) and ``chunk``: 0 for ordinary keys, time slices for hot keys."""
+    """Add ``_t`` (time in microseconds), ``_hot`` and ``chunk``: 0 for ordinary keys, time
+    slices for hot keys."""
     df = df.withColumn("_t", time_us)
     stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_lo"), F.max("_t").alias("_hi"))
     total = stats.agg(F.sum("_n")).scalar()
@@ -41,7 +42,8 @@ def assign_chunks(df: DataFrame, keys: list[str], time_us: Column, hot_share: fl
     joined = df.join(F.broadcast(hot), keys, "left")
     chunk = F.when(F.col("_width").isNull(), F.lit(0).cast("bigint")).otherwise(
         F.floor((F.col("_t") - F.col("_lo")) / F.col("_width")).cast("bigint"))
-    return joined.withColumn("chunk", chunk).drop("_lo", "_width")
+    return (joined.withColumn("chunk", chunk).withColumn("_hot", F.col("_width").isNotNull())
+            .drop("_lo", "_width"))
 
 
 def number_rows(df: DataFrame, keys: list[str], order: list[str], time_us: Column,
@@ -69,7 +71,7 @@ def number_rows(df: DataFrame, keys: list[str], order: list[str], time_us: Colum
     out = out.withColumn("pos", F.col("_off") + F.col("_lrn"))
     for c in sums:
         out = out.withColumn(f"cum_{c}", F.col(f"_offs_{c}") + F.col(f"_lcum_{c}"))
-    drop = ["_t", "_lrn", "_off", *[f"_lcum_{c}" for c in sums], *[f"_offs_{c}" for c in sums]]
+    drop = ["_t", "_hot", "_lrn", "_off", *[f"_lcum_{c}" for c in sums], *[f"_offs_{c}" for c in sums]]
     return out.drop(*drop)
 
 
@@ -88,9 +90,10 @@ def follow(df: DataFrame, keys: list[str], order: list[str], time_us: Column, k:
     for i in range(1, k + 1):
         for c in cols:
             local = local.withColumn(f"_l{i}_{c}", F.lead(c, i).over(w))
-    # The first k rows of every chunk; seen from a chunk's last such row, the next k of
-    # them (ordered by chunk, then rank) are the k rows that follow the chunk.
-    heads = local.where(F.col("_lrn") < k).select(*keys, "chunk", "_lrn", "_cn", *cols)
+    # The first k rows of every chunk of a hot key (an ordinary key is one chunk with
+    # nothing after it); seen from a chunk's last such row, the next k of them (ordered
+    # by chunk, then rank) are the k rows that follow the chunk.
+    heads = local.where((F.col("_lrn") < k) & F.col("_hot")).select(*keys, "chunk", "_lrn", "_cn", *cols)
     hw = Window.partitionBy(*keys).orderBy("chunk", "_lrn")
     nxt = [F.lead(F.lit(True), i).over(hw).alias(f"_ce{i}") for i in range(1, k + 1)]
     nxt += [F.lead(c, i).over(hw).alias(f"_c{i}_{c}") for i in range(1, k + 1) for c in cols]
@@ -110,7 +113,7 @@ def follow(df: DataFrame, keys: list[str], order: list[str], time_us: Column, k:
             for j in range(1, i + 1):
                 val = val.when(rest == i - j, F.col(f"_c{j}_{c}"))
             out = out.withColumn(f"next_{i}_{c}", val)
-    drop = ["_t", "_lrn", "_cn"] + [f"_l{i}_{c}" for i in range(1, k + 1) for c in cols]
+    drop = ["_t", "_hot", "_lrn", "_cn"] + [f"_l{i}_{c}" for i in range(1, k + 1) for c in cols]
     drop += [f"_ce{i}" for i in range(1, k + 1)] + [f"_c{i}_{c}" for i in range(1, k + 1) for c in cols]
     return out.drop(*drop)
 

@@ -18,9 +18,12 @@ ANCHOR_URL = "https://www.studyhub.test/res"
 ORDER = ["visit_time", "visit_id"]
 
 
-def distinct_visits(visits: DataFrame) -> DataFrame:
-    """Each visit_id once, all columns unchanged."""
-    return visits.dropDuplicates(["visit_id"])
+def distinct_visits(visits: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Each visit_id once (``cols`` only, if given; all columns otherwise).
+
+    A re-shipped visit repeats its whole row, so a hash ``distinct`` is exact.
+    """
+    return (visits.select(*cols) if cols else visits).distinct()
 
 
 def _time():
@@ -34,7 +37,7 @@ def next_steps(visits: DataFrame, anchor_url: str = ANCHOR_URL, steps: int = 3,
     Past the end of the sequence url_k is null and cost_k is 0; a stored null cost stays
     null. With ``per_user=False`` all visits form one sequence.
     """
-    v = distinct_visits(visits).select("visit_id", "user_id", "url", "cost", "visit_time")
+    v = distinct_visits(visits, ["visit_id", "user_id", "url", "cost", "visit_time"])
     keys = ["user_id"] if per_user else ["_seq"]
     if not per_user:
         v = v.withColumn("_seq", F.lit(0))
@@ -54,7 +57,7 @@ def path_counts(visits: DataFrame, anchor_url: str = ANCHOR_URL, **hot) -> DataF
 
 
 def _numbered(visits: DataFrame, anchor_url: str, **hot) -> DataFrame:
-    v = distinct_visits(visits).select("visit_id", "user_id", "url", "cost", "visit_time")
+    v = distinct_visits(visits, ["visit_id", "user_id", "url", "cost", "visit_time"])
     v = v.withColumn("is_anchor", (F.col("url") == anchor_url).cast("int"))
     return sequences.number_rows(v, ["user_id"], ORDER, _time(), sums=("cost", "is_anchor"), **hot)
 
@@ -101,7 +104,7 @@ def frame_stats(visits: DataFrame, anchor_url: str = ANCHOR_URL, frame: int = 40
 
 def url_cost_totals(visits: DataFrame) -> DataFrame:
     """Per url: distinct visits, total of non-null costs (NULL if none), distinct users."""
-    return (distinct_visits(visits).groupBy("url")
+    return (distinct_visits(visits, ["visit_id", "url", "cost", "user_id"]).groupBy("url")
             .agg(F.count(F.lit(1)).alias("visits"), F.sum("cost").cast("bigint").alias("total_cost"),
                  F.count_distinct("user_id").alias("users")))
 
@@ -112,7 +115,7 @@ def url_cost_quantiles(visits: DataFrame, min_visits: int = 100, accuracy: int =
     ``percentile_approx`` keeps a mergeable quantile summary per group (rank error
     about n / accuracy), so a hot url is summarized piecewise on the map side.
     """
-    v = distinct_visits(visits).where(F.col("cost").isNotNull())
+    v = distinct_visits(visits, ["visit_id", "url", "cost"]).where(F.col("cost").isNotNull())
     q = F.percentile_approx("cost", [0.5, 0.9], accuracy)
     return (v.groupBy("url").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
             .where(F.col("n") >= min_visits)
@@ -123,7 +126,7 @@ def late_daily(visits: DataFrame, late_seconds: int = 3600) -> DataFrame:
     """Per UTC day of visit: visits, visits delivered over ``late_seconds`` late, worst delay."""
     delay = F.unix_micros("received_at") - F.unix_micros("visit_time")
     day = F.date_from_unix_date(F.floor(F.unix_micros("visit_time") / 86_400_000_000).cast("int"))
-    return (distinct_visits(visits).select(day.alias("day"), delay.alias("d"))
+    return (distinct_visits(visits, ["visit_id", "visit_time", "received_at"]).select(day.alias("day"), delay.alias("d"))
             .groupBy("day").agg(F.count(F.lit(1)).alias("visits"),
                                 F.count(F.when(F.col("d") > late_seconds * 1_000_000, 1)).alias("late"),
                                 F.floor(F.max("d") / 1_000_000).cast("bigint").alias("max_delay_s")))

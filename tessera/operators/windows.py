@@ -1,8 +1,8 @@
 """Time windows over topic records: counts, distinct senders and ordered folds.
 
 Windows are aligned to the epoch and half-open; a sliding window of length L every S
-puts each record in L/S windows. Records are first made distinct on their position
-(topic, partition, offset), because redeliveries repeat the whole row.
+puts each record in L/S windows. Records are first made distinct with a hash ``distinct``:
+a redelivery repeats the whole row of its (topic, partition, offset).
 """
 
 from __future__ import annotations
@@ -22,8 +22,7 @@ def _window(length: str, slide: str | None):
 
 def window_counts(records: DataFrame, length: str = "10 seconds", slide: str | None = "5 seconds") -> DataFrame:
     """Per topic and window: ``messages`` and ``null_values``."""
-    d = records.select(*RECORD_KEY, "timestamp", F.col("value").isNull().alias("null_value")) \
-               .dropDuplicates(RECORD_KEY)
+    d = records.select(*RECORD_KEY, "timestamp", F.col("value").isNull().alias("null_value")).distinct()
     return (d.groupBy("topic", _window(length, slide).alias("w"))
             .agg(F.count(F.lit(1)).alias("messages"), F.count(F.when(F.col("null_value"), 1)).alias("null_values"))
             .select("topic", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -32,7 +31,7 @@ def window_counts(records: DataFrame, length: str = "10 seconds", slide: str | N
 
 def sender_counts(records: DataFrame, length: str = "1 minute", slide: str | None = None) -> DataFrame:
     """Per topic and window: messages, keyed messages and distinct keys (byte equality)."""
-    d = records.select(*RECORD_KEY, "timestamp", "key").dropDuplicates(RECORD_KEY)
+    d = records.select(*RECORD_KEY, "timestamp", "key").distinct()
     return (d.groupBy("topic", _window(length, slide).alias("w"))
             .agg(F.count(F.lit(1)).alias("messages"), F.count("key").alias("keyed"),
                  F.count_distinct("key").alias("devices"))
@@ -42,7 +41,7 @@ def sender_counts(records: DataFrame, length: str = "1 minute", slide: str | Non
 def approx_sender_counts(records: DataFrame, length: str = "10 seconds", slide: str | None = "5 seconds",
                          rsd: float = 0.01) -> DataFrame:
     """Per topic and window: exact messages and a HyperLogLog++ estimate of distinct keys."""
-    d = records.select(*RECORD_KEY, "timestamp", "key").dropDuplicates(RECORD_KEY)
+    d = records.select(*RECORD_KEY, "timestamp", "key").distinct()
     return (d.groupBy("topic", _window(length, slide).alias("w"))
             .agg(F.count(F.lit(1)).alias("messages"), F.approx_count_distinct("key", rsd).alias("devices_est"))
             .select("topic", F.col("w.start").alias("window_start"), "messages", "devices_est"))
@@ -57,7 +56,7 @@ def messages(records: DataFrame, topic: str | None = None, keyed_only: bool = Fa
         r = r.where(F.col("key").isNotNull())
     return (r.select(*RECORD_KEY, "timestamp", "key",
                      F.coalesce(utf8_text("value"), F.lit("")).alias("message"))
-            .dropDuplicates(RECORD_KEY))
+            .distinct())
 
 
 def window_fold(msgs: DataFrame, length: str, slide: str | None, keys: tuple[str, ...] = ()) -> DataFrame:
