@@ -1,6 +1,6 @@
 """Ordered window folds.
 
-A fold combines a window's messages in order with a binary reducer. The reference
+A fold combines a window's messages in order with a binary reducer. The standard
 reducer joins a running text and the next message behind a fixed prefix, so for
 messages m1..mn the result is the prefix repeated n-1 times followed by m1..mn.
 
@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text the reference reducer puts in front of every combination of two messages.
+# Text the standard reducer puts in front of every combination of two messages.
 FOLD_PREFIX = "Reduce =====> "
 
 
@@ -29,7 +29,7 @@ def prefixed_concat(message: str, order_by: list[str], prefix: str = FOLD_PREFIX
 
 
 def prefixed_reducer(prefix: str = FOLD_PREFIX) -> Callable[[Column, Column], Column]:
-    """The reference reducer ``(a, b) -> prefix + a + b`` as a column function."""
+    """The standard reducer ``(a, b) -> prefix + a + b`` as a column function."""
     return lambda acc, nxt: F.concat(F.lit(prefix), acc, nxt)
 
 

@@ -51,3 +51,18 @@ def table_stream(spark: SparkSession, path: str, schema: str, file_glob: str | N
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+def starting_offsets_after(ranges: DataFrame) -> str:
+    """``startingOffsets`` JSON resuming after the offsets in ``ranges``.
+
+    ``ranges`` has ``topic, partition, next_offset`` (see ``records.offset_ranges``), one
+    row per topic partition, so it is small enough to bring to the driver. Used to take
+    over a topic from an earlier consumer without reprocessing or skipping records.
+    """
+    import json
+
+    offsets: dict[str, dict[str, int]] = {}
+    for r in ranges.select("topic", "partition", "next_offset").collect():
+        offsets.setdefault(r.topic, {})[str(r.partition)] = int(r.next_offset)
+    return json.dumps(offsets, sort_keys=True)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -60,14 +62,18 @@ def dedup_output(spark: SparkSession, out_log: str) -> DataFrame:
 
 
 def index_changes(records_stream: DataFrame, index_log: str, rejects_log: str, checkpoint: str,
-                  **run) -> StreamingQuery:
+                  transform: Callable[[DataFrame], DataFrame] | None = None, **run) -> StreamingQuery:
     """Index change events by event time, setting bad records aside.
 
     Each micro-batch is parsed once; its documents, reduced to the latest per id inside
     the batch, go to the index log and its rejects (raw text and reason) to the reject
-    log. The index is the latest document per id over the whole log.
+    log. The index is the latest document per id over the whole log. ``transform``, if
+    given, rewrites each batch of records (same schema) before parsing, e.g. to mask or
+    route them.
     """
     def on_batch(df: DataFrame, batch_id: int) -> None:
+        if transform is not None:
+            df = transform(df)
         parsed = changes.parsed(df.select("topic", "partition", "offset", "value")).persist()
         try:
             m = F.col("members")

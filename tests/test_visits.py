@@ -28,7 +28,7 @@ FX1 = [("http://url1", 26), ("http://url2", 29), (RES, 31), ("http://url3", 44),
        ("http://url5", 76), ("http://url6", 81), ("http://url7", 99)]
 
 
-def test_reference_list(spark):
+def test_eight_visit_list(spark):
     df = spark.createDataFrame(seq(1, FX1), SCHEMA)
     for hot in ({}, HOT):
         got = sorted(tuple(r)[1:] for r in visits.next_steps(df, RES, **hot).collect())
