@@ -137,3 +137,21 @@ def change_history(records: DataFrame) -> DataFrame:
             .select("ref", "events",
                     F.transform("h", lambda x: F.struct(x["offset"].alias("offset"), x["op"].alias("op"),
                                                         x["ts_ms"].alias("ts_ms"))).alias("history")))
+
+
+def feed_lag(records: DataFrame, unit_seconds: int = 3600) -> DataFrame:
+    """Delivery delay of the change feed per UTC hour of producer time.
+
+    For distinct valid events with a numeric ts_ms: ``events``, mean and maximum of
+    (producer time - event time) in milliseconds, and ``clock_skewed`` = events whose
+    producer time precedes their event time.
+    """
+    p = parsed(distinct_records(records).select(*RECORD_KEY, "value", "timestamp")).where(F.col("reason").isNull())
+    ts_ms = member_as(F.col("members"), "ts_ms", "bigint")
+    lag = F.floor(F.unix_micros("timestamp") / 1000).cast("bigint") - ts_ms
+    step = unit_seconds * 1_000_000
+    hour = F.timestamp_micros(F.floor(F.unix_micros("timestamp") / step) * step)
+    return (p.select(hour.alias("hour"), lag.alias("lag")).where(F.col("lag").isNotNull())
+            .groupBy("hour").agg(F.count(F.lit(1)).alias("events"), F.avg("lag").alias("avg_lag_ms"),
+                                 F.max("lag").alias("max_lag_ms"),
+                                 F.count(F.when(F.col("lag") < 0, 1)).alias("clock_skewed")))

@@ -84,6 +84,16 @@ SELECT ref, username, password, comment, class_id, updated_at, op AS last_op, ts
 FROM last WHERE op <> 'd'
 """
 
+FEED_LAG_SQL = CHANGE_EVENTS_SQL + """
+, l AS (
+  SELECT "timestamp", epoch_us("timestamp") // 1000 - TRY_CAST(json_extract(txt, '$.ts_ms') AS BIGINT) AS lag
+  FROM v
+)
+SELECT make_timestamp((epoch_us("timestamp") // 3600000000) * 3600000000) AS hour, count(*) AS events,
+       avg(lag) AS avg_lag_ms, max(lag) AS max_lag_ms, count(*) FILTER (WHERE lag < 0) AS clock_skewed
+FROM l WHERE lag IS NOT NULL GROUP BY ALL
+"""
+
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "change_records")
@@ -140,3 +150,8 @@ def change_replay_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 def user_change_history(spark: SparkSession, folder: str) -> DataFrame:
     """Per source row, its change events in record order."""
     return changes.change_history(_records(spark, folder))
+
+
+def change_feed_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly delivery delay of the change feed, from event time to producer time."""
+    return changes.feed_lag(_records(spark, folder))
