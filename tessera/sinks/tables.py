@@ -26,9 +26,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     w.parquet(path)
 
 
-def write_batch(df: DataFrame, log_path: str, batch_id: int) -> None:
-    """Write one micro-batch of a log as a new attempt folder."""
-    df.write.mode("errorifexists").parquet(f"{log_path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+def write_batch(df: DataFrame, log_path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    """Write one micro-batch of a log as a new attempt folder (optionally partitioned)."""
+    w = df.write.mode("errorifexists")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(f"{log_path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
 
 def read_log(spark: SparkSession, log_path: str, schema: str) -> DataFrame:

@@ -1,9 +1,13 @@
 """Next steps after anchor visits, kept current while visits keep arriving.
 
-Each micro-batch appends its visits to a visit log, then recomputes the next steps of
-every anchor of the users that batch touched, over those users' visits so far. A visit
-arriving late lands in its place in the user's order, so the anchors before it are
-revised; the result view keeps, per anchor, the newest computation.
+Each micro-batch appends its visits to a visit log partitioned by day, then recomputes
+the next steps of the anchors of the users that batch touched. A visit arriving late
+lands in its place in the user's order; only anchors up to three visits before it can
+change. So a batch reads a recent suffix of the log -- every visit from ``lookback_days``
+before its earliest visit on, which is a suffix of each user's sequence, so look-ahead
+inside it is complete -- and only users with fewer than three visits in that suffix
+before their first new visit are read in full. The result view keeps, per anchor, the
+newest computation.
 """
 
 from __future__ import annotations
@@ -19,18 +23,37 @@ from tessera.streaming.runner import start
 
 STEPS_SCHEMA = ("user_id bigint, visit_id bigint, url_1 string, url_2 string, url_3 string, "
                 "cost_1 int, cost_2 int, cost_3 int")
+LOG_SCHEMA = SCHEMAS["visit_log"] + ", day int"
+
+
+def _day(col: str = "visit_time"):
+    return F.floor(F.unix_micros(col) / 86_400_000_000).cast("int")
 
 
 def follow_anchors(visits_stream: DataFrame, visits_log: str, steps_log: str, checkpoint: str,
-                   anchor_url: str = visits.ANCHOR_URL, **run) -> StreamingQuery:
-    """Keep the next three steps after every anchor current as visits arrive."""
+                   anchor_url: str = visits.ANCHOR_URL, lookback_days: int = 1, steps: int = 3,
+                   **run) -> StreamingQuery:
+    """Keep the next ``steps`` steps after every anchor current as visits arrive."""
     def on_batch(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        write_batch(df, visits_log, batch_id)
-        touched = df.select("user_id").distinct()
-        history = read_log(spark, visits_log, SCHEMAS["visit_log"]).drop("batch_id") \
-            .join(touched, "user_id", "left_semi")
-        write_batch(visits.next_steps(history, anchor_url), steps_log, batch_id)
+        df = df.withColumn("day", _day()).persist()
+        try:
+            write_batch(df, visits_log, batch_id, partition_by=["day"])
+            first = df.groupBy("user_id").agg(F.min(F.struct("visit_time", "visit_id")).alias("k0"))
+            low = df.agg(F.min("day")).first()[0]
+            if low is None:
+                return
+            log = read_log(spark, visits_log, LOG_SCHEMA).drop("batch_id")
+            recent = log.where(F.col("day") >= low - lookback_days).join(first, "user_id")
+            before = F.struct("visit_time", "visit_id") < F.col("k0")
+            short = (recent.groupBy("user_id").agg(F.count(F.when(before, 1)).alias("n"))
+                     .where(F.col("n") < steps).select("user_id"))
+            full = log.join(short, "user_id", "left_semi")
+            suffix = recent.drop("k0").join(short, "user_id", "left_anti")
+            history = suffix.unionByName(full).drop("day")
+            write_batch(visits.next_steps(history, anchor_url, steps), steps_log, batch_id)
+        finally:
+            df.unpersist()
 
     return start(visits_stream, on_batch, checkpoint, **run)
 
@@ -40,4 +63,4 @@ def current_steps(spark: SparkSession, steps_log: str) -> DataFrame:
     log = read_log(spark, steps_log, STEPS_SCHEMA)
     carry = ["user_id", "url_1", "url_2", "url_3", "cost_1", "cost_2", "cost_3"]
     return latest_by_key(log, ["visit_id"], ["batch_id"], carry).select(
-        "user_id", "visit_id", *[c for c in carry if c != "user_id"]).where(F.col("visit_id").isNotNull())
+        "user_id", "visit_id", *[c for c in carry if c != "user_id"])
