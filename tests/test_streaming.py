@@ -127,3 +127,35 @@ def test_runner_uses_a_fresh_checkpoint_folder(spark):
     finally:
         q.stop()
     assert q.lastProgress is not None
+
+
+def test_anchor_stream_revises_late_visits_and_sparse_users(spark):
+    from datetime import datetime, timedelta
+
+    from tessera.operators import visits as visit_ops
+    from tessera.streaming.visits import current_steps, follow_anchors
+
+    schema = SCHEMAS["visit_log"]
+    t0 = datetime(2026, 3, 2)
+
+    def v(i, user, url, days, cost=1, late_days=0.0):
+        t = t0 + timedelta(days=days)
+        return (i, user, url, 1, cost, t, t + timedelta(days=late_days))
+
+    res = visit_ops.ANCHOR_URL
+    batches = [
+        # user 1 visits daily; user 2 has one visit, ten days before the others
+        [v(1, 1, res, 0), v(2, 1, "a", 1), v(3, 1, res, 2), v(4, 2, res, -10)],
+        [v(5, 1, "b", 3), v(6, 1, "c", 4), v(7, 2, "x", 5)],
+        # a visit of user 1 arriving three days late, between visits 2 and 3
+        [v(8, 1, "late", 1.5, late_days=3), v(9, 2, "y", 6), v(9, 2, "y", 6)],
+    ]
+    root = work_dir(spark, "t-anchor")
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{root}/in/b{i}")
+    stream = table_stream(spark, f"{root}/in/*", schema, max_files_per_trigger=1)
+    follow_anchors(stream, f"{root}/visits", f"{root}/steps", f"{root}/ck", lookback_days=0, available_now=True)
+    got = as_set(current_steps(spark, f"{root}/steps").collect())
+    everything = spark.createDataFrame([r for b in batches for r in b], schema)
+    assert got == as_set(visit_ops.next_steps(everything).collect())
+    assert len(got) == 3
