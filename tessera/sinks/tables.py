@@ -14,6 +14,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 
@@ -39,7 +40,9 @@ def read_log(spark: SparkSession, log_path: str, schema: str) -> DataFrame:
     full = schema + ", batch_id bigint, attempt string"
     try:
         log = spark.read.schema(full).option("basePath", log_path).parquet(f"{log_path}/batch_id=*/attempt=*")
-    except Exception:
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
+            raise
         return spark.createDataFrame([], schema + ", batch_id bigint")
     chosen = log.select("batch_id", "attempt").groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
     return log.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")

@@ -56,3 +56,11 @@ def test_starting_offsets_after_ranges(spark, sf001):
     maxima = {(r.topic, r.partition): r.m for r in read_table(spark, sf001, "message_records")
               .groupBy("topic", "partition").agg(F.max("offset").alias("m")).collect()}
     assert {(t, int(p)): o - 1 for t, ps in offsets.items() for p, o in ps.items()} == maxima
+
+
+def test_command_line_lists_every_folder_job():
+    from tessera.cli import jobs
+
+    names = jobs()
+    assert {"word_count_job", "anchor_next_steps", "change_index_job", "score_table_scan"} <= set(names)
+    assert all(fn.__code__.co_varnames[:2] == ("spark", "folder") for fn in names.values())
