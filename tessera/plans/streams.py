@@ -1,8 +1,9 @@
 """Streaming jobs run over a folder of recorded tables until the input is drained.
 
 Each job reads its table as a file stream (new files landing in the folder become new
-micro-batches), runs with ``available_now`` into fresh log and checkpoint folders under
-the shared folder, and returns what the sink holds afterwards. Against a live topic the
+micro-batches), runs on the 500 ms trigger into fresh log and checkpoint folders under
+the shared folder until everything available is processed, then stops and returns what
+the sink holds. Against a live topic the
 same functions in ``tessera.streaming`` run with the default 500 ms trigger.
 """
 
@@ -44,7 +45,7 @@ def run_topic_tail(spark: SparkSession, records_stream: DataFrame, topics_list:
                    root: str | None = None) -> DataFrame:
     """Tail ``records_stream`` until drained; return the envelopes emitted."""
     root = root or work_dir(spark, "topic-tail")
-    topics.tail(records_stream, f"{root}/out", f"{root}/checkpoint", topics=topics_list, available_now=True)
+    topics.tail(records_stream, f"{root}/out", f"{root}/checkpoint", topics=topics_list, drain=True)
     return topics.tail_output(spark, f"{root}/out")
 
 
@@ -62,7 +63,7 @@ def run_change_index(spark: SparkSession, records_stream: DataFrame, root: str |
     """Index a change stream until drained; return the index (rejects are under ``root``)."""
     root = root or work_dir(spark, "change-index")
     topics.index_changes(records_stream, f"{root}/index", f"{root}/rejects", f"{root}/checkpoint",
-                         available_now=True)
+                         drain=True)
     return topics.current_index(spark, f"{root}/index").select("doc_id", "before", "after")
 
 
@@ -75,7 +76,7 @@ def stream_record_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The notice topics streamed with redelivered records removed."""
     root = work_dir(spark, "record-dedup")
     topics.dedup(_records(spark, folder, "message_records"), f"{root}/out", f"{root}/checkpoint",
-                 available_now=True)
+                 drain=True)
     return topics.dedup_output(spark, f"{root}/out")
 
 
@@ -84,7 +85,7 @@ def city_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
     root = work_dir(spark, "city-stream")
     lines = table_stream(spark, folder, SCHEMAS["city_lines"], file_glob="city_lines.parquet")
     table_streams.upsert_cities(lines, f"{root}/cells", f"{root}/rejects", f"{root}/checkpoint",
-                                available_now=True)
+                                drain=True)
     return table_streams.city_table(spark, f"{root}/cells")
 
 
@@ -92,5 +93,5 @@ def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Running word counts of text lines arriving as a stream."""
     root = work_dir(spark, "word-stream")
     lines = table_stream(spark, folder, SCHEMAS["corpus_lines"], file_glob="corpus_lines.parquet")
-    table_streams.count_words(lines, f"{root}/counts", f"{root}/checkpoint", available_now=True)
+    table_streams.count_words(lines, f"{root}/counts", f"{root}/checkpoint", drain=True)
     return table_streams.current_counts(spark, f"{root}/counts")

@@ -14,9 +14,13 @@ DEFAULT_TRIGGER = "500 milliseconds"
 
 
 def start(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str,
-          output_mode: str = "append", available_now: bool = False,
+          output_mode: str = "append", available_now: bool = False, drain: bool = False,
           trigger: str = DEFAULT_TRIGGER, name: str | None = None) -> StreamingQuery:
-    """Start ``stream`` with ``on_batch`` as its sink; block until done if ``available_now``.
+    """Start ``stream`` with ``on_batch`` as its sink.
+
+    ``available_now`` processes what is there and stops (including the final no-data
+    batch that emits windows closed by the watermark). ``drain`` keeps the periodic
+    trigger, waits until everything available is processed, then stops the query.
 
     State lives in the RocksDB state store, which keeps large state off the JVM heap and
     supports the multi-variable state of stateful processors.
@@ -31,4 +35,9 @@ def start(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpo
     query = writer.start()
     if available_now:
         query.awaitTermination()
+    elif drain:
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
     return query
