@@ -79,3 +79,13 @@ def test_envelopes_round_trip(spark, sf001):
     envs = [json.loads(r.envelope) for r in got]
     assert all(list(e) == ["partition", "offset", "topic", "value", "key"] for e in envs)
     assert sorted(json.dumps(e, sort_keys=True) for e in envs) == want
+
+
+def test_city_preview_is_ten_input_lines(spark, sf001):
+    from tessera.plans import cities as city_jobs
+
+    got = city_jobs.city_file_preview(spark, sf001).collect()
+    lines = pd.read_parquet(f"{sf001}/city_lines.parquet")
+    index = dict(zip(lines.line_id, lines.line))
+    assert len(got) == 10 and len({r.line_id for r in got}) == 10
+    assert all(index[r.line_id] == r.line for r in got)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tessera.operators import changes, cities, windows, words
 from tessera.session import work_dir
 from tessera.sources.records import recorded_stream, table_stream
-from tessera.sources.tables import SCHEMAS, read_table
+from tessera.sources.tables import RECORD_SCHEMA, SCHEMAS, read_table
 from tessera.streaming import tables as table_streams
 from tessera.streaming import topics
 from tessera.streaming import windows as window_streams
@@ -159,3 +159,37 @@ def test_anchor_stream_revises_late_visits_and_sparse_users(spark):
     everything = spark.createDataFrame([r for b in batches for r in b], schema)
     assert got == as_set(visit_ops.next_steps(everything).collect())
     assert len(got) == 3
+
+
+def test_topic_list_tail_equals_filtered_envelopes(spark, sf001):
+    from tessera.operators import records as record_ops
+    from tessera.plans import streams as stream_jobs
+
+    got = stream_jobs.topic_list_tail(spark, sf001)
+    rec = read_table(spark, sf001, "message_records")
+    want = record_ops.with_envelope(rec.where(F.col("topic") == "notice.v2"))
+    assert got.count() == want.count()
+    assert as_set(got.collect()) == as_set(want.collect())
+
+
+def test_watermark_drops_records_later_than_the_delay(spark):
+    from datetime import datetime, timedelta
+
+    t0 = datetime(2026, 3, 7, 12, 0, 0)
+
+    def rec(offset, seconds, topic="notice.v1"):
+        return (None, b"m", topic, 0, offset, t0 + timedelta(seconds=seconds), 0)
+
+    root = work_dir(spark, "t-wm")
+    first = [rec(i, i) for i in range(0, 600, 7)]
+    # Late rows are judged against the watermark of the batch before, hence one batch between.
+    middle = [rec(900, 600), rec(901, 610)]
+    late = [rec(1000, 100), rec(1001, 595)]
+    end = [rec(0, 86400, CONTROL)]
+    for i, rows in enumerate([first, middle, late, end]):
+        spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/in/b{i}")
+    window_streams.window_counts(recorded_stream(spark, f"{root}/in/*", max_files_per_trigger=1), f"{root}/out",
+                                 f"{root}/ck", delay="3 minutes", control_topic=CONTROL, available_now=True)
+    got = window_streams.window_counts_output(spark, f"{root}/out")
+    kept = spark.createDataFrame(first + middle + [rec(1001, 595)], RECORD_SCHEMA)
+    assert as_set(got.collect()) == as_set(windows.window_counts(kept).drop("null_values").collect())
