@@ -30,8 +30,9 @@ def window_counts(records_stream: DataFrame, out_log: str, checkpoint: str, dela
                   **run) -> StreamingQuery:
     """Messages per topic and sliding window, each window written once when it closes.
 
-    Records later than ``delay`` behind the newest time seen are dropped; choose the
-    delay above the lateness the feed can have.
+    A record is dropped as late when its time is more than ``delay`` behind the newest
+    time seen before the previous micro-batch (Spark judges late rows against the
+    watermark of the batch before); choose the delay above the lateness the feed can have.
     """
     r = _distinct(records_stream, delay)
     if control_topic:
