@@ -50,8 +50,12 @@ def follow_anchors(visits_stream: DataFrame, visits_log: str, steps_log: str, ch
                      .where(F.col("n") < steps).select("user_id"))
             full = log.join(short, "user_id", "left_semi")
             suffix = recent.drop("k0").join(short, "user_id", "left_anti")
-            history = suffix.unionByName(full).drop("day")
-            write_batch(visits.next_steps(history, anchor_url, steps), steps_log, batch_id)
+            # The history feeds several branches of the look-ahead plan; keep it for this batch.
+            history = suffix.unionByName(full).drop("day").persist()
+            try:
+                write_batch(visits.next_steps(history, anchor_url, steps), steps_log, batch_id)
+            finally:
+                history.unpersist()
         finally:
             df.unpersist()
 
