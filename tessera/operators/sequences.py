@@ -22,7 +22,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HOT_SHARE = 1e-4
+# A key above 1e-5 of all rows (and above a million rows) is hot: at most 100,000 hot
+# keys are broadcast (a few MB), and an ordinary key stays below max(1e6, 1e-5 * N) rows,
+# about ten million rows at a trillion, in its window task. Hot keys are cut into
+# chunks of about a million rows.
+HOT_SHARE = 1e-5
 MIN_HOT_ROWS = 1_000_000
 TARGET_ROWS = 1_000_000
 
