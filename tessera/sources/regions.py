@@ -1,0 +1,81 @@
+"""A reader for wide-column region exports: ``spark.read.format("cell_regions")``.
+
+A wide-column store splits its table into regions, each holding a key range, so every
+row's cells live in one region. An export writes one parquet file of cells
+(``row_key, family, qualifier, value, version``) per region. This data source makes each
+file one input partition; a task reads only the requested family and qualifiers of its
+file (pushed into the parquet reader), keeps the newest version of each cell and returns
+rows: ``row_key`` then one string column per requested qualifier (UTF-8, invalid
+sequences replaced; NULL for a missing cell). Rows without any requested cell are left
+out. No shuffle is needed, because no row spans two regions.
+
+    register_cell_regions(spark)
+    rows = (spark.read.format("cell_regions").option("family", "uds")
+            .option("columns", "jid,dir_id,score").load("/exports/scores"))
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+from tessera.session import ship_python_code
+
+
+class RegionFile(InputPartition):
+    """One exported region file."""
+
+    def __init__(self, path: str):
+        self.path = path
+
+
+class CellRegions(DataSource):
+    """Rows of chosen qualifiers from region-partitioned cell exports."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "cell_regions"
+
+    def _columns(self) -> list[str]:
+        return [c for c in self.options["columns"].split(",") if c]
+
+    def schema(self) -> str:
+        return ", ".join(["row_key string"] + [f"`{c}` string" for c in self._columns()])
+
+    def reader(self, schema) -> DataSourceReader:
+        return CellRegionReader(self.options["path"], self.options["family"], self._columns())
+
+
+class CellRegionReader(DataSourceReader):
+    def __init__(self, path: str, family: str, columns: list[str]):
+        self.path, self.family, self.columns = path, family, columns
+
+    def partitions(self) -> list[RegionFile]:
+        from pyarrow import fs
+
+        filesystem, root = fs.FileSystem.from_uri(self.path)
+        infos = filesystem.get_file_info(fs.FileSelector(root, recursive=True))
+        files = sorted(i.path for i in infos if i.is_file and i.path.endswith(".parquet")
+                       and not i.base_name.startswith(("_", ".")))
+        scheme = self.path.split("://", 1)[0] + "://" if "://" in self.path else ""
+        return [RegionFile(scheme + f if scheme and not f.startswith(scheme) else f) for f in files]
+
+    def read(self, partition: RegionFile):
+        import pyarrow.parquet as pq
+
+        table = pq.read_table(partition.path, columns=["row_key", "qualifier", "value", "version"],
+                              filters=[("family", "=", self.family), ("qualifier", "in", self.columns)])
+        if table.num_rows == 0:
+            return
+        cells = table.to_pandas()
+        newest = cells.sort_values("version").groupby(["row_key", "qualifier"]).tail(1)
+        newest = newest.assign(text=newest["value"].map(lambda b: b.decode("utf-8", "replace")))
+        wide = newest.pivot(index="row_key", columns="qualifier", values="text")
+        for key, row in wide.iterrows():
+            yield (key, *[row[c] if c in row.index and isinstance(row[c], str) else None for c in self.columns])
+
+
+def register_cell_regions(spark: SparkSession) -> None:
+    """Make ``spark.read.format("cell_regions")`` available in this session."""
+    ship_python_code()
+    spark.dataSource.register(CellRegions)

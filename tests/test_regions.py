@@ -1,0 +1,27 @@
+"""The region-export reader returns the same rows as the cell scan."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from tessera.operators import cells
+from tessera.session import work_dir
+from tessera.sources.regions import register_cell_regions
+from tests.oracle import as_set
+
+COLS = ["jid", "dir_id", "score", "series_score"]
+
+
+def test_region_reader_equals_cell_scan(spark, sf001):
+    table = spark.read.parquet(f"{sf001}/score_cells.parquet")
+    root = work_dir(spark, "t-regions")
+    # Export like a store: whole rows per region (a key range), one file per region.
+    table.repartitionByRange(5, "row_key").write.parquet(root)
+    register_cell_regions(spark)
+    rows = (spark.read.format("cell_regions").option("family", "uds")
+            .option("columns", ",".join(COLS)).load(root))
+    assert rows.rdd.getNumPartitions() == 5
+    want = cells.scan_rows(table, "uds", COLS)
+    assert as_set(rows.collect()) == as_set(want.collect())
+    assert rows.where(F.col("jid").isNull() & F.col("score").isNull()).count() == want.where(
+        F.col("jid").isNull() & F.col("score").isNull()).count()
