@@ -4,9 +4,11 @@ Analytic windows partitioned by a key put the whole key in one task. When one ke
 a large share of all rows (a load-test account, a flooded partition), that task does
 the work of the job. These operators split such *hot* keys into time chunks:
 
-1. Per-key statistics (row count, time range) come from one partially aggregated pass.
-   Keys holding more than ``hot_share`` of all rows (and at least ``min_hot_rows``) are
-   hot; there are at most 1/hot_share of them, so their statistics are broadcast.
+1. Per-key statistics (row count, time range) come from one partially aggregated job,
+   run when the operator is built. Keys holding more than ``hot_share`` of all rows (and
+   at least ``min_hot_rows``) are hot; there are at most 1/hot_share of them, so their
+   statistics are brought to the driver and broadcast. Without hot keys the operators
+   plan a single window per key.
 2. A hot key's rows are cut into time chunks of about ``target_rows`` rows each; other
    keys form a single chunk. Windows are then partitioned by (key, chunk).
 3. What crosses a chunk boundary is carried by small per-chunk tables: row counts and
@@ -31,18 +33,34 @@ MIN_HOT_ROWS = 1_000_000
 TARGET_ROWS = 1_000_000
 
 
-def assign_chunks(df: DataFrame, keys: list[str], time_us: Column, hot_share: float = HOT_SHARE,
-                  min_hot_rows: int = MIN_HOT_ROWS, target_rows: int = TARGET_ROWS) -> DataFrame:
-    """Add ``_t`` (time in microseconds), ``_hot`` and ``chunk``: 0 for ordinary keys, time
-    slices for hot keys."""
-    df = df.withColumn("_t", time_us)
-    stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_lo"), F.max("_t").alias("_hi"))
+def measure_hot_keys(source: DataFrame, keys: list[str], time_us: Column, hot_share: float = HOT_SHARE,
+                     min_hot_rows: int = MIN_HOT_ROWS, target_rows: int = TARGET_ROWS) -> DataFrame | None:
+    """Hot keys with their chunk layout (``*keys, _lo, _width``), or None when none is hot.
+
+    Runs one partially aggregated job over ``source`` (which may hold duplicate rows:
+    the statistics only shape the chunks, any chunking gives the same result). Fewer
+    than 1/hot_share keys can exceed the threshold, so the result is small enough to
+    bring to the driver and broadcast.
+    """
+    t = source.select(*keys, time_us.alias("_t"))
+    stats = t.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_lo"), F.max("_t").alias("_hi"))
     total = stats.agg(F.sum("_n")).scalar()
     threshold = F.greatest(F.lit(min_hot_rows).cast("double"), total * F.lit(hot_share))
-    hot = (stats.where(F.col("_n") > threshold)
-           .select(*keys, "_lo", F.greatest(F.lit(1).cast("bigint"),
-                                            F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(target_rows) / F.col("_n"))
-                                            .cast("bigint")).alias("_width")))
+    width = F.greatest(F.lit(1).cast("bigint"),
+                       F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(target_rows) / F.col("_n")).cast("bigint"))
+    hot = stats.where(F.col("_n") > threshold).select(*keys, "_lo", width.alias("_width"))
+    rows = hot.collect()
+    if not rows:
+        return None
+    return source.sparkSession.createDataFrame(rows, hot.schema)
+
+
+def assign_chunks(df: DataFrame, keys: list[str], time_us: Column, hot: DataFrame | None) -> DataFrame:
+    """Add ``_t`` (time in microseconds), ``_hot`` and ``chunk``: 0 for ordinary keys, time
+    slices for the ``hot`` keys (from ``measure_hot_keys``)."""
+    df = df.withColumn("_t", time_us)
+    if hot is None:
+        return df.withColumn("chunk", F.lit(0).cast("bigint")).withColumn("_hot", F.lit(False))
     joined = df.join(F.broadcast(hot), keys, "left")
     chunk = F.when(F.col("_width").isNull(), F.lit(0).cast("bigint")).otherwise(
         F.floor((F.col("_t") - F.col("_lo")) / F.col("_width")).cast("bigint"))
@@ -51,18 +69,25 @@ def assign_chunks(df: DataFrame, keys: list[str], time_us: Column, hot_share: fl
 
 
 def number_rows(df: DataFrame, keys: list[str], order: list[str], time_us: Column,
-                sums: tuple[str, ...] = (), **hot) -> DataFrame:
+                sums: tuple[str, ...] = (), stats_source: DataFrame | None = None, **hot) -> DataFrame:
     """Add ``pos`` (0-based rank per key in ``order``), ``key_rows`` and ``cum_<c>``.
 
     ``cum_<c>`` is the running sum of ``c`` up to and including the row, nulls skipped
-    (0 before the first non-null).
+    (0 before the first non-null). Without hot keys this is one window per key.
     """
-    base = assign_chunks(df, keys, time_us, **hot)
+    hot_keys = measure_hot_keys(stats_source if stats_source is not None else df, keys, time_us, **hot)
+    base = assign_chunks(df, keys, time_us, hot_keys)
     w = Window.partitionBy(*keys, "chunk").orderBy(*order)
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = base.withColumn("_lrn", F.row_number().over(w) - 1)
     for c in sums:
         local = local.withColumn(f"_lcum_{c}", F.coalesce(F.sum(c).over(run), F.lit(0)))
+    if hot_keys is None:
+        out = local.withColumn("pos", F.col("_lrn")).withColumn(
+            "key_rows", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+        for c in sums:
+            out = out.withColumn(f"cum_{c}", F.col(f"_lcum_{c}"))
+        return out.drop("_t", "_hot", "_lrn", *[f"_lcum_{c}" for c in sums])
     tot = base.groupBy(*keys, "chunk").agg(F.count(F.lit(1)).alias("_cn"),
                                            *[F.coalesce(F.sum(c), F.lit(0)).alias(f"_cs_{c}") for c in sums])
     before = Window.partitionBy(*keys).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -80,14 +105,16 @@ def number_rows(df: DataFrame, keys: list[str], order: list[str], time_us: Colum
 
 
 def follow(df: DataFrame, keys: list[str], order: list[str], time_us: Column, k: int, cols: list[str],
-           where: Column | None = None, **hot) -> DataFrame:
+           where: Column | None = None, stats_source: DataFrame | None = None, **hot) -> DataFrame:
     """For rows matching ``where``, add the next ``k`` rows' ``cols`` within the key.
 
     Adds ``next_<i>_<c>`` for i in 1..k and ``has_next_<i>`` (whether an i-th row
     follows). Leads inside a chunk come from the chunk's window; a row near the end of
-    its chunk takes the rest from the first k rows of the following chunks.
+    its chunk takes the rest from the first k rows of the following chunks. Without hot
+    keys this is one window per key.
     """
-    base = assign_chunks(df, keys, time_us, **hot)
+    hot_keys = measure_hot_keys(stats_source if stats_source is not None else df, keys, time_us, **hot)
+    base = assign_chunks(df, keys, time_us, hot_keys)
     w = Window.partitionBy(*keys, "chunk").orderBy(*order)
     local = (base.withColumn("_lrn", F.row_number().over(w) - 1)
              .withColumn("_cn", F.count(F.lit(1)).over(Window.partitionBy(*keys, "chunk"))))
@@ -105,7 +132,12 @@ def follow(df: DataFrame, keys: list[str], order: list[str], time_us: Column, k:
             .where(F.col("_lrn") == F.least(F.col("_cn"), F.lit(k)) - 1)
             .drop("_lrn", "_cn"))
     rows = local.where(where) if where is not None else local
-    out = rows.join(cont, [*keys, "chunk"], "left")
+    if hot_keys is None:
+        out = rows.select("*", *[F.lit(None).cast("boolean").alias(f"_ce{i}") for i in range(1, k + 1)],
+                          *[F.lit(None).cast(df.schema[c].dataType).alias(f"_c{i}_{c}")
+                            for i in range(1, k + 1) for c in cols])
+    else:
+        out = rows.join(cont, [*keys, "chunk"], "left")
     rest = F.col("_cn") - 1 - F.col("_lrn")
     for i in range(1, k + 1):
         has = F.when(rest >= i, F.lit(True))

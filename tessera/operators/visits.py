@@ -38,11 +38,13 @@ def next_steps(visits: DataFrame, anchor_url: str = ANCHOR_URL, steps: int = 3,
     null. With ``per_user=False`` all visits form one sequence.
     """
     v = distinct_visits(visits, ["visit_id", "user_id", "url", "cost", "visit_time"])
+    raw = visits.select("user_id", "visit_time")
     keys = ["user_id"] if per_user else ["_seq"]
     if not per_user:
         v = v.withColumn("_seq", F.lit(0))
+        raw = raw.withColumn("_seq", F.lit(0))
     f = sequences.follow(v, keys, ORDER, _time(), steps, ["url", "cost"],
-                         where=F.col("url") == anchor_url, **hot)
+                         where=F.col("url") == anchor_url, stats_source=raw, **hot)
     urls = [F.col(f"next_{i}_url").alias(f"url_{i}") for i in range(1, steps + 1)]
     costs = [F.when(F.col(f"has_next_{i}"), F.col(f"next_{i}_cost")).otherwise(F.lit(0)).alias(f"cost_{i}")
              for i in range(1, steps + 1)]
@@ -59,7 +61,8 @@ def path_counts(visits: DataFrame, anchor_url: str = ANCHOR_URL, **hot) -> DataF
 def _numbered(visits: DataFrame, anchor_url: str, **hot) -> DataFrame:
     v = distinct_visits(visits, ["visit_id", "user_id", "url", "cost", "visit_time"])
     v = v.withColumn("is_anchor", (F.col("url") == anchor_url).cast("int"))
-    return sequences.number_rows(v, ["user_id"], ORDER, _time(), sums=("cost", "is_anchor"), **hot)
+    return sequences.number_rows(v, ["user_id"], ORDER, _time(), sums=("cost", "is_anchor"),
+                                 stats_source=visits.select("user_id", "visit_time"), **hot)
 
 
 def forward_frames(visits: DataFrame, anchor_url: str = ANCHOR_URL, frame: int = 400, **hot) -> DataFrame:

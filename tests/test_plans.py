@@ -42,10 +42,10 @@ def test_runs_in_the_jvm_with_partitioned_windows(spark, sf001, job):
         tail = re.split(r" AS [^\s\]]+\], ", line)[-1]
         groups = re.findall(r"\[([^\[\]]*)\]", tail)
         partitioned = any(g and "ASC" not in g and "DESC" not in g for g in groups)
-        # One sequence over all rows: only the per-chunk tables (ordered by chunk, a few
-        # rows per chunk) are windowed whole; row-level windows are partitioned by chunk.
-        per_chunk_table = job is visits.anchor_next_steps_global and groups and groups[-1].startswith("chunk")
-        assert partitioned or per_chunk_table, line
+        # One sequence over all rows is a single key: below MIN_HOT_ROWS rows it is one
+        # window; above, it is chunked and only per-chunk tables are windowed whole.
+        single_sequence = job is visits.anchor_next_steps_global
+        assert partitioned or single_sequence, line
 
 
 def test_heavy_hitters_use_bounded_python_summaries(spark, sf001):
@@ -73,3 +73,12 @@ def test_scans_read_only_needed_columns(spark, sf001):
 
 def test_top_words_takes_ordered_limit(spark, sf001):
     assert "TakeOrderedAndProject" in plan_of(words.top_words(spark, sf001))
+
+
+def test_single_sequence_is_chunked_above_the_threshold(spark, sf001):
+    from tessera.operators import visits as visit_ops
+
+    v = spark.read.parquet(f"{sf001}/visit_log.parquet")
+    plan = plan_of(visit_ops.next_steps(v, per_user=False, min_hot_rows=1000, target_rows=2000))
+    row_windows = [line for line in plan.splitlines() if "Window [" in line and "_l1_url" in line]
+    assert row_windows and all("], [chunk" in line for line in row_windows)

@@ -33,7 +33,10 @@ HOT = dict(hot_share=0.1, min_hot_rows=50, target_rows=40)
 
 def test_hot_key_is_split_into_bounded_chunks(spark):
     df = skewed_visits(spark)
-    chunks = sequences.assign_chunks(df, ["user_id"], F.unix_micros("visit_time"), **HOT)
+    t = F.unix_micros("visit_time")
+    hot = sequences.measure_hot_keys(df, ["user_id"], t, **HOT)
+    assert [r.user_id for r in hot.collect()] == [0]
+    chunks = sequences.assign_chunks(df, ["user_id"], t, hot)
     sizes = chunks.groupBy("user_id", "chunk").count()
     hot = sizes.where("user_id = 0")
     assert hot.count() > 10
@@ -67,3 +70,11 @@ def test_chunked_running_max_equals_plain_window(spark):
     w = Window.partitionBy("topic", "partition").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     want = df.withColumn("prior_max", F.max("us").over(w))
     assert sorted(map(tuple, got.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_no_hot_key_plans_one_window_per_key(spark):
+    df = skewed_visits(spark)
+    assert sequences.measure_hot_keys(df, ["user_id"], F.unix_micros("visit_time")) is None
+    plan = visits.next_steps(df)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in plan
+    assert plan.count("Exchange hashpartitioning(user_id") == 1
