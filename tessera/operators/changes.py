@@ -20,10 +20,13 @@ from tessera.functions.json import IMAGE_TYPE, member_as, member_json, parse_cha
 RECORD_KEY = ["topic", "partition", "offset"]
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
-    """Each (topic, partition, offset) once; redelivered copies are identical rows, so a
-    hash ``distinct`` is exact."""
-    return records.distinct()
+def distinct_records(records: DataFrame, cols: tuple[str, ...] | None = None) -> DataFrame:
+    """Each (topic, partition, offset) once, with ``cols`` only (all columns if None).
+
+    Redelivered copies are identical rows, so a hash ``distinct`` over the position and
+    the needed columns is exact; projecting first keeps the shuffle narrow.
+    """
+    return (records.select(*RECORD_KEY, *[c for c in cols if c not in RECORD_KEY]) if cols else records).distinct()
 
 
 def parsed(records: DataFrame) -> DataFrame:
@@ -73,7 +76,7 @@ def lossless_documents(records: DataFrame) -> DataFrame:
 
 def id_collisions(records: DataFrame) -> DataFrame:
     """Event-time ids held by several distinct valid records, and which one the index keeps."""
-    d = documents(distinct_records(records))
+    d = documents(distinct_records(records, ("value",)))
     keep = F.max_by(F.struct("partition", "offset"), F.struct("offset", "partition"))
     return (d.groupBy("doc_id").agg(F.count(F.lit(1)).alias("events"), keep.alias("k"))
             .where(F.col("events") >= 2)
@@ -98,7 +101,7 @@ def unwrap(records: DataFrame) -> DataFrame:
 
 def op_counts(records: DataFrame, unit_seconds: int = 3600, name: str = "hour") -> DataFrame:
     """Change events per UTC time bucket and kind: the op, 'none', 'tombstone' or 'rejected'."""
-    p = parsed(distinct_records(records).select(*RECORD_KEY, "value", "timestamp"))
+    p = parsed(distinct_records(records, ("value", "timestamp")))
     kind = (F.when(F.col("value").isNull(), F.lit("tombstone"))
             .when(F.col("reason").isNotNull(), F.lit("rejected"))
             .otherwise(F.coalesce(member_as(F.col("members"), "op", "string"), F.lit("none"))))
@@ -110,7 +113,7 @@ def op_counts(records: DataFrame, unit_seconds: int = 3600, name: str = "hour")
 
 def events(records: DataFrame) -> DataFrame:
     """Distinct valid events with ``partition, offset, op, ts_ms, before, after`` (images typed)."""
-    return unwrap(distinct_records(records)).select("partition", "offset", "op", "ts_ms", "before", "after")
+    return unwrap(distinct_records(records, ("value",))).select("partition", "offset", "op", "ts_ms", "before", "after")
 
 
 def replay_snapshot(records: DataFrame) -> DataFrame:
@@ -146,7 +149,7 @@ def feed_lag(records: DataFrame, unit_seconds: int = 3600) -> DataFrame:
     (producer time - event time) in milliseconds, and ``clock_skewed`` = events whose
     producer time precedes their event time.
     """
-    p = parsed(distinct_records(records).select(*RECORD_KEY, "value", "timestamp")).where(F.col("reason").isNull())
+    p = parsed(distinct_records(records, ("value", "timestamp"))).where(F.col("reason").isNull())
     ts_ms = member_as(F.col("members"), "ts_ms", "bigint")
     lag = F.floor(F.unix_micros("timestamp") / 1000).cast("bigint") - ts_ms
     step = unit_seconds * 1_000_000

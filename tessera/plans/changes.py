@@ -101,13 +101,13 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
 
 def change_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The document of every distinct valid change event."""
-    d = changes.documents(changes.distinct_records(_records(spark, folder)))
+    d = changes.documents(changes.distinct_records(_records(spark, folder), ("value",)))
     return d.select("partition", "offset", "doc_id", "before", "after")
 
 
 def change_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct records that cannot become documents, with raw text and reason."""
-    r = changes.rejects(changes.distinct_records(_records(spark, folder)))
+    r = changes.rejects(changes.distinct_records(_records(spark, folder), ("value",)))
     return r.select("partition", "offset", "raw", "reason")
 
 
@@ -139,7 +139,7 @@ def change_op_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def change_unwrap(spark: SparkSession, folder: str) -> DataFrame:
     """Valid change events as typed columns."""
-    return changes.unwrap(changes.distinct_records(_records(spark, folder)))
+    return changes.unwrap(changes.distinct_records(_records(spark, folder), ("value",)))
 
 
 def change_replay_snapshot(spark: SparkSession, folder: str) -> DataFrame:
