@@ -81,17 +81,20 @@ def approx_distinct_words(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
 def _misra_gries(batches, capacity: int):
     """Misra-Gries summary of one partition's words in at most ``capacity`` counters.
 
-    Each estimate undercounts by at most (words seen) / (capacity + 1).
+    Each estimate undercounts by at most (words seen) / (capacity + 1). A final row with
+    a null word carries the number of words seen.
     """
     counters = pd.Series(dtype="int64")
+    seen = 0
     for pdf in batches:
+        seen += len(pdf)
         counts = pdf["word"].value_counts()
         counters = counters.add(counts, fill_value=0).astype("int64")
         if len(counters) > capacity:
             cut = counters.nlargest(capacity + 1).iloc[-1]
             counters = counters[counters > cut] - cut
-    if len(counters):
-        yield pd.DataFrame({"word": counters.index.astype(object), "est": counters.values})
+    words = list(counters.index.astype(object)) + [None]
+    yield pd.DataFrame({"word": words, "est": list(counters.values) + [seen]})
 
 
 def approx_top_words(lines: DataFrame, share: float = 0.001, error: float = 0.00025) -> DataFrame:
@@ -104,9 +107,8 @@ def approx_top_words(lines: DataFrame, share: float = 0.001, error: float = 0.00
     """
     ship_python_code()
     capacity = int(round(1.0 / error))
-    words = explode_words(lines)
-    summaries = words.mapInPandas(lambda it: _misra_gries(it, capacity), "word string, est bigint")
+    summaries = explode_words(lines).mapInPandas(lambda it: _misra_gries(it, capacity), "word string, est bigint")
     merged = summaries.groupBy("word").agg(F.sum("est").alias("est_count"))
-    total = words.agg(F.count(F.lit(1)).alias("n"))
-    return (merged.where(F.col("est_count") >= total.select(F.col("n") * (share - error)).scalar())
+    total = merged.where(F.col("word").isNull()).select(F.col("est_count") * (share - error))
+    return (merged.where(F.col("word").isNotNull() & (F.col("est_count") >= total.scalar()))
             .select("word", "est_count"))
