@@ -1,6 +1,7 @@
 """Run one job from the command line, e.g. with spark-submit.
 
-    spark-submit --py-files tessera.zip -m tessera.cli word_count_nonempty /data/tables /data/out/words
+    spark-submit --py-files tessera.zip tessera/cli.py word_count_nonempty /data/tables /data/out/words
+    python -m tessera top_words /data/tables --show 20
 
 The job reads its tables from the folder, and its result is written as parquet to the
 output path (which must not exist yet). ``--show N`` prints N rows instead of writing.
