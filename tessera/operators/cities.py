@@ -89,3 +89,15 @@ def load_diff(lines: DataFrame) -> DataFrame:
     return (per_load.withColumn("old_value", F.lag("new_value").over(w))
             .where(F.col("old_value").isNull() | (F.col("old_value") != F.col("new_value")))
             .select("loaded_at", "row_key", "qualifier", "old_value", "new_value"))
+
+
+def load_quality(lines: DataFrame) -> DataFrame:
+    """Per load file: lines, good lines, rejects by reason and distinct city keys."""
+    c = classify_lines(lines)
+    key = F.when(F.col("reason").isNull(), field(F.col("fields"), 0))
+    return (c.groupBy("file_path", "loaded_at")
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.count(F.when(F.col("reason").isNull(), 1)).alias("good_lines"),
+                 F.count(F.when(F.col("reason") == TOO_FEW_FIELDS, 1)).alias("too_few_fields"),
+                 F.count(F.when(F.col("reason") == EMPTY_KEY, 1)).alias("empty_key"),
+                 F.count_distinct(key).alias("cities")))

@@ -63,6 +63,14 @@ SELECT loaded_at, row_key, qualifier, old_value, new_value FROM seq
 WHERE old_value IS NULL OR old_value <> new_value
 """
 
+LOAD_QUALITY_SQL = CITY_FIELDS_SQL + """
+SELECT file_path, loaded_at, count(*) AS lines, count(*) FILTER (WHERE reason IS NULL) AS good_lines,
+       count(*) FILTER (WHERE reason = 'too_few_fields') AS too_few_fields,
+       count(*) FILTER (WHERE reason = 'empty_key') AS empty_key,
+       count(DISTINCT CASE WHEN reason IS NULL THEN fields[1] END) AS cities
+FROM g GROUP BY file_path, loaded_at
+"""
+
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "city_lines")
@@ -119,3 +127,8 @@ def city_positions_current(spark: SparkSession, folder: str) -> DataFrame:
 def city_load_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Per load, the cells it changed, with old and new values."""
     return cities.load_diff(_lines(spark, folder))
+
+
+def city_load_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load file: lines, good lines, rejects by reason and distinct cities."""
+    return cities.load_quality(_lines(spark, folder))

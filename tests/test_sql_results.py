@@ -21,6 +21,7 @@ CASES = [
     (cities.city_load_upsert, cities.CITY_TABLE_SQL),
     (cities.city_positions_current, cities.CURRENT_CITY_POSITIONS_SQL),
     (cities.city_load_diff, cities.CITY_LOAD_CHANGES_SQL),
+    (cities.city_load_quality, cities.LOAD_QUALITY_SQL),
     (cells.cell_current_state, cells.CURRENT_CELLS_SQL),
     (cells.cell_rows_incomplete, cells.INCOMPLETE_ROWS_SQL),
     (changes.change_documents, changes.CHANGE_DOCUMENTS_SQL),
