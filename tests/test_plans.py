@@ -12,11 +12,11 @@ BATCH_JOBS = [
     words.word_count_nonempty, words.word_count_by_file, words.line_tokens, words.top_words,
     words.word_line_frequency, words.file_token_stats, words.approx_distinct_words,
     cities.delimited_parse, cities.city_line_rejects, cities.rows_to_cells, cities.city_positions_current,
-    cities.city_load_diff, cells.cell_current_state, cells.score_table_scan, cells.score_table_preview,
+    cities.city_load_diff, cities.city_load_quality, cells.cell_current_state, cells.score_table_scan, cells.score_table_preview,
     cells.cell_row_maps, cells.cell_rows_incomplete, cells.score_versions, cells.dir_score_summary,
     changes.change_documents, changes.change_rejects, changes.document_upsert_lossless,
     changes.change_id_collisions, changes.change_op_counts, changes.change_unwrap,
-    changes.change_replay_snapshot, changes.user_change_history, records.record_envelope,
+    changes.change_replay_snapshot, changes.user_change_history, changes.change_feed_lag, records.record_envelope,
     records.record_dedup, records.partition_offset_ranges, records.late_message_report,
     visits.visit_dedup, visits.anchor_next_steps, visits.anchor_next_steps_global, visits.anchor_path_counts,
     visits.anchor_forward_frame, visits.anchor_frame_stats, visits.url_cost_totals,
