@@ -171,7 +171,7 @@ def identify(documents: DataFrame, pieces: list[str], model: tuple[list[str], np
                 texts = [cut_words(t or "") for t in batch.column(text).to_pylist()]
                 if len(known) > CACHED_WORDS:
                     known, table = {}, table[:0]
-                new = sorted(set().union(*texts) - known.keys()) if languages else []
+                new = sorted(w for w in set().union(*texts) if w not in known) if languages else []
                 parts = [segments.forward(["▁" + w for w in new[i:i + 20_000]], chances) for i in range(0, len(new), 20_000)]
                 known.update(zip(new, range(len(table), len(table) + len(new)), strict=True))
                 table = np.concatenate([table, *parts])

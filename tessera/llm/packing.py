@@ -54,7 +54,7 @@ class WordTokenizer:
         """Cache the ids of new words; letters and one closing mark are encoded apart."""
         cache = self.words
         stems = {w: w[:-1] if w[-1] in ",." else w for w in words}
-        plain = sorted({s for s in stems.values() if s.isascii() and s.isalpha() or s.isalpha() and s.islower()} - cache.keys())
+        plain = sorted({s for s in stems.values() if s.isalpha() and (s.isascii() or s.islower()) and s not in cache})
         for i in range(0, len(plain), 1000):
             part = plain[i:i + 1000]
             ids = self._encode([" ".join(part)])[0]
@@ -70,7 +70,7 @@ class WordTokenizer:
         for word, stem in stems.items():
             if word not in cache and stem in cache:
                 cache[word] = cache[stem] + marks[word[-1]]
-        rest = sorted(words - cache.keys())
+        rest = sorted(w for w in words if w not in cache)
         cache.update(zip(rest, (x.tobytes() for x in self._encode(rest)), strict=True))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
@@ -81,14 +81,14 @@ class WordTokenizer:
             except KeyError:
                 if len(self.words) > CACHED_WORDS:
                     self.words.clear()
-                self._learn(set(words) - self.words.keys())
+                self._learn({w for w in words if w not in self.words})
                 yield b"".join(map(self.words.__getitem__, words))
 
     def warm(self, texts: list[str]) -> None:
         """Learn the words of many texts at once, which is faster than text by text."""
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
-        self._learn(set().union(*map(str.split, texts)) - self.words.keys())
+        self._learn({w for w in set().union(*map(str.split, texts)) if w not in self.words})
 
 
 def tokenizer_definition(folder: str | None = None) -> str:
