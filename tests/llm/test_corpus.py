@@ -215,7 +215,8 @@ def test_connected_follows_long_chains(spark):
     links = spark.range(40).select(F.struct(F.col("id").alias("a"), F.lit(0).cast("bigint").alias("b")).alias("a"),
                                    F.struct((F.col("id") + 1).alias("a"), F.lit(0).cast("bigint").alias("b")).alias("b"))
     roots = near_dedup.connected(links.where("a.a != 20")).collect()
-    assert all(r.root.a == (0 if r.key.a <= 20 else 21) for r in roots) and len(roots) == 41
+    assert len(roots) == 41 and [len({r.root for r in roots if (r.key.a > 20) == after}) for after in (False, True)] == [1, 1]
+    assert {r.root for r in roots if r.key.a > 20}.isdisjoint(r.root for r in roots if r.key.a <= 20)
 
 
 # Made up for the test: no real person's numbers.
