@@ -31,6 +31,9 @@ MALFORMED_JSON = "malformed_json"
 NOT_OBJECT = "not_object"
 MISSING_FIELD = "missing_field"
 
+# Marks the end of a text that is parsed inside an array.
+END_MARK = "end of text"
+
 
 def envelope(partition: Column | str = "partition", offset: Column | str = "offset",
              topic: Column | str = "topic", value: Column | str = "value",
@@ -45,14 +48,23 @@ def envelope(partition: Column | str = "partition", offset: Column | str = "offs
         {"ignoreNullFields": "false"})
 
 
+def _closed_array(text: Column) -> Column:
+    """``[text, end mark]``: one JSON value in ``text`` makes this an array of exactly two."""
+    return F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":0}}]'))
+
+
 def object_members(text: Column) -> Column:
     """Top-level members of a JSON object text as map<string, variant>.
 
-    NULL when the text is not a JSON object (malformed, array, scalar, empty) or when
-    anything but blanks follows the closing brace.
+    NULL unless the whole text is one JSON object, blanks around it allowed. The text is
+    parsed as the first element of an array that ends with a mark, so a second value, a
+    stray bracket or nothing at all changes the array or breaks it.
     """
-    closed = F.regexp_like(text, F.lit("\\}[ \\t\\n\\r]*\\z"))
-    return F.when(closed, F.from_json(text, "map<string,variant>"))
+    parsed = F.from_json(_closed_array(text), "array<map<string,variant>>",
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    # The filter binds the parsed array once for its test and its use.
+    whole = F.filter(F.array(parsed), lambda p: (F.size(p) == 2) & F.map_contains_key(F.get(p, 1), END_MARK))
+    return F.get(F.get(whole, 0), 0)
 
 
 def reject_reason(raw_bytes: Column, text: Column, members: Column) -> Column:
@@ -61,10 +73,9 @@ def reject_reason(raw_bytes: Column, text: Column, members: Column) -> Column:
     for name in REQUIRED_MEMBERS:
         has_all = has_all & F.map_contains_key(members, name)
     starts_object = F.regexp_like(text, F.lit("\\A[ \\t\\n\\r]*\\{"))
+    one_value = F.try_variant_get(F.try_parse_json(_closed_array(text)), f'$[1]["{END_MARK}"]', "int").isNotNull()
     return (F.when(raw_bytes.isNull(), F.lit(NULL_VALUE))
-            .when(members.isNull(),
-                  F.when(F.try_parse_json(text).isNull() | starts_object, F.lit(MALFORMED_JSON))
-                  .otherwise(F.lit(NOT_OBJECT)))
+            .when(members.isNull(), F.when(starts_object | ~one_value, F.lit(MALFORMED_JSON)).otherwise(F.lit(NOT_OBJECT)))
             .when(~has_all, F.lit(MISSING_FIELD)))
 
 

@@ -13,10 +13,10 @@ from tessera.operators import changes
 from tessera.sources.tables import RECORD_SCHEMA
 
 T = datetime(2026, 3, 2, 0, 0, 0)
-IMG25 = {"ref": 25, "username": "eee", "password": None, "comment": None}
+INTAKE = {"ref": 4071, "username": "mira.k", "password": "x1", "comment": "new intake"}
 
 
-def rec(offset, value, partition=0, key=b'{"ref":25}'):
+def rec(offset, value, partition=0, key=b'{"ref":4071}'):
     v = value.encode() if isinstance(value, str) else value
     return (key, v, "campusdb.school.user_info", partition, offset, T, 0)
 
@@ -31,27 +31,27 @@ def frame(spark, rows):
 
 def test_documents_and_reasons(spark):
     rows = [
-        rec(24, event(before=None, after=IMG25, source={"db": "school"}, op="c", ts_ms=1554883564157)),
-        rec(25, event(before=IMG25, after={**IMG25, "comment": "x y"}, op="u", ts_ms=1554883564200)),
-        rec(26, event(before=IMG25, after=None, op="d", ts_ms=1554883564300)),
-        rec(27, event(before=None, after=IMG25, ts_ms=None)),
+        rec(23, event(before=None, after=INTAKE, source={"db": "school"}, op="c", ts_ms=1772500000123)),
+        rec(25, event(before=INTAKE, after={**INTAKE, "comment": "x y"}, op="u", ts_ms=1772500000250)),
+        rec(26, event(before=INTAKE, after=None, op="d", ts_ms=1772500000375)),
+        rec(27, event(before=None, after=INTAKE, ts_ms=None)),
         rec(28, "  " + event(before=None, after=None, ts_ms=5) + " \n"),
-        rec(29, event(after=IMG25, ts_ms=1)),
-        rec(30, event(before=None, after=IMG25)),
+        rec(29, event(after=INTAKE, ts_ms=1)),
+        rec(30, event(before=None, after=INTAKE)),
         rec(31, None),
         rec(32, "[1,2,3]"),
         rec(33, '"quoted"'),
         rec(34, "not json"),
         rec(35, ""),
-        rec(36, event(before=None, after=IMG25, ts_ms=7)[:-5]),
+        rec(36, event(before=None, after=INTAKE, ts_ms=7)[:-5]),
         rec(37, "null"),
         rec(38, event(before=None, after=None, ts_ms=9) + " trailing"),
     ]
     df = frame(spark, rows)
     docs = {r.offset: r for r in changes.documents(df).collect()}
-    assert sorted(docs) == [24, 25, 26, 27, 28]
-    assert docs[24].doc_id == "1554883564157" and docs[24].before == "null"
-    assert json.loads(docs[24].after) == IMG25
+    assert sorted(docs) == [23, 25, 26, 27, 28]
+    assert docs[23].doc_id == "1772500000123" and docs[23].before == "null"
+    assert json.loads(docs[23].after) == INTAKE
     assert json.loads(docs[25].after)["comment"] == "x y"
     assert docs[26].after == "null"
     assert docs[27].doc_id == "null"
@@ -63,8 +63,8 @@ def test_documents_and_reasons(spark):
 
 
 def test_latest_document_wins_by_offset_then_partition(spark):
-    same = event(before=None, after=IMG25, ts_ms=100)
-    later = event(before=IMG25, after=None, ts_ms=100)
+    same = event(before=None, after=INTAKE, ts_ms=100)
+    later = event(before=INTAKE, after=None, ts_ms=100)
     rows = [rec(5, same, partition=1), rec(9, later, partition=0), rec(9, same, partition=2), rec(9, same, partition=2)]
     index = changes.latest_documents(changes.documents(frame(spark, rows))).collect()
     assert len(index) == 1
@@ -74,8 +74,8 @@ def test_latest_document_wins_by_offset_then_partition(spark):
 
 
 def test_lossless_ids_keep_every_event(spark):
-    rows = [rec(1, event(before=None, after=IMG25, ts_ms=100)), rec(2, event(before=None, after=IMG25, ts_ms=100)),
-            rec(2, event(before=None, after=IMG25, ts_ms=100))]
+    rows = [rec(1, event(before=None, after=INTAKE, ts_ms=100)), rec(2, event(before=None, after=INTAKE, ts_ms=100)),
+            rec(2, event(before=None, after=INTAKE, ts_ms=100))]
     ids = sorted(r.doc_id for r in changes.lossless_documents(frame(spark, rows)).collect())
     assert ids == ["campusdb.school.user_info:0:1", "campusdb.school.user_info:0:2"]
 
@@ -96,10 +96,33 @@ def test_replay_and_history(spark):
 
 
 def test_unwrap_types(spark):
-    src = {"version": "0.9.2.Final", "db": "school", "table": "user_info", "snapshot": False}
-    rows = [rec(24, event(before=None, after=IMG25, source=src, op="c", ts_ms=1554883564157)),
+    src = {"version": "made-up-1", "db": "school", "table": "user_info", "snapshot": False}
+    rows = [rec(23, event(before=None, after=INTAKE, source=src, op="c", ts_ms=1772500000123)),
             rec(25, event(before=None, after=None, ts_ms=3))]
     got = {r.offset: r for r in changes.unwrap(frame(spark, rows)).collect()}
-    assert got[24].after.ref == 25 and got[24].after.username == "eee" and got[24].before is None
-    assert (got[24].db, got[24].table_name, got[24].snapshot, got[24].op) == ("school", "user_info", False, "c")
+    assert got[23].after.ref == 4071 and got[23].after.username == "mira.k" and got[23].before is None
+    assert (got[23].db, got[23].table_name, got[23].snapshot, got[23].op) == ("school", "user_info", False, "c")
     assert got[25].op is None and got[25].db is None and got[25].ts_ms == 3
+
+
+def test_reasons_agree_with_a_strict_parser(spark):
+    """Made-up damage to JSON texts; Python's parser without its extensions decides."""
+    good = event(before=None, after={"n": 1.5, "s": "a]}b"}, ts_ms=5)
+    texts = [good, f" {good}\n", good.replace('"', "'"), good + good, good + "}", good + "]", good + ",{}", good + "],[{}",
+             good.replace("5}", "NaN}"), "[1] [2]", "[1]", "1", "1 2", "1],[2", "true", '"a"', "'a'", "", " ", "{}", "{", "]", "[", ",",
+             "NaN", "nul", "null", "{}{}", '{"a":1,}', '{"a" 1}']
+
+    def expected(text):
+        def refuse(name):
+            raise ValueError(name)
+        try:
+            value = json.loads(text, parse_constant=refuse)
+        except ValueError:
+            return "malformed_json"
+        if not isinstance(value, dict):
+            return "not_object"
+        return None if {"before", "after", "ts_ms"} <= value.keys() else "missing_field"
+
+    df = frame(spark, [rec(i, t) for i, t in enumerate(texts)])
+    reasons = {r.offset: r.reason for r in changes.rejects(df).collect()}
+    assert {t: reasons.get(i) for i, t in enumerate(texts)} == {t: expected(t) for t in texts}
