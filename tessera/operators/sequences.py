@@ -9,8 +9,9 @@ the work of the job. These operators split such *hot* keys into time chunks:
    at least ``min_hot_rows``) are hot; there are at most 1/hot_share of them, so their
    statistics are brought to the driver and broadcast. Without hot keys the operators
    plan a single window per key.
-2. A hot key's rows are cut into time chunks of about ``target_rows`` rows each; other
-   keys form a single chunk. Windows are then partitioned by (key, chunk).
+2. A hot key's rows are cut into time chunks of about ``target_rows`` rows each, at
+   quantiles of their times, so bursts are split as well as steady traffic; other keys
+   form a single chunk. Windows are then partitioned by (key, chunk).
 3. What crosses a chunk boundary is carried by small per-chunk tables: row counts and
    sums for positions and running totals, the first rows of each chunk for look-ahead.
    Those tables have one row (or k rows) per chunk and are windowed per key.
@@ -31,11 +32,12 @@ from pyspark.sql import functions as F
 HOT_SHARE = 1e-5
 MIN_HOT_ROWS = 1_000_000
 TARGET_ROWS = 1_000_000
+MAX_CHUNKS = 10_000
 
 
 def measure_hot_keys(source: DataFrame, keys: list[str], time_us: Column, hot_share: float = HOT_SHARE,
                      min_hot_rows: int = MIN_HOT_ROWS, target_rows: int = TARGET_ROWS) -> DataFrame | None:
-    """Hot keys with their chunk layout (``*keys, _lo, _width``), or None when none is hot.
+    """Hot keys with their chunk layout (``*keys, _cuts``: the times at which chunks begin), or None when none is hot.
 
     Runs one partially aggregated job over ``source`` (which may hold duplicate rows:
     the statistics only shape the chunks, any chunking gives the same result). Fewer
@@ -43,16 +45,24 @@ def measure_hot_keys(source: DataFrame, keys: list[str], time_us: Column, hot_sh
     bring to the driver and broadcast.
     """
     t = source.select(*keys, time_us.alias("_t"))
-    stats = t.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_lo"), F.max("_t").alias("_hi"))
+    stats = t.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     total = stats.agg(F.sum("_n")).scalar()
     threshold = F.greatest(F.lit(min_hot_rows).cast("double"), total * F.lit(hot_share))
-    width = F.greatest(F.lit(1).cast("bigint"),
-                       F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(target_rows) / F.col("_n")).cast("bigint"))
-    hot = stats.where(F.col("_n") > threshold).select(*keys, "_lo", width.alias("_width"))
+    hot = stats.where(F.col("_n") > threshold)
     rows = hot.collect()
     if not rows:
         return None
-    return source.sparkSession.createDataFrame(rows, hot.schema)
+    # One quantile list serves all hot keys; each keeps as many of its cuts as it has chunks to fill.
+    parts = min(MAX_CHUNKS, max(2, -(-max(r["_n"] for r in rows) // target_rows)))
+    known = F.broadcast(source.sparkSession.createDataFrame(rows, hot.schema))
+    cuts = t.join(known, keys).groupBy(*keys).agg(
+        F.first("_n").alias("_n"),
+        F.percentile_approx("_t", [i / parts for i in range(1, parts)], 10 * parts).alias("_q"))
+    own = F.least(F.lit(parts), F.greatest(F.lit(2), F.ceil(F.col("_n") / target_rows))).cast("int")
+    cuts = cuts.withColumn("_own", own).select(*keys, F.array_distinct(F.transform(
+        F.sequence(F.lit(1), F.col("_own") - 1),
+        lambda i: F.get("_q", F.floor(i * parts / F.col("_own")).cast("int") - 1))).alias("_cuts"))
+    return source.sparkSession.createDataFrame(cuts.collect(), cuts.schema)
 
 
 def assign_chunks(df: DataFrame, keys: list[str], time_us: Column, hot: DataFrame | None) -> DataFrame:
@@ -62,10 +72,9 @@ def assign_chunks(df: DataFrame, keys: list[str], time_us: Column, hot: DataFram
     if hot is None:
         return df.withColumn("chunk", F.lit(0).cast("bigint")).withColumn("_hot", F.lit(False))
     joined = df.join(F.broadcast(hot), keys, "left")
-    chunk = F.when(F.col("_width").isNull(), F.lit(0).cast("bigint")).otherwise(
-        F.floor((F.col("_t") - F.col("_lo")) / F.col("_width")).cast("bigint"))
-    return (joined.withColumn("chunk", chunk).withColumn("_hot", F.col("_width").isNotNull())
-            .drop("_lo", "_width"))
+    chunk = F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(
+        F.size(F.filter("_cuts", lambda c: c < F.col("_t")))).cast("bigint")
+    return joined.withColumn("chunk", chunk).withColumn("_hot", F.col("_cuts").isNotNull()).drop("_cuts")
 
 
 def number_rows(df: DataFrame, keys: list[str], order: list[str], time_us: Column,

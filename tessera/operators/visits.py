@@ -31,9 +31,11 @@ def _time():
 
 
 def next_steps(visits: DataFrame, anchor_url: str = ANCHOR_URL, steps: int = 3,
-               per_user: bool = True, **hot) -> DataFrame:
+               per_user: bool = True, in_order: bool = False, **hot) -> DataFrame:
     """Per anchor visit: ``user_id, visit_id, url_1..k, cost_1..k`` of the next k visits.
 
+    With ``in_order`` the rows are sorted by the anchors' (visit_time, visit_id).
+
     Past the end of the sequence url_k is null and cost_k is 0; a stored null cost stays
     null. With ``per_user=False`` all visits form one sequence.
     """
@@ -48,6 +50,8 @@ def next_steps(visits: DataFrame, anchor_url: str = ANCHOR_URL, steps: int = 3,
     urls = [F.col(f"next_{i}_url").alias(f"url_{i}") for i in range(1, steps + 1)]
     costs = [F.when(F.col(f"has_next_{i}"), F.col(f"next_{i}_cost")).otherwise(F.lit(0)).alias(f"cost_{i}")
              for i in range(1, steps + 1)]
+    if in_order:
+        f = f.orderBy(*ORDER)
     return f.select("user_id", "visit_id", *urls, *costs)
 
 

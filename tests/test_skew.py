@@ -78,3 +78,12 @@ def test_no_hot_key_plans_one_window_per_key(spark):
     plan = visits.next_steps(df)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" not in plan
     assert plan.count("Exchange hashpartitioning(user_id") == 1
+
+
+def test_burst_of_one_key_keeps_chunks_near_their_target(spark):
+    """All but one of the key's visits fall into one hour of two weeks."""
+    df = spark.range(4000).select("id", F.lit(1).alias("user_id"), F.when(F.col("id") == 0, 0).otherwise(
+        13 * 86_400_000_000 + F.col("id") * 900_000).cast("bigint").alias("us"))
+    hot = sequences.measure_hot_keys(df, ["user_id"], F.col("us"), hot_share=0.1, min_hot_rows=50, target_rows=100)
+    sizes = sequences.assign_chunks(df, ["user_id"], F.col("us"), hot).groupBy("chunk").count().collect()
+    assert len(sizes) == 40 and max(r["count"] for r in sizes) <= 125

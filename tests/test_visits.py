@@ -24,18 +24,16 @@ def seq(user, urls_costs, start_id=0, step_s=1):
             for i, (u, c) in enumerate(urls_costs)]
 
 
-FX1 = [("http://url1", 26), ("http://url2", 29), (RES, 31), ("http://url3", 44), (RES, 56),
-       ("http://url5", 76), ("http://url6", 81), ("http://url7", 99)]
-
-
-def test_eight_visit_list(spark):
-    df = spark.createDataFrame(seq(1, FX1), SCHEMA)
+def test_anchors_that_follow_each_other(spark):
+    course = [(RES, 12), (RES, 7), ("http://quiz", 40), ("http://notes", 3), ("http://forum", 18), (RES, 9), ("http://exit", 2)]
+    df = spark.createDataFrame(seq(1, course), SCHEMA)
     for hot in ({}, HOT):
         got = sorted(tuple(r)[1:] for r in visits.next_steps(df, RES, **hot).collect())
-        assert got == [(2, "http://url3", RES, "http://url5", 44, 56, 76),
-                       (4, "http://url5", "http://url6", "http://url7", 76, 81, 99)]
+        assert got == [(0, RES, "http://quiz", "http://notes", 7, 40, 3),
+                       (1, "http://quiz", "http://notes", "http://forum", 40, 3, 18),
+                       (5, "http://exit", None, None, 2, 0, 0)]
         frames = {r.anchor_id: r.frame_rows for r in visits.frame_stats(df, RES, **hot).collect()}
-        assert frames == {2: 6, 4: 4}
+        assert frames == {0: 7, 1: 6, 5: 2}
 
 
 def test_end_of_sequence_no_anchor_and_interleaved_users(spark):
