@@ -8,6 +8,7 @@ from tessera.operators import words
 from tessera.session import work_dir
 from tessera.sinks.tables import write_table
 from tessera.sources.tables import read_table, table_path
+from tessera.sources.text import read_text_lines
 
 # Tokens of every line under the JVM split rule, shared by the SQL below.
 TOKENS_SQL = r"""
@@ -74,6 +75,12 @@ def count_words_job(spark: SparkSession, input_path: str, output_path: str) -> D
     return spark.read.parquet(output_path)
 
 
+def count_words_in_files(spark: SparkSession, text_path: str, output_path: str) -> DataFrame:
+    """Count tokens over the text files under ``text_path`` and write ``word, count`` to ``output_path``."""
+    write_table(words.word_count(read_text_lines(spark, text_path)), output_path)
+    return spark.read.parquet(output_path)
+
+
 def word_count_job(spark: SparkSession, folder: str) -> DataFrame:
     """Word count of the corpus, written as a table under the shared folder."""
     return count_words_job(spark, table_path(folder, "corpus_lines"), work_dir(spark, "word-count"))

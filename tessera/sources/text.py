@@ -8,14 +8,34 @@ scan position, and a small table of per-split line counts gives each split's off
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+def _plain_path(uri: Column) -> Column:
+    """The path as it was named: escapes decoded, and without a scheme for local files."""
+    return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), "^file:/+", "/")
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_path, line_no (1-based), line`` for every line of every file under ``path``."""
+    return _numbered_lines(spark, path).drop("modified_at")
+
+
+def read_load_files(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as load lines: ``line_id, file_path, line_no, loaded_at, line``.
+
+    ``loaded_at`` is the file's modification time and ``line_id`` a hash of path and line number.
+    """
+    return _numbered_lines(spark, path).select(
+        F.xxhash64("file_path", "line_no").alias("line_id"), "file_path", "line_no",
+        F.col("modified_at").alias("loaded_at"), "line")
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
-           .select(F.col("_metadata.file_path").alias("file_path"),
+           .select(_plain_path(F.col("_metadata.file_path")).alias("file_path"),
+                   F.col("_metadata.file_modification_time").alias("modified_at"),
                    F.col("_metadata.file_block_start").alias("block_start"),
                    F.monotonically_increasing_id().alias("scan_pos"),
                    F.regexp_replace("value", "\\r\\z", "").alias("line")))
@@ -26,4 +46,4 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return (raw.join(splits, ["file_path", "block_start"])
             .select("file_path",
                     (F.col("before") + F.col("scan_pos") - F.col("first_pos") + 1).cast("int").alias("line_no"),
-                    "line"))
+                    "line", "modified_at"))

@@ -32,3 +32,20 @@ def test_line_numbers_across_splits(spark):
     for name, lines in files.items():
         want = {i + 1: (line[:-1] if line.endswith("\r") else line) for i, line in enumerate(lines)}
         assert by_file[name] == want
+
+
+def test_word_count_and_city_load_from_text_files(spark, tmp_path):
+    from tessera.plans.cities import load_city_files
+    from tessera.plans.words import count_words_in_files
+    from tessera.sources.text import read_load_files
+
+    folder = tmp_path / "one load"
+    folder.mkdir()
+    (folder / "a+b 50%.txt").write_text("Oslo,10.7,59.9\nbad line\nLima,-77,-12\n", encoding="utf-8")
+    counts = count_words_in_files(spark, str(folder), str(tmp_path / "counts"))
+    assert {r["word"]: r["count"] for r in counts.collect()} == {"Oslo,10.7,59.9": 1, "bad": 1, "line": 1, "Lima,-77,-12": 1}
+    lines = read_load_files(spark, str(folder))
+    assert {r.file_path for r in lines.collect()} == {str(folder / "a+b 50%.txt")}
+    table = load_city_files(spark, lines, str(tmp_path / "cells"), str(tmp_path / "rejects"))
+    assert {r.row_key for r in table.collect()} == {"Oslo", "Lima"}
+    assert [r.line for r in spark.read.parquet(str(tmp_path / "rejects")).collect()] == ["bad line"]
