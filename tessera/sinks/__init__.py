@@ -1,2 +1 @@
-"""Writers. Every write is idempotent: re-running a job or replaying a micro-batch
-overwrites exactly what the earlier attempt wrote."""
+"""Writers. Nothing is overwritten: a replayed micro-batch adds a second attempt, which readers ignore."""

@@ -3,18 +3,17 @@
 Nothing here deletes or overwrites existing files. A table that is updated by key (an
 index, a cell store) is kept as a log: every micro-batch writes a new folder
 ``batch_id=N/attempt=<id>``. A replayed batch (after a restart) writes a second attempt
-with the same content; readers keep one attempt per batch, so the log reads as if each
-batch had been written once. Spark's commit protocol makes an attempt folder either
-complete or free of data files. The current state is resolved by one partially
-aggregated ``max_by`` per key; compaction is the same query written to a new path.
+with the same content; readers keep one finished attempt per batch, so the log reads as
+if each batch had been written once. The current state is resolved by one partially
+aggregated ``max_by`` per key.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 
@@ -35,17 +34,48 @@ def write_batch(df: DataFrame, log_path: str, batch_id: int, partition_by: list[
     w.parquet(f"{log_path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
 
+def _finished(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` whose write was committed, which Spark marks with a _SUCCESS file."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    return sorted(f.getPath().getParent().toString() for f in found)
+
+
+def _number(path: str, name: str) -> int:
+    return int(re.search(rf"/{name}=(\d+)/", path + "/")[1])
+
+
 def read_log(spark: SparkSession, log_path: str, schema: str) -> DataFrame:
-    """All batches of a log, one attempt per batch, with a ``batch_id`` column."""
-    full = schema + ", batch_id bigint, attempt string"
-    try:
-        log = spark.read.schema(full).option("basePath", log_path).parquet(f"{log_path}/batch_id=*/attempt=*")
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-            raise
-        return spark.createDataFrame([], schema + ", batch_id bigint")
-    chosen = log.select("batch_id", "attempt").groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return log.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
+    """All batches of a log, one finished attempt per batch, with a ``batch_id`` column.
+
+    Attempts that a crash left unfinished are ignored. Batches up to the newest
+    compaction are read from there.
+    """
+    merged = {_number(p, "through"): p for p in _finished(spark, f"{log_path}/compacted/through=*/attempt=*")}
+    through = max(merged, default=-1)
+    batches = {_number(p, "batch_id"): p for p in _finished(spark, f"{log_path}/batch_id=*/attempt=*")}
+    newer = [p for n, p in sorted(batches.items()) if n > through]
+    full = schema + ", batch_id bigint"
+    log = spark.createDataFrame([], full)
+    if newer:
+        log = spark.read.schema(full).option("basePath", log_path).parquet(*newer).drop("attempt")
+    if merged:
+        old = spark.read.schema(full).parquet(merged[through])
+        log = old.unionByName(log) if newer else old
+    return log
+
+
+def compact_log(spark: SparkSession, log_path: str, schema: str) -> None:
+    """Merge all finished batches into one folder, so that reads stay cheap as batches add up.
+
+    Run it now and then, beside the stream or between runs. Folders of merged batches are
+    no longer read; whoever owns the storage may remove them.
+    """
+    done = [_number(p, "batch_id") for p in _finished(spark, f"{log_path}/batch_id=*/attempt=*")]
+    if done:
+        through = max(done)
+        read_log(spark, log_path, schema).where(F.col("batch_id") <= through) \
+            .write.parquet(f"{log_path}/compacted/through={through}/attempt={uuid.uuid4().hex}")
 
 
 def latest_by_key(log: DataFrame, keys: list[str], order: list[str], carry: list[str]) -> DataFrame:

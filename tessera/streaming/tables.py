@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tessera.functions.text import utf8_text
 from tessera.operators import cities, words
 from tessera.sinks.tables import latest_by_key, read_log, write_batch
 from tessera.streaming.runner import start
@@ -15,17 +19,32 @@ CITY_REJECT_SCHEMA = "line_id bigint, line string, reason string"
 COUNT_SCHEMA = "word string, count bigint"
 
 
+def lines_of_records(records: DataFrame) -> DataFrame:
+    """City lines that arrive as the values of topic records; null values are left out.
+
+    A record's time is its load time, its offset the line number, and ``line_id`` a hash
+    of its position. Works on streams and on tables.
+    """
+    return records.where("value is not null").select(
+        F.xxhash64("topic", "partition", "offset").alias("line_id"), F.col("topic").alias("file_path"),
+        F.col("offset").cast("int").alias("line_no"), F.col("timestamp").alias("loaded_at"), utf8_text("value").alias("line"))
+
+
 def upsert_cities(lines_stream: DataFrame, cells_log: str, rejects_log: str, checkpoint: str,
-                  **run) -> StreamingQuery:
+                  write: Callable[[DataFrame, int], None] | None = None, **run) -> StreamingQuery:
     """Write each micro-batch's cells and bad lines; the table is the newest cell per key.
 
     Cells carry their line's (loaded_at, line_no), so the table does not depend on
-    batch boundaries, and a replayed batch only adds an identical attempt.
+    batch boundaries, and a replayed batch only adds an identical attempt. ``write``
+    (cells, batch id) stores the cells elsewhere, e.g. by a Spark format or with
+    ``operators.hooks.write_partitions``; it may see a batch again after a restart.
     """
+    store = write or (lambda cells, batch_id: write_batch(cells, cells_log, batch_id))
+
     def on_batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         try:
-            write_batch(cities.line_cells(df, carry=("line_id", "line_no", "loaded_at")), cells_log, batch_id)
+            store(cities.line_cells(df, carry=("line_id", "line_no", "loaded_at")), batch_id)
             write_batch(cities.rejected_lines(df), rejects_log, batch_id)
         finally:
             df.unpersist()

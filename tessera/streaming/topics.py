@@ -62,15 +62,20 @@ def dedup_output(spark: SparkSession, out_log: str) -> DataFrame:
 
 
 def index_changes(records_stream: DataFrame, index_log: str, rejects_log: str, checkpoint: str,
-                  transform: Callable[[DataFrame], DataFrame] | None = None, **run) -> StreamingQuery:
+                  transform: Callable[[DataFrame], DataFrame] | None = None,
+                  write: Callable[[DataFrame, int], None] | None = None, **run) -> StreamingQuery:
     """Index change events by event time, setting bad records aside.
 
     Each micro-batch is parsed once; its documents, reduced to the latest per id inside
     the batch, go to the index log and its rejects (raw text and reason) to the reject
     log. The index is the latest document per id over the whole log. ``transform``, if
     given, rewrites each batch of records (same schema) before parsing, e.g. to mask or
-    route them.
+    route them. ``write`` (documents, batch id) stores the documents elsewhere, e.g. by a
+    Spark format or with ``operators.hooks.write_partitions``; it may see a batch again
+    after a restart.
     """
+    store = write or (lambda docs, batch_id: write_batch(docs, index_log, batch_id))
+
     def on_batch(df: DataFrame, batch_id: int) -> None:
         if transform is not None:
             df = transform(df)
@@ -80,7 +85,7 @@ def index_changes(records_stream: DataFrame, index_log: str, rejects_log: str, c
             docs = parsed.where(F.col("reason").isNull()).select(
                 "topic", "partition", "offset", F.to_json(m["ts_ms"]).alias("doc_id"),
                 F.to_json(m["before"]).alias("before"), F.to_json(m["after"]).alias("after"))
-            write_batch(changes.latest_documents(docs), index_log, batch_id)
+            store(changes.latest_documents(docs), batch_id)
             rej = parsed.where(F.col("reason").isNotNull()).select(
                 "topic", "partition", "offset", F.col("text").alias("raw"), "reason")
             write_batch(rej, rejects_log, batch_id)

@@ -46,7 +46,7 @@ def follow_anchors(visits_stream: DataFrame, visits_log: str, steps_log: str, ch
             log = read_log(spark, visits_log, LOG_SCHEMA).drop("batch_id")
             recent = log.where(F.col("day") >= low - lookback_days).join(first, "user_id")
             before = F.struct("visit_time", "visit_id") < F.col("k0")
-            short = (recent.groupBy("user_id").agg(F.count(F.when(before, 1)).alias("n"))
+            short = (recent.groupBy("user_id").agg(F.count_distinct(F.when(before, F.col("visit_id"))).alias("n"))
                      .where(F.col("n") < steps).select("user_id"))
             full = log.join(short, "user_id", "left_semi")
             suffix = recent.drop("k0").join(short, "user_id", "left_anti")

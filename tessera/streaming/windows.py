@@ -25,14 +25,24 @@ def _distinct(records_stream: DataFrame, delay: str) -> DataFrame:
     return records_stream.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(KEYS)
 
 
+def _whole(query: StreamingQuery, drop_late: bool) -> StreamingQuery:
+    """``query``, or an error if it has ended and Spark reports that it dropped late records."""
+    if not drop_late and not query.isActive:
+        dropped = sum(op["numRowsDroppedByWatermark"] for p in query.recentProgress for op in p["stateOperators"])
+        if dropped:
+            raise ValueError(f"{dropped} records came later than the delay allows; choose a longer delay")
+    return query
+
+
 def window_counts(records_stream: DataFrame, out_log: str, checkpoint: str, delay: str = "15 minutes",
                   length: str = "10 seconds", slide: str = "5 seconds", control_topic: str | None = None,
-                  **run) -> StreamingQuery:
+                  drop_late: bool = False, **run) -> StreamingQuery:
     """Messages per topic and sliding window, each window written once when it closes.
 
     A record is dropped as late when its time is more than ``delay`` behind the newest
     time seen before the previous micro-batch (Spark judges late rows against the
     watermark of the batch before); choose the delay above the lateness the feed can have.
+    A run that ends with records dropped raises an error unless ``drop_late`` asks for it.
     """
     r = _distinct(records_stream, delay)
     if control_topic:
@@ -41,7 +51,7 @@ def window_counts(records_stream: DataFrame, out_log: str, checkpoint: str, dela
               .agg(F.count(F.lit(1)).alias("messages"))
               .select("topic", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "messages"))
-    return start(counts, lambda df, bid: write_batch(df, out_log, bid), checkpoint, **run)
+    return _whole(start(counts, lambda df, bid: write_batch(df, out_log, bid), checkpoint, **run), drop_late)
 
 
 def window_counts_output(spark: SparkSession, out_log: str) -> DataFrame:
@@ -51,12 +61,13 @@ def window_counts_output(spark: SparkSession, out_log: str) -> DataFrame:
 
 def fold_messages(records_stream: DataFrame, out_log: str, checkpoint: str, topic: str,
                   delay: str = "15 minutes", length: str = "10 seconds", slide: str = "5 seconds",
-                  prefix: str = FOLD_PREFIX, **run) -> StreamingQuery:
+                  prefix: str = FOLD_PREFIX, drop_late: bool = False, **run) -> StreamingQuery:
     """Fold one topic's messages per sliding window, emitting each window once when it closes.
 
     The open windows' messages are the checkpointed state, so a restart resumes them.
     Messages are ordered by (timestamp, partition, offset) when the window is emitted;
-    the fold is ``prefix`` repeated n-1 times, then the messages in order.
+    the fold is ``prefix`` repeated n-1 times, then the messages in order. Late records
+    are treated as in ``window_counts``.
     """
     r = _distinct(records_stream, delay).where(F.col("topic") == topic)
     msgs = r.select("timestamp", "partition", "offset", F.coalesce(utf8_text("value"), F.lit("")).alias("m"))
@@ -72,7 +83,7 @@ def fold_messages(records_stream: DataFrame, out_log: str, checkpoint: str, topi
                         .alias("folded"))
         write_batch(out, out_log, batch_id)
 
-    return start(grouped, on_batch, checkpoint, **run)
+    return _whole(start(grouped, on_batch, checkpoint, **run), drop_late)
 
 
 def fold_output(spark: SparkSession, out_log: str) -> DataFrame:

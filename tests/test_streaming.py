@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import changes, cities, windows, words
@@ -149,6 +150,9 @@ def test_anchor_stream_revises_late_visits_and_sparse_users(spark):
         [v(5, 1, "b", 3), v(6, 1, "c", 4), v(7, 2, "x", 5)],
         # a visit of user 1 arriving three days late, between visits 2 and 3
         [v(8, 1, "late", 1.5, late_days=3), v(9, 2, "y", 6), v(9, 2, "y", 6)],
+        # user 3's anchor is followed by one visit, which is shipped four times
+        [v(10, 3, res, 10), *[v(11, 3, "p", 12)] * 4],
+        [v(12, 3, "q", 12.5)],
     ]
     root = work_dir(spark, "t-anchor")
     for i, rows in enumerate(batches):
@@ -158,7 +162,7 @@ def test_anchor_stream_revises_late_visits_and_sparse_users(spark):
     got = as_set(current_steps(spark, f"{root}/steps").collect())
     everything = spark.createDataFrame([r for b in batches for r in b], schema)
     assert got == as_set(visit_ops.next_steps(everything).collect())
-    assert len(got) == 3
+    assert len(got) == 4
 
 
 def test_topic_list_tail_equals_filtered_envelopes(spark, sf001):
@@ -188,8 +192,35 @@ def test_watermark_drops_records_later_than_the_delay(spark):
     end = [rec(0, 86400, CONTROL)]
     for i, rows in enumerate([first, middle, late, end]):
         spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/in/b{i}")
-    window_streams.window_counts(recorded_stream(spark, f"{root}/in/*", max_files_per_trigger=1), f"{root}/out",
-                                 f"{root}/ck", delay="3 minutes", control_topic=CONTROL, available_now=True)
+
+    def count(name, **late):
+        window_streams.window_counts(recorded_stream(spark, f"{root}/in/*", max_files_per_trigger=1), f"{root}/{name}",
+                                     f"{root}/{name}-ck", delay="3 minutes", control_topic=CONTROL, available_now=True, **late)
+
+    with pytest.raises(ValueError, match="later than the delay"):
+        count("whole")
+    count("out", drop_late=True)
     got = window_streams.window_counts_output(spark, f"{root}/out")
     kept = spark.createDataFrame(first + middle + [rec(1001, 595)], RECORD_SCHEMA)
     assert as_set(got.collect()) == as_set(windows.window_counts(kept).drop("null_values").collect())
+
+
+def test_cities_from_topic_records_through_a_writer(spark, tmp_path):
+    from datetime import datetime
+
+    from tessera.operators import cities
+    from tessera.sources.tables import RECORD_SCHEMA
+    from tessera.streaming.tables import lines_of_records, upsert_cities
+
+    rows = [(None, v, "cities", 0, i, datetime(2026, 3, 2 + i), 0) for i, v in
+            enumerate([b"Oslo,10.7,59.9", b"bad line", None, b"Oslo,10.8,59.9", b"Lima,-77,-12"])]
+    records = spark.createDataFrame(rows, RECORD_SCHEMA)
+    records.write.parquet(str(tmp_path / "in"))
+    upsert_cities(lines_of_records(recorded_stream(spark, str(tmp_path / "in"))), "", str(tmp_path / "rejects"),
+                  str(tmp_path / "checkpoint"), available_now=True,
+                  write=lambda cells, batch: cells.write.format("json").mode("append").save(str(tmp_path / "cells")))
+    stored = spark.read.schema("line_id bigint, line_no int, loaded_at timestamp, row_key string, family string, "
+                               "qualifier string, value string").json(str(tmp_path / "cells"))
+    batch = cities.line_cells(lines_of_records(records), carry=("line_id", "line_no", "loaded_at"))
+    assert same(cities.upsert_state(stored), cities.upsert_state(batch))
+    assert cities.upsert_state(stored).count() == 6
