@@ -39,11 +39,15 @@ def sender_counts(records: DataFrame, length: str = "1 minute", slide: str | Non
 
 
 def approx_sender_counts(records: DataFrame, length: str = "10 seconds", slide: str | None = "5 seconds",
-                         rsd: float = 0.01) -> DataFrame:
-    """Per topic and window: exact messages and a HyperLogLog++ estimate of distinct keys."""
+                         log_size: int = 14) -> DataFrame:
+    """Per topic and window: exact messages and an estimate of distinct keys.
+
+    The sketch stays as small as the few keys most windows have; at 2^14 registers its
+    relative standard error is below 1%.
+    """
     d = records.select(*RECORD_KEY, "timestamp", "key").distinct()
     return (d.groupBy("topic", _window(length, slide).alias("w"))
-            .agg(F.count(F.lit(1)).alias("messages"), F.approx_count_distinct("key", rsd).alias("devices_est"))
+            .agg(F.count(F.lit(1)).alias("messages"), F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("key", log_size)), F.lit(0)).alias("devices_est"))
             .select("topic", F.col("w.start").alias("window_start"), "messages", "devices_est"))
 
 
