@@ -177,7 +177,7 @@ def identify(documents: DataFrame, pieces: list[str], model: tuple[list[str], np
                 table = np.concatenate([table, *parts])
                 best, scores = [], []
                 for found in texts:
-                    if not found or not languages:
+                    if not languages or not any(c.isalpha() for word in found for c in word):
                         best.append(UNKNOWN)
                         scores.append(0.0)
                         continue

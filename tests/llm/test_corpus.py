@@ -187,6 +187,7 @@ def test_languages_on_held_out_texts(spark):
     assert all(r.lang_pred == r.lang for r in language.identify(df, pieces, model).collect())
     odd = language.identify(frame(spark, ODD, "score"), pieces, model).collect()
     assert [r.lang_pred == "und" for r in odd] == [True] * 3 + [False] * 4 and all(0 <= r.score <= 1 for r in odd)
+    assert [r.lang_pred for r in language.identify(frame(spark, ["²³ Ⅷ 12 _", "é"]), pieces, model).collect()][0] == "und"
     nothing = language.train(df.limit(0), pieces)
     assert {r.lang_pred for r in language.identify(df, pieces, nothing).collect()} == {"und"}
 
