@@ -42,9 +42,9 @@ def late_records(records: DataFrame, threshold_ms: int = 60_000, chunk: int = 1_
     The running maximum per partition is computed in offset chunks, so a hot partition is
     spread over many tasks (see ``sequences.prior_running_max``).
     """
-    d = (records.select("topic", "partition", "offset", "timestamp").distinct()
-         .withColumn("us", F.unix_micros("timestamp")))
+    d = records.select("topic", "partition", "offset", F.unix_micros("timestamp").alias("us")).distinct()
     with_prior = prior_running_max(d, ["topic", "partition"], "offset", "us", chunk)
     lateness = F.floor((F.col("prior_max") - F.col("us")) / 1000).cast("bigint")
     return (with_prior.where(F.col("prior_max") - F.col("us") > threshold_ms * 1000)
-            .select("topic", "partition", "offset", "timestamp", lateness.alias("lateness_ms")))
+            .select("topic", "partition", "offset", F.timestamp_micros("us").alias("timestamp"),
+                    lateness.alias("lateness_ms")))

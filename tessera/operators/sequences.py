@@ -168,12 +168,16 @@ def prior_running_max(df: DataFrame, keys: list[str], order: str, value: str, ch
 
     ``order`` is numeric (an offset); rows are cut into ranges of ``chunk`` order values,
     each range windowed on its own, and the maxima of earlier ranges come from a small
-    per-range table.
+    per-range table. That table is taken from each range's last row, so that it shares the
+    ranges' shuffle and needs no scan of its own. Rows with a null key, order or value are left out.
     """
     d = df.withColumn("_chunk", F.floor(F.col(order) / chunk).cast("bigint"))
-    w = Window.partitionBy(*keys, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    local = d.withColumn("_lmax", F.max(value).over(w))
-    cmax = d.groupBy(*keys, "_chunk").agg(F.max(value).alias("_cmax"))
+    for c in [*keys, "_chunk", value]:  # what the join would ask of one side only, which would keep the shuffles apart
+        d = d.where(F.col(c).isNotNull())
+    w = Window.partitionBy(*keys, "_chunk").orderBy(order)
+    local = d.withColumn("_lmax", F.max(value).over(w.rowsBetween(Window.unboundedPreceding, -1)))
+    cmax = local.withColumn("_last", F.lead(F.lit(False), 1, True).over(w)).where("_last") \
+        .select(*keys, "_chunk", F.greatest("_lmax", value).alias("_cmax"))
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     prev = cmax.select(*keys, "_chunk", F.max("_cmax").over(before).alias("_pmax"))
     return (local.join(prev, [*keys, "_chunk"])

@@ -82,3 +82,10 @@ def test_single_sequence_is_chunked_above_the_threshold(spark, sf001):
     plan = plan_of(visit_ops.next_steps(v, per_user=False, min_hot_rows=1000, target_rows=2000))
     row_windows = [line for line in plan.splitlines() if "Window [" in line and "_l1_url" in line]
     assert row_windows and all("], [chunk" in line for line in row_windows)
+
+
+def test_late_message_report_reads_its_table_once(spark, sf001):
+    report = records.late_message_report(spark, sf001)
+    report.collect()  # shuffles are shared as the query runs
+    final = plan_of(report).split("Initial Plan")[0]
+    assert final.count("FileScan parquet") == 1 and "ReusedExchange" in final

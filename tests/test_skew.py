@@ -87,3 +87,11 @@ def test_burst_of_one_key_keeps_chunks_near_their_target(spark):
     hot = sequences.measure_hot_keys(df, ["user_id"], F.col("us"), hot_share=0.1, min_hot_rows=50, target_rows=100)
     sizes = sequences.assign_chunks(df, ["user_id"], F.col("us"), hot).groupBy("chunk").count().collect()
     assert len(sizes) == 40 and max(r["count"] for r in sizes) <= 125
+
+
+def test_running_max_leaves_out_rows_with_nulls_and_keeps_repeats(spark):
+    rows = [("t", 0, 1, 50), ("t", 0, 1, 50), ("t", 0, 12, 40), (None, 0, 2, 90), ("t", None, 2, 90),
+            ("t", 0, None, 90), ("t", 0, 3, None), ("t", 0, 25, 45)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, us bigint")
+    got = sequences.prior_running_max(df, ["topic", "partition"], "offset", "us", chunk=10)
+    assert sorted(((r.offset, r.prior_max) for r in got.collect()), key=str) == [(1, 50), (1, None), (12, 50), (25, 50)]
