@@ -212,6 +212,15 @@ def test_near_duplicates_form_classes(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(expected.values())) and kept.columns == docs.columns
 
 
+@pytest.mark.parametrize("crowd", [30, 130])
+def test_small_pair_in_a_bucket_of_many_others(spark, monkeypatch, crowd):
+    monkeypatch.setattr(near_dedup, "_buckets", lambda texts, weights: texts.select("key", F.lit(1).cast("bigint").alias("bucket")).distinct())
+    base, pair = prose(1, 200), prose(2, 200)
+    texts = [" ".join([*base, *prose(100 + i, 2)]) for i in range(crowd)] + [" ".join([*pair, x]) for x in ("one", "two")]
+    classes = {r.doc_id: r.class_id for r in near_dedup.classes(frame(spark, texts)).collect()}
+    assert classes == {**dict.fromkeys(range(crowd), 0), crowd: crowd, crowd + 1: crowd}
+
+
 def test_connected_follows_long_chains(spark):
     links = spark.range(40).select(F.struct(F.col("id").alias("a"), F.lit(0).cast("bigint").alias("b")).alias("a"),
                                    F.struct((F.col("id") + 1).alias("a"), F.lit(0).cast("bigint").alias("b")).alias("b"))
