@@ -21,9 +21,13 @@ EMAIL = r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9.-]{1,253}\.[A-Za-z]{2,24}"
 IP = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
 DATE = r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
 SSN = r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])"
-CARD = r"(?<![\d.])\d(?:[ -]?\d){12,18}(?![\d.]?\d)"
 PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|(?<![\d.])\d{3})[ .-]?\d{3}[ .-]\d{4}(?!\d)|\+\d{1,3}(?:[ .-]?\d){7,12}(?!\d)"
-ANY = "|".join(f"(?:{p})" for p in (EMAIL, IP, DATE, SSN, CARD, PHONE))
+# Cards as they are printed, the longest with up to three digits more after four groups of four.
+CARD = (r"(?<![\d.])(?:\d{13,19}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{4}(?:[ -]\d{4}){3}"
+        rf"(?:[ -](?!{DATE}|{SSN}|{PHONE})\d{{1,3}})?)(?![\d.]?\d)")
+# Cards in other groups; such a run of digits ends where another value begins.
+LOOSE_CARD = rf"(?<![\d.])\d(?:(?:[ -](?!{DATE}|{SSN}|{PHONE}|{CARD}))?\d){{12,18}}(?![\d.]?\d)"
+ANY = "|".join(f"(?:{p})" for p in (EMAIL, IP, DATE, SSN, PHONE, CARD, LOOSE_CARD))
 
 # Days from 1900-01-01 to 2099-12-31; the two factors are the halves of the dates' network.
 DATE_LEFT, DATE_RIGHT = 17, 4297
@@ -75,6 +79,13 @@ def _check_sum(digits: Column, skip_last: bool) -> Column:
         F.when(d > 4, d * 2 - 9).otherwise(d * 2))), F.lit(0), lambda a, d: a + d)
 
 
+def _card_in(match: Column) -> Column:
+    """The longest valid card number that ``match`` starts with, or null; what follows may be a security code."""
+    heads = F.array(match, *[F.regexp_replace(match, rf"(?:[ -]\d+){{{n}}}$", "") for n in range(1, 7)])
+    return F.get(F.filter(heads, lambda h: _bind(F.regexp_replace(h, "[^0-9]", ""), lambda d: (
+        F.length(d) >= 13) & (_check_sum(d, False) % 10 == 0))), 0)
+
+
 def _into_format(match: Column, digits: Column) -> Column:
     """``match`` with its digits replaced in turn by ``digits``; separators stay."""
     parts = F.transform(F.split(match, ""), lambda c: F.struct(c.alias("c"), c.rlike("^[0-9]$").cast("int").alias("d")))
@@ -87,9 +98,11 @@ def _into_format(match: Column, digits: Column) -> Column:
 def pseudonym(match: Column, key: str) -> Column:
     """The pseudonym of one match; what fails validation is returned as it is."""
     digits = F.regexp_replace(match, "[^0-9]", "")
-    card = _bind(digits, lambda d: F.when(_check_sum(d, False) % 10 != 0, match).otherwise(
-        _bind(permute_digits(F.substring(d, F.lit(1), F.length(d) - 1), key, "card"), lambda body: _into_format(
-            match, F.concat(body, F.pmod(-_check_sum(body, True), F.lit(10)).cast("string"))))))
+    card = _bind(_card_in(match), lambda c: F.when(c.isNull(), match).otherwise(F.concat(
+        _bind(F.regexp_replace(c, "[^0-9]", ""), lambda d: _bind(
+            permute_digits(F.substring(d, F.lit(1), F.length(d) - 1), key, "card"), lambda body: _into_format(
+                c, F.concat(body, F.pmod(-_check_sum(body, True), F.lit(10)).cast("string"))))),
+        F.substring(match, F.length(c) + 1, F.length(match)))))
     phone = _bind(digits, lambda d: _bind(
         permute_digits(F.substring(d, F.length(d) - 6, F.lit(7)), key, "phone"),
         lambda tail: _into_format(match, F.concat(F.substring(d, F.lit(1), F.length(d) - 7), tail))))
@@ -108,7 +121,7 @@ def pseudonym(match: Column, key: str) -> Column:
                      F.lit("@example.invalid"))
     whole = lambda p: match.rlike(f"^(?:{p})$")
     return F.when(match.contains("@"), email).when(whole(IP), ip).when(whole(DATE), F.coalesce(date, match)) \
-        .when(whole(SSN), ssn).when(whole(CARD), card).otherwise(phone)
+        .when(whole(SSN), ssn).when(whole(r"\d(?:[ -]?\d){12,18}"), card).otherwise(phone)
 
 
 def pseudonymise(documents: DataFrame, key: str) -> DataFrame:

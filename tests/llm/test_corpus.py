@@ -247,6 +247,17 @@ def test_pseudonyms_keep_format_and_links(spark):
         assert rows[i].text == texts[i] and rows[i].replaced_values == 0
 
 
+def test_neighbouring_numbers_are_replaced_each(spark):
+    """Made up for the test: no real person's numbers."""
+    card, phone, day = "4111 1111 1111 1111", "555-123-4567", "2023-05-01"
+    alone = [card, phone, day, "41111111 11111111", "4111111111111111"]
+    together = [(f"{card} 123", "{0} 123"), (f"{card} 12/27", "{0} 12/27"), (f"{phone} {day}", "{1} {2}"), (f"{card} {phone}", "{0} {1}"),
+                (f"12 {card}", "12 {0}"), (f"{alone[3]} 123", "{3} 123"), (f"{alone[4]} 12/27", "{4} 12/27"), (f"{day} {card}", "{2} {0}")]
+    rows = [r.text for r in pii.pseudonymise(frame(spark, [*alone, *[t for t, _ in together]]), "key").orderBy("doc_id").collect()]
+    assert all(a != b for a, b in zip(alone, rows, strict=False))
+    assert rows[len(alone):] == [form.format(*rows) for _, form in together]
+
+
 def test_digits_are_permuted(spark):
     every = spark.range(1000).select(pii.permute_digits(F.lpad(F.col("id").cast("string"), 3, "0"), "key", "x").alias("p"))
     assert sorted(r.p for r in every.collect()) == [f"{i:03}" for i in range(1000)]
