@@ -1,6 +1,8 @@
 """Remove passages that repeat across a corpus, by windows of three consecutive lines.
 
-Every window of three lines is hashed. A window found more than once in the corpus keeps
+Lines are cut at sentence ends, and each sentence counts as a line here, so that passages are
+found wherever lines break. Every window of three lines is hashed; shorter texts have one
+window, filled up with blank lines. A window found more than once in the corpus keeps
 its first occurrence, by document id and position; the lines that later occurrences cover
 are merged into ranges and removed.
 """
@@ -13,6 +15,8 @@ from pyspark.sql import functions as F
 from tessera.llm.common import free_name, positions, row_key, stored
 
 WINDOW_LINES = 3
+# Between characters, so that each line keeps what ends it.
+LINE_ENDS = r"(?<=\n)|(?<=[.!?][ \t])|(?<=[。！？])"
 
 
 def repeated_windows(documents: DataFrame) -> DataFrame:
@@ -21,10 +25,11 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
     ``starts`` are the sorted positions of those windows. Windows whose lines are all
     blank do not count. Rows that repeat both id and text are one document.
     """
-    lines = F.split(F.coalesce("text", F.lit("")), "\n")
+    lines = F.split(F.coalesce("text", F.lit("")), LINE_ENDS)
     hashes = documents.select("doc_id", row_key(F.col("doc_id"), F.col("text")).alias("key"),
-                              F.transform(lines, lambda x: F.when(F.trim(x) != "", F.xxhash64(F.trim(x)))).alias("h"))
-    at = F.transform(positions(F.size("h") - (WINDOW_LINES - 1)), lambda i: F.struct(
+                              F.transform(F.transform(lines, lambda x: F.btrim(x, F.lit(" \t\n"))),
+                                          lambda x: F.when(x != "", F.xxhash64(x))).alias("h"))
+    at = F.transform(positions(F.greatest(F.size("h") - (WINDOW_LINES - 1), F.lit(1))), lambda i: F.struct(
         i.alias("start"), F.when(F.coalesce(*[F.get("h", i + k) for k in range(WINDOW_LINES)]).isNotNull(),
                                  F.xxhash64(*[F.coalesce(F.get("h", i + k), F.lit(0)) for k in range(WINDOW_LINES)])
                                  ).alias("window")))
@@ -41,9 +46,9 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     """``documents`` with repeated passages cut out of ``text``, plus ``removed_lines``.
 
-    All rows and other columns stay as they are. Documents of fewer than three lines have
-    no window and keep their text, as do null texts; a document that only repeats earlier
-    ones ends up with an empty text. A column called ``removed_lines`` in the input is
+    All rows and other columns stay as they are, and null texts stay null; a document that
+    only repeats earlier ones ends up with an empty text. ``removed_lines`` counts each
+    sentence of a line. A column called ``removed_lines`` in the input is
     replaced.
     """
     key, starts = free_name(documents, "passage_key"), free_name(documents, "passage_starts")
@@ -56,12 +61,15 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     range_ends = F.filter(s, lambda p, i: (i == F.size(s) - 1) | (F.get(s, i + 1) > p + WINDOW_LINES))
     joined = documents.select(*columns, row_key(F.col("doc_id"), F.col("text")).alias(key)) \
         .join(later, key, "left") \
-        .withColumn(lines, F.when(s.isNotNull(), F.split("text", "\n"))) \
-        .withColumn(begins, F.concat(F.array(F.lit(0)), F.transform(range_ends, lambda p: p + WINDOW_LINES))) \
+        .withColumn(lines, F.when(s.isNotNull(), F.split("text", LINE_ENDS))) \
+        .withColumn(begins, F.concat(F.array(F.lit(0)), F.transform(range_ends, lambda p: F.least(p + WINDOW_LINES, F.size(lines))))) \
         .withColumn(ends, F.concat(range_begins, F.array(F.size(lines))))
     kept = F.flatten(F.transform(F.arrays_zip(F.col(begins).alias("a"), F.col(ends).alias("b")),
                                  lambda r: F.slice(F.col(lines), r["a"] + 1, r["b"] - r["a"])))
     joined = joined.withColumn(ends, F.when(s.isNotNull(), kept))
+    # Where the last line goes, so does the line feed before it.
+    text = F.when(F.element_at(s, -1) + WINDOW_LINES >= F.size(lines), F.regexp_replace(F.array_join(ends, ""), r"\n\z", "")) \
+        .otherwise(F.array_join(ends, ""))
     return joined.select(
-        *[F.coalesce(F.array_join(ends, "\n"), F.col("text")).alias(c) if c == "text" else F.col(c) for c in columns],
+        *[F.coalesce(text, F.col("text")).alias(c) if c == "text" else F.col(c) for c in columns],
         F.coalesce(F.size(lines) - F.size(ends), F.lit(0)).alias("removed_lines"))

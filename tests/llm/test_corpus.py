@@ -56,18 +56,19 @@ def test_leaks_equal_brute_force(spark):
 
 
 def cut_passages(texts):
-    """Brute force: remove every line in a window of three that came before."""
+    """Brute force: remove every line or sentence in a window of three that came before."""
     seen, out = set(), []
     for text in texts:
-        lines = (text or "").split("\n")
+        lines = re.split(r"(?<=\n)|(?<=[.!?][ \t])|(?<=[。！？])", text or "")
         gone = set()
-        for i in range(len(lines) - 2):
-            window = tuple(x.strip(" ") for x in lines[i:i + 3])
+        for i in range(max(1, len(lines) - 2)):
+            window = tuple(x.strip(" \t\n") for x in [*lines, "", ""][i:i + 3])
             if any(window):
                 if window in seen:
                     gone |= {i, i + 1, i + 2}
                 seen.add(window)
-        out.append("\n".join(x for i, x in enumerate(lines) if i not in gone) if gone else text)
+        left = "".join(x for i, x in enumerate(lines) if i not in gone)
+        out.append((left.removesuffix("\n") if len(lines) - 1 in gone else left) if gone else text)
     return out
 
 
@@ -81,6 +82,13 @@ def test_repeated_passages_equal_brute_force(spark):
     assert got.columns == ["doc_id", "text", "key", "window", "removed_lines"]
 
 
+def test_passages_are_found_wherever_lines_break(spark):
+    one, two, three, four = (" ".join(prose(i, 20)) + "." for i in range(4))
+    texts = [f"{one} {two} {three}", f"New. {one} {two}\n{three} End.", f"{four}\n{one}", f"{four}\n{one}", four, four]
+    rows = line_dedup.remove_repeated_passages(frame(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [texts[0], "New. End.", texts[2], "", four, ""]
+
+
 def test_url_rules_and_learned_verdicts(spark):
     rules = [("org/", "allow"), ("a.org/x/", "block"), ("com/de/", "block")]
     cases = {"http://B.ORG/": ("b.org", "/", "org/", "allow"), "http://w.a.org/x/1?q": ("w.a.org", "/x/1", "a.org/x/", "block"),
