@@ -11,6 +11,7 @@ cost little; one task never holds more than a group.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -30,6 +31,16 @@ CACHED_WORDS = 1_000_000
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
+# str.split() also splits at these and drops them; to the vocabulary they are no white space.
+SEPARATORS = re.compile("[\x1c-\x1f]")
+WORD = re.compile(r"(?:[^\s]|[\x1c-\x1f])+")
+
+
+def split_words(text: str) -> list[str]:
+    """``text`` split at what the vocabulary takes for white space."""
+    return WORD.findall(text) if SEPARATORS.search(text) else text.split()
+
+
 class WordTokenizer:
     """Token ids of texts, as little-endian 32-bit bytes, with a cache of words.
 
@@ -75,7 +86,7 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for text in texts:
-            words = text.split()
+            words = split_words(text)
             try:
                 yield b"".join(map(self.words.__getitem__, words))
             except KeyError:
@@ -88,7 +99,7 @@ class WordTokenizer:
         """Learn the words of many texts at once, which is faster than text by text."""
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
-        self._learn({w for w in set().union(*map(str.split, texts)) if w not in self.words})
+        self._learn({w for w in set().union(*map(split_words, texts)) if w not in self.words})
 
 
 def tokenizer_definition(folder: str | None = None) -> str:

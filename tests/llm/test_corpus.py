@@ -123,7 +123,8 @@ def test_quality_on_held_out_texts(spark):
 
 def test_packing_is_whole_and_tight(spark):
     definition = packing.tokenizer_definition()
-    texts = [*ODD, "It's 42, isn't it?", "Ünï côdé́ ΑΣ İ <|endoftext|> x", *[" ".join(prose(i, 3 ** (i % 8))) + "." for i in range(60)]]
+    texts = [*ODD, "It's 42, isn't it?", "Ünï côdé́ ΑΣ İ <|endoftext|> x",
+             "ab\x1ccd \x1d e\x1e\x1ff\x85g\xa0h", *[" ".join(prose(i, 3 ** (i % 8))) + "." for i in range(60)]]
     rows = packing.pack_documents(frame(spark, texts), definition, 512).collect()
     from tokenizers import Tokenizer
 
