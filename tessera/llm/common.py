@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from tessera.session import work_dir
 
 SHINGLE_WORDS = 5
+FREQUENT_KEYS = 100_000
 
 
 def words(text: Column) -> Column:
@@ -68,3 +69,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def with_fields(schema: StructType, fields: str) -> StructType:
     """``schema`` followed by the fields of a DDL text."""
     return StructType([*schema.fields, *StructType.fromDDL(fields).fields])
+
+
+def join_counted(rows: DataFrame, lookup: DataFrame, key: str, count: str, total: int) -> DataFrame:
+    """``rows`` joined with ``lookup``, which has one row per ``key``, however often rows repeat a key.
+
+    ``count`` is the column of ``lookup`` that says how many of the ``total`` rows have the
+    key. Keys of more than one row in ``FREQUENT_KEYS`` are fewer than that, so they are
+    broadcast; all others are joined by a shuffle, in which none of them weighs much.
+    """
+    frequent = F.col(count) > total / FREQUENT_KEYS
+    often = lookup.where(frequent)
+    rest = rows.join(F.broadcast(often.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(often), key).unionByName(rest.join(lookup.where(~frequent), key))

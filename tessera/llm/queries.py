@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontaminate, language, line_dedup, near_dedup, packing, pii, quality, url_filter
+from tessera.llm import (alignment, decontaminate, language, licenses, line_dedup, near_dedup, packing, pii, quality,
+                         url_filter, whitening)
 from tessera.llm.common import stored
 from tessera.sources.tables import read_table
 
@@ -76,3 +77,35 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the class of near duplicates it belongs to."""
     return near_dedup.classes(read_table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual its pairs of tokens are."""
+    definition, model = alignment.tokenizer_files()
+    aligned = alignment.align(read_table(spark, folder, "documents"), definition, model)
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    pieces = alignment.piece_count(model)
+    return alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups"), pieces).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices in every document, so that texts can be kept or left out by their terms."""
+    found = licenses.scan(read_table(spark, folder, "documents"))
+    places, everything = F.col("phrases.first_word"), F.concat("phrases", "notices")
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("bigint").alias("n_base"), F.array_min(places).alias("first_word"),
+        F.array_max(places).alias("last_word"), _listed(F.col("phrases")).alias("base_labels"), _listed(everything).alias("labels"),
+        F.coalesce(F.array_max(everything["containment"]), F.lit(0.0)).alias("score"))
+
+
+def _listed(matches: Column) -> Column:
+    return F.array_join(F.array_sort(F.array_distinct(matches["label"])), ",")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's first eight whitened components, one row each."""
+    vectors = whitening.on_grid(read_table(spark, folder, "embeddings").select("vec_id", "embedding"), "embedding", 1024, 100_000)
+    each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "of")
+    return whitening.whiten(vectors, "embedding").select("vec_id", "n", "deviation", "identity_error", each) \
+        .select("vec_id", (F.col("at") + 1).cast("int").alias("component"), "n", "deviation", "of.whitened", "of.explained", "identity_error")
