@@ -55,11 +55,11 @@ def test_leaks_equal_brute_force(spark):
     assert {r.doc_id for r in kept.collect()} == set(range(len(texts))) - {d for d, _ in expected}
 
 
-def cut_passages(texts):
-    """Brute force: remove every line or sentence in a window of three that came before."""
+def cut_passages(texts, passage_bytes):
+    """Brute force: remove every run of lines or clauses in windows of three that came before, if it is long enough."""
     seen, out = set(), []
     for text in texts:
-        lines = re.split(r"(?<=\n)|(?<=[.!?][ \t])|(?<=[。！？])", text or "")
+        lines = re.split(r"(?<=\n)|(?<=[^\W_]{3}[.!?,;:][ \t])|(?<=[。！？])", text or "")
         gone = set()
         for i in range(max(1, len(lines) - 2)):
             window = tuple(x.strip(" \t\n") for x in [*lines, "", ""][i:i + 3])
@@ -67,28 +67,50 @@ def cut_passages(texts):
                 if window in seen:
                     gone |= {i, i + 1, i + 2}
                 seen.add(window)
+        runs, rest = [], sorted(gone & set(range(len(lines))))
+        for i in rest:
+            if runs and runs[-1][-1] == i - 1:
+                runs[-1].append(i)
+            else:
+                runs.append([i])
+        gone = {i for run in runs if len("".join(lines[i] for i in run).encode()) >= passage_bytes for i in run}
         left = "".join(x for i, x in enumerate(lines) if i not in gone)
         out.append((left.removesuffix("\n") if len(lines) - 1 in gone else left) if gone else text)
     return out
 
 
-def test_repeated_passages_equal_brute_force(spark):
+@pytest.mark.parametrize("passage_bytes", [1, 8])
+def test_repeated_passages_equal_brute_force(spark, passage_bytes):
     draw = random.Random(3)
     texts = ["\n".join(draw.choice("abcde ") for _ in range(draw.randint(1, 12))) for _ in range(150)]
     texts = list(dict.fromkeys([*ODD, *texts, "p\nq\nr\ns\np\nq\nr", "1\np\nq\nr\ns\n2"]))
-    got = line_dedup.remove_repeated_passages(frame(spark, texts, "removed_lines key window"))
+    got = line_dedup.remove_repeated_passages(frame(spark, texts, "removed_lines key window"), passage_bytes)
     rows = {r.doc_id: r for r in got.collect()}
-    assert [rows[i].text for i in range(len(texts))] == cut_passages(texts)
+    assert [rows[i].text for i in range(len(texts))] == cut_passages(texts, passage_bytes)
     assert got.columns == ["doc_id", "text", "key", "window", "removed_lines"]
 
 
 def test_passages_are_found_wherever_lines_break(spark):
-    one, two, three, four = (" ".join(prose(i, 20)) + "." for i in range(4))
+    one, two, three, four = (" ".join(prose(i, 20)) + "end." for i in range(4))
     texts = [f"{one} {two} {three}", f"New. {one} {two}\n{three} End.", f"{four}\n{one}", f"{four}\n{one}", four, four]
     rows = line_dedup.remove_repeated_passages(frame(spark, texts)).orderBy("doc_id").collect()
     assert [r.text for r in rows] == [texts[0], "New. End.", texts[2], "", four, ""]
 
 
+def test_short_repeats_stay(spark):
+    """Initials, closing braces and short phrases occur in many texts and are no passages."""
+    texts = [f"{' '.join(prose(i, 30))} by J. R. R. Tolkien. He wrote.\n    }}\n  }}\n}}\nYes. No. Maybe. {i}" for i in range(20)]
+    rows = line_dedup.remove_repeated_passages(frame(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == texts and {r.removed_lines for r in rows} == {0}
+
+
+def test_rows_that_repeat_id_and_text_are_one_document(spark):
+    text = "\n".join(" ".join(prose(i, 10)) for i in range(5))
+    rows = spark.createDataFrame([(None, text), (None, text), (3, text), (3, text + "\nnew")], DOCS)
+    got = line_dedup.remove_repeated_passages(rows).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in got) == [(0, text), (0, text), (3, ""), (3, "new")]
+
+
 def test_url_rules_and_learned_verdicts(spark):
     rules = [("org/", "allow"), ("a.org/x/", "block"), ("com/de/", "block")]
     cases = {"http://B.ORG/": ("b.org", "/", "org/", "allow"), "http://w.a.org/x/1?q": ("w.a.org", "/x/1", "a.org/x/", "block"),
