@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import join_counted, stored
+from tessera.llm.common import join_counted, stored, token_bytes
 from tessera.session import ship_python_code
 
 # How the byte-level vocabulary splits a text before it merges bytes.
@@ -30,17 +30,10 @@ BATCH_TEXTS = 200
 
 
 def byte_tokens(definition: str) -> dict[bytes, int]:
-    """The tokens of a byte-level vocabulary as bytes, with their ids; special tokens are left out.
-
-    The file writes every byte as a visible character: printable Latin-1 ones as themselves,
-    the others as the characters from U+0100 on.
-    """
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    rest = [b for b in range(256) if b not in set(plain)]
-    byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
+    """The tokens of a byte-level vocabulary as bytes, with their ids; special tokens are left out."""
     content = json.loads(definition)
     special = {t["content"] for t in content["added_tokens"]}
-    return {bytes(byte[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
+    return {token_bytes(token): i for token, i in content["model"]["vocab"].items() if token not in special}
 
 
 class Aligner:

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,6 +15,9 @@ from tessera.session import work_dir
 
 SHINGLE_WORDS = 5
 FREQUENT_KEYS = 100_000
+SLICE_BYTES = 1 << 24
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+VISIBLE_BYTES = {chr(b): b for b in _PRINTABLE} | {chr(0x100 + i): b for i, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
 
 
 def words(text: Column) -> Column:
@@ -66,6 +74,39 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def token_bytes(token: str) -> bytes:
+    """The bytes that a token of a byte-level vocabulary stands for.
+
+    Vocabulary files write every byte as a visible character: printable Latin-1 ones as
+    themselves, the others as the characters from U+0100 on.
+    """
+    return bytes(map(VISIBLE_BYTES.__getitem__, token))
+
+
+def slices(batch: pa.RecordBatch, column: int, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices whose texts in ``column`` take about ``size`` bytes, longer texts by themselves."""
+    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    part, start = np.cumsum(lengths) // size, 0
+    for end in [*np.flatnonzero(np.diff(part)) + 1, batch.num_rows]:
+        if end > start:
+            yield batch.slice(start, end - start)
+        start = end
+
+
+def coded_words(lists: pa.ListArray) -> tuple[pa.StringArray, np.ndarray, np.ndarray]:
+    """The distinct words of some texts; each text's words as positions among them, in a row; where each text ends.
+
+    What a word needs is then worked out once for all its places. Empty words are left out.
+    """
+    coded = lists.flatten().dictionary_encode()
+    codes, ends = coded.indices.to_numpy(), lists.offsets.to_numpy()[1:] - lists.offsets[0].as_py()
+    blank = pc.index(coded.dictionary, "").as_py()
+    if blank >= 0:
+        keep = codes != blank
+        codes, ends = codes[keep], np.r_[0, np.cumsum(keep)][ends]
+    return coded.dictionary, codes, ends
+
+
 def with_fields(schema: StructType, fields: str) -> StructType:
     """``schema`` followed by the fields of a DDL text."""
     return StructType([*schema.fields, *StructType.fromDDL(fields).fields])

@@ -10,96 +10,102 @@ cost little; one task never holds more than a group.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import stored, with_fields
+from tessera.llm.common import coded_words, slices, stored, token_bytes, with_fields
 from tessera.session import ship_python_code
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 GROUP_PIECES = 100_000
-CACHED_WORDS = 1_000_000
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
-# str.split() also splits at these and drops them; to the vocabulary they are no white space.
-SEPARATORS = re.compile("[\x1c-\x1f]")
+# Arrow's split also takes these for white space; to the vocabulary they are none.
+SEPARATORS = "[\x1c-\x1f]"
 WORD = re.compile(r"(?:[^\s]|[\x1c-\x1f])+")
-
-
-def split_words(text: str) -> list[str]:
-    """``text`` split at what the vocabulary takes for white space."""
-    return WORD.findall(text) if SEPARATORS.search(text) else text.split()
+# Words of letters, in lower case but for the first one, and the marks that may follow them.
+MARKS = r"[!-&(-/:-@\[-`{-~]+$"
+PLAIN = r"^(?:[A-ZÀ-ÖØ-Þ][\p{Ll}\p{Lo}]*|[\p{Ll}\p{Lo}]+)(?:$|" + MARKS + ")"
+JOINED_WORDS = 20_000
 
 
 class WordTokenizer:
-    """Token ids of texts, as little-endian 32-bit bytes, with a cache of words.
+    """Token ids of texts.
 
-    The vocabulary splits texts at white space before anything else, so a text's ids are
-    its words' ids in a row; a test holds them against the library's own for whole texts.
+    The vocabulary splits texts at white space before anything else, so a text's ids are its
+    words' ids in a row. Each distinct word of a batch is encoded once, plain ones by a faster
+    encoder with the same vocabulary, in which a blank stands for the end of a word. A test
+    holds the ids against the library's own for whole texts.
     """
 
     def __init__(self, definition: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.last = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
-        for token, i in self.tokenizer.get_vocab().items():
-            self.last[i] = token.endswith("</w>")
-        self.words: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: set[str]) -> None:
-        """Cache the ids of new words; letters and one closing mark are encoded apart."""
-        cache = self.words
-        stems = {w: w[:-1] if w[-1] in ",." else w for w in words}
-        plain = sorted({s for s in stems.values() if s.isalpha() and (s.isascii() or s.islower()) and s not in cache})
-        for i in range(0, len(plain), 1000):
-            part = plain[i:i + 1000]
-            ids = self._encode([" ".join(part)])[0]
-            ends = np.flatnonzero(self.last[ids]) + 1
-            if len(ends) != len(part):  # composed letters can fall apart; then each word by itself
-                cache.update(zip(part, (x.tobytes() for x in self._encode(part)), strict=True))
-                continue
-            data, at = ids.tobytes(), 0
-            for word, end in zip(part, ends.tolist(), strict=True):
-                cache[word] = data[4 * at:4 * end]
-                at = end
-        marks = {m: self._encode([m])[0].tobytes() for m in ",."}
-        for word, stem in stems.items():
-            if word not in cache and stem in cache:
-                cache[word] = cache[stem] + marks[word[-1]]
-        rest = sorted(w for w in words if w not in cache)
-        cache.update(zip(rest, (x.tobytes() for x in self._encode(rest)), strict=True))
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        for text in texts:
-            words = split_words(text)
-            try:
-                yield b"".join(map(self.words.__getitem__, words))
-            except KeyError:
-                if len(self.words) > CACHED_WORDS:
-                    self.words.clear()
-                self._learn({w for w in words if w not in self.words})
-                yield b"".join(map(self.words.__getitem__, words))
-
-    def warm(self, texts: list[str]) -> None:
-        """Learn the words of many texts at once, which is faster than text by text."""
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-        self._learn({w for w in set().union(*map(split_words, texts)) if w not in self.words})
+        tokens = {token_bytes(token.removesuffix("</w>")) + b" " * token.endswith("</w>"): i
+                  for token, i in json.loads(definition)["model"]["vocab"].items()}
+        # A word's end joins its last byte before all else; then merges go by id.
+        order = sorted(tokens, key=lambda t: (len(t) != 2 or t[1:] != b" ", tokens[t]))
+        self.ids = np.array([tokens[t] for t in order], "<u4")
+        self.last = np.array([len(t) > 1 and t.endswith(b" ") for t in order])
+        self.plain = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks={t: i for i, t in enumerate(order)}, special_tokens={})
+
+    def _word_ids(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each word has."""
+        usual = pc.utf8_normalize(words, "NFC")
+        plain = pc.match_substring_regex(usual, PLAIN)
+        order = np.argsort(~plain.to_numpy(zero_copy_only=False), kind="stable")
+        usual = usual.filter(plain)
+        parts = 1 + pc.match_substring_regex(usual, MARKS).to_numpy(zero_copy_only=False)
+        usual = pc.replace_substring_regex(pc.utf8_lower(usual), f"({MARKS})", r" \1").to_numpy(zero_copy_only=False)
+        ids, ends, total = [], [], 0
+        for at in range(0, len(usual), JOINED_WORDS):
+            found = np.array(self.plain.encode_ordinary(" ".join(usual[at:at + JOINED_WORDS]) + " "))
+            ids.append(self.ids[found])
+            ends.append(np.flatnonzero(self.last[found]) + 1 + total)
+            total += len(found)
+        rest = [e.ids for e in self.tokenizer.encode_batch_fast(words.filter(pc.invert(plain)).to_pylist(), add_special_tokens=False)]
+        ids.append(np.fromiter(chain.from_iterable(rest), "<u4"))
+        counts = np.zeros(len(words), np.int64)
+        if ends:
+            counts[order[:len(usual)]] = np.diff(np.concatenate(ends)[np.cumsum(parts) - 1], prepend=0)
+        counts[order[len(usual):]] = [len(x) for x in rest]
+        # From the order of encoding back to the order of the words.
+        starts = np.zeros(len(words), np.int64)
+        starts[order] = np.cumsum(counts[order]) - counts[order]
+        return _runs(np.concatenate(ids), starts, counts), counts
+
+    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's ids end."""
+        if pc.any(pc.match_substring_regex(texts, SEPARATORS)).as_py():
+            lists = pa.array([WORD.findall(t) for t in texts.to_pylist()], pa.list_(pa.string()))
+        else:
+            lists = pc.utf8_split_whitespace(texts)
+        words, codes, ends = coded_words(lists)
+        ids, counts = self._word_ids(words)
+        each = counts[codes]
+        return _runs(ids, (np.cumsum(counts) - counts)[codes], each), np.r_[0, np.cumsum(each)][ends]
+
+
+def _runs(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``counts[i]`` values from ``starts[i]`` on, for all i in a row."""
+    at = np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+    return values[at]
 
 
 def tokenizer_definition(folder: str | None = None) -> str:
@@ -116,22 +122,19 @@ def tokenised_pieces(documents: DataFrame, definition: str, size: int = SEQUENCE
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer(definition)
-        end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
+        types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()][:5 + with_ids]
+        names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][:5 + with_ids]
         for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
-                texts = [t or "" for t in batch.column(1).to_pylist()]
-                tokenizer.warm(texts)
-                rows = []
-                for doc_id, ids in zip(batch.column(0).to_pylist(), tokenizer.encode(texts), strict=True):
-                    ids += end
-                    for n, i in enumerate(range(0, len(ids), 4 * size)):
-                        piece = ids[i:i + 4 * size]
-                        rows.append((doc_id, n, i // 4, len(piece) // 4, zlib.crc32(piece), piece)[:5 + with_ids])
-                types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-                names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=False)], names=names[:5 + with_ids])
+            for batch in slices(whole, 1):
+                ids, ends = tokenizer.encode(pc.fill_null(batch.column(1), ""))
+                data = np.insert(ids, ends, END_OF_DOCUMENT).astype("<u4").tobytes()
+                rows, start = [], 0
+                for doc_id, end in zip(batch.column(0).to_pylist(), (ends + np.arange(1, len(ends) + 1)).tolist(), strict=True):
+                    for n, i in enumerate(range(start, end, size)):
+                        piece = data[4 * i:4 * min(end, i + size)]
+                        rows.append((doc_id, n, i - start, len(piece) // 4, zlib.crc32(piece), piece)[:5 + with_ids])
+                    start = end
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
 
     ship_python_code()
     return documents.select(F.col("doc_id").cast("bigint"), "text") \
