@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -322,3 +323,31 @@ def test_empty_tables(spark):
     assert packing.pack_documents(empty, packing.tokenizer_definition()).count() == 0
     assert pii.pseudonymise(empty, "key").count() == 0
     assert fingerprints.signatures(empty, ["doc_id"]).count() == 0
+
+
+def test_near_copies_recall_against_all_pairs(spark):
+    """Every two texts whose weighted bags are 0.8 alike share a class, however the rows are spread over partitions."""
+    draw = random.Random(11)
+    texts = []
+    for family in range(40):
+        base = prose(500 + family, 150)
+        for copy in range(4):
+            words = list(base)
+            for at in draw.sample(range(150), copy * draw.randint(0, 2)):
+                words[at] = "edited"
+            texts.append(" ".join(words))
+    docs = frame(spark, texts)
+    common = near_dedup.common_shingles(docs.repartition(40))
+    assert common == near_dedup.common_shingles(docs.coalesce(1))
+    weights, bags = near_dedup.Weights(common), []
+    for text in texts:
+        value, _, count = near_dedup._counted(*near_dedup._shingles(pa.array([text])))
+        bags.append(dict(zip(value.tolist(), weights(value, count).tolist(), strict=True)))
+    alike = [(i, j) for i in range(len(texts)) for j in range(i) if i // 4 == j // 4
+             for both in [sum(min(w, bags[j].get(v, 0)) for v, w in bags[i].items())]
+             if both >= 0.8 * (sum(bags[i].values()) + sum(bags[j].values()) - both)]
+    split, whole = ({r.doc_id: r.class_id for r in near_dedup.classes(d).collect()} for d in (docs.repartition(40), docs.coalesce(1)))
+    assert split == whole
+    found = [split[i] == split[j] for i, j in alike]
+    assert len(found) > 60 and np.mean(found) >= 0.98
+    assert all(i // 4 == c // 4 for i, c in split.items())
