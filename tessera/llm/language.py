@@ -9,26 +9,24 @@ by expectation-maximisation on word counts of labelled documents.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import with_fields
+from tessera.llm.common import coded_words, slices, with_fields
 from tessera.session import ship_python_code
 
 TRAINING_DOCUMENTS = 4000
 TRAINING_WORDS = 30_000
-LONGEST_PIECE = 8
 LONGEST_WORD = 24
 ROUNDS = 4
-CACHED_WORDS = 1_000_000
+SCORED_WORDS = 20_000
 UNKNOWN = "und"
-LETTERS = re.compile(r"[^\W\d_]+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -38,25 +36,25 @@ def vocabulary(folder: str | None = None) -> list[str]:
 
     model = SentencePieceProcessor(model_file=os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     pieces = {model.id_to_piece(i).lower() for i in range(model.get_piece_size())}
-    return sorted(p for p in pieces if len(p) <= LONGEST_PIECE and p.replace("▁", "", 1).isalpha())
+    return sorted(p for p in pieces if p.replace("▁", "", 1).isalpha())
 
 
 class Segmentations:
     """Forward and backward passes over all segmentations of many words at once."""
 
     def __init__(self, pieces: list[str]):
-        keys = np.array([self._key(p) for p in pieces], np.uint64)
-        self.order = np.argsort(keys)
-        self.keys = keys[self.order]
+        # Every beginning of a piece has a key, so that a search ends where no piece goes on.
+        numbers: dict[int, int] = {}
+        for number, piece in enumerate(pieces):
+            value = 0
+            for c in piece:
+                value = (value * int(_BASE) + ord(c) + 1) & 0xFFFFFFFFFFFFFFFF
+                numbers.setdefault(value, -1)
+            numbers[value] = number
+        self.keys = np.array(sorted(numbers), np.uint64)
+        self.numbers = np.array([numbers[int(k)] for k in self.keys])
         self.unknown = len(pieces)  # stands for any single character without a piece of its own
 
-    @staticmethod
-    def _key(piece: str) -> int:
-        value = 0
-        for c in piece:
-            value = (value * int(_BASE) + ord(c) + 1) & 0xFFFFFFFFFFFFFFFF
-        return value
-
     def edges(self, words: list[str]) -> tuple[np.ndarray, list[list[tuple[int, np.ndarray, np.ndarray]]]]:
         """Word lengths, and for each end position the (start, word numbers, piece numbers) that end there."""
         lengths = np.fromiter(map(len, words), np.int64, len(words))
@@ -66,15 +64,19 @@ class Segmentations:
         for start in range(width):
             rows = np.flatnonzero(lengths > start)
             value = np.zeros(len(rows), np.uint64)
-            for end in range(start + 1, min(width, start + LONGEST_PIECE) + 1):
-                inside = lengths[rows] >= end
-                rows, value = rows[inside], value[inside]
+            for end in range(start + 1, width + 1):
                 value = value * _BASE + letters[rows, end - 1] + np.uint64(1)
                 at = np.minimum(np.searchsorted(self.keys, value), len(self.keys) - 1)
-                known = self.keys[at] == value
-                piece = np.where(known, self.order[at], self.unknown)
-                keep = slice(None) if end == start + 1 else known
-                ending[end].append((start, rows[keep], piece[keep]))
+                begun = self.keys[at] == value
+                piece = np.where(begun, self.numbers[at], -1)
+                if end == start + 1:
+                    ending[end].append((start, rows, np.where(piece < 0, self.unknown, piece)))
+                else:
+                    ending[end].append((start, rows[piece >= 0], piece[piece >= 0]))
+                begun &= lengths[rows] > end
+                rows, value = rows[begun], value[begun]
+                if not len(rows):
+                    break
         return lengths, ending
 
     def forward(self, words: list[str], chances: np.ndarray) -> np.ndarray:
@@ -109,12 +111,14 @@ class Segmentations:
         return total
 
 
-def cut_words(text: str) -> list[str]:
-    """The text's runs of letters in lower case; runs over 24 letters are cut into parts of 24."""
-    found = LETTERS.findall(text.lower())
-    if max(map(len, found), default=0) <= LONGEST_WORD:
-        return found
-    return [w[i:i + LONGEST_WORD] for w in found for i in range(0, len(w), LONGEST_WORD)]
+def letter_runs(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray, np.ndarray]:
+    """`coded_words` for the runs of letters of some texts, in lower case."""
+    return coded_words(pc.utf8_split_whitespace(pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"\P{L}+", " ")))
+
+
+def cut_word(word: str) -> list[str]:
+    """A word as the passes take it: with a mark where it begins, and in parts of 24 letters if it is longer."""
+    return ["▁" + word[i:i + LONGEST_WORD] for i in range(0, len(word), LONGEST_WORD)]
 
 
 def train(labelled: DataFrame, pieces: list[str], max_documents: int = TRAINING_DOCUMENTS,
@@ -132,19 +136,20 @@ def train(labelled: DataFrame, pieces: list[str], max_documents: int = TRAINING_
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            frame = pd.DataFrame({"lang": batch.column(0).to_pylist(), "word": map(cut_words, batch.column(1).to_pylist())})
-            sums = frame.explode("word").dropna().value_counts().reset_index(name="n")
-            yield pa.RecordBatch.from_pandas(sums.astype({"n": "int64", "lang": "str", "word": "str"}), preserve_index=False,
-                                             schema=pa.schema([("lang", pa.string()), ("word", pa.string()), ("n", pa.int64())]))
-
-    def fit(words: pd.DataFrame) -> pd.DataFrame:
-        words = words.sort_values(["n", "word"], ascending=[False, True]).head(max_words)
-        texts, counts = ["▁" + w for w in words["word"]], words["n"].to_numpy(float)
+            for lang in pc.unique(batch.column(0)):
+                words, codes, _ = letter_runs(batch.column(1).filter(pc.equal(batch.column(0), lang)))
+                yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(words)), words, pa.array(np.bincount(codes, minlength=len(words)))],
+                                                 names=["lang", "word", "n"])
+
+    def fit(lang: tuple, words: pd.DataFrame) -> pd.DataFrame:
+        words = words[words["word"] != ""].sort_values(["n", "word"], ascending=[False, True]).head(max_words)
+        parts = words["word"].map(cut_word)
+        texts, counts = [p for cut in parts for p in cut], np.repeat(words["n"].to_numpy(float), parts.map(len))
         chances = np.full(size, 1 / size)
-        for _ in range(ROUNDS):
+        for _ in range(ROUNDS if texts else 0):
             expected = segments.expected_counts(texts, counts, chances) + 0.1
             chances = expected / expected.sum()
-        return pd.DataFrame({"lang": [words["lang"].iloc[0]], "chances": [chances]})
+        return pd.DataFrame({"lang": [lang[0]], "chances": [chances]})
 
     ship_python_code()
     counted = chosen.mapInArrow(count, "lang string, word string, n bigint").groupBy("lang", "word").agg(F.sum("n").alias("n"))
@@ -162,30 +167,27 @@ def identify(documents: DataFrame, pieces: list[str], model: tuple[list[str], np
     kept = [c for c in documents.columns if c.lower() not in ("lang_pred", "score")]
     text, segments = kept.index("text"), Segmentations(pieces)
 
+    def weigh(words: pa.StringArray) -> np.ndarray:
+        """Each word's log-probability in each language."""
+        parts = [cut_word(w) for w in words.to_numpy(zero_copy_only=False)]
+        flat = [p for cut in parts for p in cut] or ["▁"]
+        chance = np.concatenate([segments.forward(flat[i:i + SCORED_WORDS], chances) for i in range(0, len(flat), SCORED_WORDS)])
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+        if (sizes != 1).any():  # some are cut, or the empty word is among them
+            return np.add.reduceat(np.r_[chance, np.zeros((1, len(languages)))], np.cumsum(sizes) - sizes) * (sizes > 0)[:, None]
+        return chance
+
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, int] = {}
-        table = np.zeros((0, len(languages)))
         for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
-                texts = [cut_words(t or "") for t in batch.column(text).to_pylist()]
-                if len(known) > CACHED_WORDS:
-                    known, table = {}, table[:0]
-                new = sorted(w for w in set().union(*texts) if w not in known) if languages else []
-                parts = [segments.forward(["▁" + w for w in new[i:i + 20_000]], chances) for i in range(0, len(new), 20_000)]
-                known.update(zip(new, range(len(table), len(table) + len(new)), strict=True))
-                table = np.concatenate([table, *parts])
-                best, scores = [], []
-                for found in texts:
-                    if not languages or not any(c.isalpha() for word in found for c in word):
-                        best.append(UNKNOWN)
-                        scores.append(0.0)
-                        continue
-                    total = table[np.fromiter(map(known.__getitem__, found), np.int64, len(found))].sum(0)
-                    top = int(total.argmax())
-                    best.append(languages[top])
-                    scores.append(float(1 / np.exp(total - total[top]).sum()))
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(best, pa.string()), pa.array(scores, pa.float64())],
+            for batch in slices(whole, text):
+                words, codes, ends = letter_runs(batch.column(text))
+                starts, best, score = np.r_[0, ends[:-1]], np.full(batch.num_rows, len(languages)), np.zeros(batch.num_rows)
+                judged = np.flatnonzero(ends > starts) if languages else np.zeros(0, int)
+                if len(judged):
+                    total = np.stack([np.add.reduceat(of[codes], starts[judged]) for of in weigh(words).T], axis=1)
+                    best[judged] = total.argmax(1)
+                    score[judged] = 1 / np.exp(total - total.max(1, keepdims=True)).sum(1)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([*languages, UNKNOWN]).take(pa.array(best)), pa.array(score)],
                                                  names=[*kept, "lang_pred", "score"])
 
     ship_python_code()
