@@ -4,20 +4,16 @@ Analytic windows partitioned by a key put the whole key in one task. When one ke
 a large share of all rows (a load-test account, a flooded partition), that task does
 the work of the job. These operators split such *hot* keys into time chunks:
 
-1. Per-key statistics (row count, time range) come from one partially aggregated job,
-   run when the operator is built. Keys holding more than ``hot_share`` of all rows (and
-   at least ``min_hot_rows``) are hot; there are at most 1/hot_share of them, so their
-   statistics are brought to the driver and broadcast. Without hot keys the operators
-   plan a single window per key.
-2. A hot key's rows are cut into time chunks of about ``target_rows`` rows each, at
-   quantiles of their times, so bursts are split as well as steady traffic; other keys
-   form a single chunk. Windows are then partitioned by (key, chunk).
+1. ``measure_hot_keys`` counts rows per key in one partially aggregated job. Keys holding
+   more than ``hot_share`` of all rows (and at least ``min_hot_rows``) are hot; there are at
+   most 1/hot_share of them, so their layout is brought to the driver and broadcast.
+   Without hot keys the operators plan a single window per key.
+2. A hot key's rows are cut into chunks of about ``target_rows`` rows each, at quantiles of
+   their order, so bursts are split as well as steady traffic, and so are rows of equal
+   times; other keys form a single chunk. Windows are then partitioned by (key, chunk).
 3. What crosses a chunk boundary is carried by small per-chunk tables: row counts and
-   sums for positions and running totals, the first rows of each chunk for look-ahead.
-   Those tables have one row (or k rows) per chunk and are windowed per key.
-
-Rows with equal times always share a chunk, so ordering by (time, tie-breaker) is the
-same inside chunks as across them.
+   sums for positions and running totals, the first or last rows of each chunk for
+   neighbours. Those tables have one row (or k rows) per chunk and are windowed per key.
 """
 
 from __future__ import annotations
@@ -33,59 +29,58 @@ HOT_SHARE = 1e-5
 MIN_HOT_ROWS = 1_000_000
 TARGET_ROWS = 1_000_000
 MAX_CHUNKS = 10_000
+# Rows drawn for each chunk to find where it begins.
+CHUNK_SAMPLES = 100
 
 
-def measure_hot_keys(source: DataFrame, keys: list[str], time_us: Column, hot_share: float = HOT_SHARE,
+def measure_hot_keys(source: DataFrame, keys: list[str], order: list[str], hot_share: float = HOT_SHARE,
                      min_hot_rows: int = MIN_HOT_ROWS, target_rows: int = TARGET_ROWS) -> DataFrame | None:
-    """Hot keys with their chunk layout (``*keys, _cuts``: the times at which chunks begin), or None when none is hot.
+    """Hot keys with their chunk layout (``*keys, _cuts``: the positions at which chunks begin), or None when none is hot.
 
-    Runs one partially aggregated job over ``source`` (which may hold duplicate rows:
-    the statistics only shape the chunks, any chunking gives the same result). Fewer
-    than 1/hot_share keys can exceed the threshold, so the result is small enough to
-    bring to the driver and broadcast.
+    ``source`` may hold duplicate rows: the layout only shapes the chunks, and any chunking
+    gives the same result. Cuts come from rows drawn by hash, at most ``MAX_CHUNKS`` times
+    ``CHUNK_SAMPLES`` for a key.
     """
-    t = source.select(*keys, time_us.alias("_t"))
-    stats = t.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    stats = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     total = stats.agg(F.sum("_n")).scalar()
     threshold = F.greatest(F.lit(min_hot_rows).cast("double"), total * F.lit(hot_share))
     hot = stats.where(F.col("_n") > threshold)
     rows = hot.collect()
     if not rows:
         return None
-    # One quantile list serves all hot keys; each keeps as many of its cuts as it has chunks to fill.
-    parts = min(MAX_CHUNKS, max(2, -(-max(r["_n"] for r in rows) // target_rows)))
     known = F.broadcast(source.sparkSession.createDataFrame(rows, hot.schema))
-    cuts = t.join(known, keys).groupBy(*keys).agg(
-        F.first("_n").alias("_n"),
-        F.percentile_approx("_t", [i / parts for i in range(1, parts)], 10 * parts).alias("_q"))
-    own = F.least(F.lit(parts), F.greatest(F.lit(2), F.ceil(F.col("_n") / target_rows))).cast("int")
-    cuts = cuts.withColumn("_own", own).select(*keys, F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.col("_own") - 1),
-        lambda i: F.get("_q", F.floor(i * parts / F.col("_own")).cast("int") - 1))).alias("_cuts"))
+    chunks = F.least(F.lit(MAX_CHUNKS), F.greatest(F.lit(2), F.ceil(F.col("_n") / target_rows)))
+    drawn = F.pmod(F.xxhash64(*order), F.lit(1 << 30)) < chunks * CHUNK_SAMPLES / F.col("_n") * (1 << 30)
+    cuts = source.join(known, keys).where(drawn).groupBy(*keys).agg(
+        F.first(chunks).cast("int").alias("_chunks"), F.sort_array(F.collect_list(F.struct(*order))).alias("_drawn"))
+    cuts = cuts.select(*keys, F.array_distinct(F.transform(
+        F.sequence(F.lit(1), F.col("_chunks") - 1),
+        lambda i: F.get("_drawn", F.floor(i * F.size("_drawn") / F.col("_chunks")).cast("int") - 1))).alias("_cuts"))
     return source.sparkSession.createDataFrame(cuts.collect(), cuts.schema)
 
 
-def assign_chunks(df: DataFrame, keys: list[str], time_us: Column, hot: DataFrame | None) -> DataFrame:
-    """Add ``_t`` (time in microseconds), ``_hot`` and ``chunk``: 0 for ordinary keys, time
-    slices for the ``hot`` keys (from ``measure_hot_keys``)."""
-    df = df.withColumn("_t", time_us)
-    if hot is None:
-        return df.withColumn("chunk", F.lit(0).cast("bigint")).withColumn("_hot", F.lit(False))
-    joined = df.join(F.broadcast(hot), keys, "left")
-    chunk = F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(
-        F.size(F.filter("_cuts", lambda c: c < F.col("_t")))).cast("bigint")
-    return joined.withColumn("chunk", chunk).withColumn("_hot", F.col("_cuts").isNotNull()).drop("_cuts")
+def _cuts_below(cuts: Column, position: Column) -> Column:
+    """How many of the sorted ``cuts`` lie below ``position``, by binary search."""
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(MAX_CHUNKS.bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(cuts, n + step - 1) < position, n + step).otherwise(n))
+
 
+def assign_chunks(df: DataFrame, keys: list[str], order: list[str], hot_keys: DataFrame | None) -> DataFrame:
+    """Add ``_hot`` and ``chunk``: 0 for ordinary keys, ranges of the order for the hot ones (from ``measure_hot_keys``)."""
+    if hot_keys is None:
+        return df.withColumn("chunk", F.lit(0)).withColumn("_hot", F.lit(False))
+    return df.join(F.broadcast(hot_keys), keys, "left").withColumn("_hot", F.col("_cuts").isNotNull()) \
+        .withColumn("chunk", F.when(F.col("_hot"), _cuts_below(F.col("_cuts"), F.struct(*order))).otherwise(0)).drop("_cuts")
 
-def number_rows(df: DataFrame, keys: list[str], order: list[str], time_us: Column,
-                sums: tuple[str, ...] = (), stats_source: DataFrame | None = None, **hot) -> DataFrame:
+
+def number_rows(df: DataFrame, keys: list[str], order: list[str], hot_keys: DataFrame | None,
+                sums: tuple[str, ...] = ()) -> DataFrame:
     """Add ``pos`` (0-based rank per key in ``order``), ``key_rows`` and ``cum_<c>``.
 
     ``cum_<c>`` is the running sum of ``c`` up to and including the row, nulls skipped
     (0 before the first non-null). Without hot keys this is one window per key.
     """
-    hot_keys = measure_hot_keys(stats_source if stats_source is not None else df, keys, time_us, **hot)
-    base = assign_chunks(df, keys, time_us, hot_keys)
+    base = assign_chunks(df, keys, order, hot_keys)
     w = Window.partitionBy(*keys, "chunk").orderBy(*order)
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = base.withColumn("_lrn", F.row_number().over(w) - 1)
@@ -96,7 +91,7 @@ def number_rows(df: DataFrame, keys: list[str], order: list[str], time_us: Colum
             "key_rows", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
         for c in sums:
             out = out.withColumn(f"cum_{c}", F.col(f"_lcum_{c}"))
-        return out.drop("_t", "_hot", "_lrn", *[f"_lcum_{c}" for c in sums])
+        return out.drop("_hot", "_lrn", *[f"_lcum_{c}" for c in sums])
     tot = base.groupBy(*keys, "chunk").agg(F.count(F.lit(1)).alias("_cn"),
                                            *[F.coalesce(F.sum(c), F.lit(0)).alias(f"_cs_{c}") for c in sums])
     before = Window.partitionBy(*keys).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -109,12 +104,28 @@ def number_rows(df: DataFrame, keys: list[str], order: list[str], time_us: Colum
     out = out.withColumn("pos", F.col("_off") + F.col("_lrn"))
     for c in sums:
         out = out.withColumn(f"cum_{c}", F.col(f"_offs_{c}") + F.col(f"_lcum_{c}"))
-    drop = ["_t", "_hot", "_lrn", "_off", *[f"_lcum_{c}" for c in sums], *[f"_offs_{c}" for c in sums]]
+    drop = ["_hot", "_lrn", "_off", *[f"_lcum_{c}" for c in sums], *[f"_offs_{c}" for c in sums]]
     return out.drop(*drop)
 
 
-def follow(df: DataFrame, keys: list[str], order: list[str], time_us: Column, k: int, cols: list[str],
-           where: Column | None = None, stats_source: DataFrame | None = None, **hot) -> DataFrame:
+def precede(df: DataFrame, keys: list[str], order: list[str], hot_keys: DataFrame | None, cols: list[str]) -> DataFrame:
+    """Add ``previous``: a struct of ``cols`` of the row before within the key, null for the first.
+
+    The first row of a chunk takes it from the last row of the chunk before.
+    """
+    base = assign_chunks(df, keys, order, hot_keys)
+    w = Window.partitionBy(*keys, "chunk").orderBy(*order)
+    local = base.withColumn("previous", F.lag(F.struct(*cols)).over(w))
+    if hot_keys is None:
+        return local.drop("chunk", "_hot")
+    last = base.where("_hot").groupBy(*keys, "chunk").agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_last"))
+    carried = last.select(*keys, "chunk", F.lag("_last").over(Window.partitionBy(*keys).orderBy("chunk")).alias("_carried"))
+    return local.join(carried, [*keys, "chunk"], "left").withColumn("previous", F.coalesce("previous", "_carried")) \
+        .drop("chunk", "_hot", "_carried")
+
+
+def follow(df: DataFrame, keys: list[str], order: list[str], hot_keys: DataFrame | None, k: int, cols: list[str],
+           where: Column | None = None) -> DataFrame:
     """For rows matching ``where``, add the next ``k`` rows' ``cols`` within the key.
 
     Adds ``next_<i>_<c>`` for i in 1..k and ``has_next_<i>`` (whether an i-th row
@@ -122,8 +133,7 @@ def follow(df: DataFrame, keys: list[str], order: list[str], time_us: Column, k:
     its chunk takes the rest from the first k rows of the following chunks. Without hot
     keys this is one window per key.
     """
-    hot_keys = measure_hot_keys(stats_source if stats_source is not None else df, keys, time_us, **hot)
-    base = assign_chunks(df, keys, time_us, hot_keys)
+    base = assign_chunks(df, keys, order, hot_keys)
     w = Window.partitionBy(*keys, "chunk").orderBy(*order)
     local = (base.withColumn("_lrn", F.row_number().over(w) - 1)
              .withColumn("_cn", F.count(F.lit(1)).over(Window.partitionBy(*keys, "chunk"))))
@@ -158,7 +168,7 @@ def follow(df: DataFrame, keys: list[str], order: list[str], time_us: Column, k:
             for j in range(1, i + 1):
                 val = val.when(rest == i - j, F.col(f"_c{j}_{c}"))
             out = out.withColumn(f"next_{i}_{c}", val)
-    drop = ["_t", "_hot", "_lrn", "_cn"] + [f"_l{i}_{c}" for i in range(1, k + 1) for c in cols]
+    drop = ["_hot", "_lrn", "_cn"] + [f"_l{i}_{c}" for i in range(1, k + 1) for c in cols]
     drop += [f"_ce{i}" for i in range(1, k + 1)] + [f"_c{i}_{c}" for i in range(1, k + 1) for c in cols]
     return out.drop(*drop)
 

@@ -26,35 +26,51 @@ def distinct_visits(visits: DataFrame, cols: list[str] | None = None) -> DataFra
     return (visits.select(*cols) if cols else visits).distinct()
 
 
-def _time():
-    return F.unix_micros("visit_time")
-
-
 def next_steps(visits: DataFrame, anchor_url: str = ANCHOR_URL, steps: int = 3,
                per_user: bool = True, in_order: bool = False, **hot) -> DataFrame:
     """Per anchor visit: ``user_id, visit_id, url_1..k, cost_1..k`` of the next k visits.
 
-    With ``in_order`` the rows are sorted by the anchors' (visit_time, visit_id).
+    With ``in_order`` the rows begin with the anchors' ``visit_time`` and are sorted by
+    (visit_time, visit_id).
 
     Past the end of the sequence url_k is null and cost_k is 0; a stored null cost stays
     null. With ``per_user=False`` all visits form one sequence.
     """
     v = distinct_visits(visits, ["visit_id", "user_id", "url", "cost", "visit_time"])
-    raw = visits.select("user_id", "visit_time")
+    raw = visits.select("user_id", *ORDER)
     keys = ["user_id"] if per_user else ["_seq"]
     if not per_user:
         v = v.withColumn("_seq", F.lit(0))
         raw = raw.withColumn("_seq", F.lit(0))
-    f = sequences.follow(v, keys, ORDER, _time(), steps, ["url", "cost"],
-                         where=F.col("url") == anchor_url, stats_source=raw, **hot)
+    hot_keys = sequences.measure_hot_keys(raw, keys, ORDER, **hot)
+    f = sequences.follow(v, keys, ORDER, hot_keys, steps, ["url", "cost"], where=F.col("url") == anchor_url)
     urls = [F.col(f"next_{i}_url").alias(f"url_{i}") for i in range(1, steps + 1)]
     costs = [F.when(F.col(f"has_next_{i}"), F.col(f"next_{i}_cost")).otherwise(F.lit(0)).alias(f"cost_{i}")
              for i in range(1, steps + 1)]
     if in_order:
-        f = f.orderBy(*ORDER)
+        return f.select("visit_time", "visit_id", "user_id", *urls, *costs).orderBy(*ORDER)
     return f.select("user_id", "visit_id", *urls, *costs)
 
 
+def sessions(visits: DataFrame, pause_seconds: int = 1800, **hot) -> DataFrame:
+    """Each user's visits grouped into sessions: a pause of more than ``pause_seconds`` ends one.
+
+    One row per session: ``user_id, session_start, session_end, visits, entry_url, exit_url,
+    total_cost`` (of non-null costs; null if there are none). A session of a user with very
+    many visits can run through any number of chunks; its sums are aggregated partially.
+    """
+    v = distinct_visits(visits, ["visit_id", "user_id", "url", "cost", "visit_time"])
+    hot_keys = sequences.measure_hot_keys(visits.select("user_id", *ORDER), ["user_id"], ORDER, **hot)
+    v = sequences.precede(v, ["user_id"], ORDER, hot_keys, ["visit_time"])
+    pause = F.unix_micros("visit_time") - F.unix_micros("previous.visit_time")
+    v = v.withColumn("starts", F.when(pause <= pause_seconds * 1_000_000, 0).otherwise(1)).drop("previous")
+    numbered = sequences.number_rows(v, ["user_id"], ORDER, hot_keys, sums=("starts",))
+    return numbered.groupBy("user_id", "cum_starts").agg(
+        F.min("visit_time").alias("session_start"), F.max("visit_time").alias("session_end"), F.count(F.lit(1)).alias("visits"),
+        F.min_by("url", F.struct(*ORDER)).alias("entry_url"), F.max_by("url", F.struct(*ORDER)).alias("exit_url"),
+        F.sum("cost").cast("bigint").alias("total_cost")).drop("cum_starts")
+
+
 def path_counts(visits: DataFrame, anchor_url: str = ANCHOR_URL, **hot) -> DataFrame:
     """How often each (url_1, url_2, url_3) follows the anchor: anchors and distinct users."""
     s = next_steps(visits, anchor_url, 3, **hot)
@@ -65,8 +81,8 @@ def path_counts(visits: DataFrame, anchor_url: str = ANCHOR_URL, **hot) -> DataF
 def _numbered(visits: DataFrame, anchor_url: str, **hot) -> DataFrame:
     v = distinct_visits(visits, ["visit_id", "user_id", "url", "cost", "visit_time"])
     v = v.withColumn("is_anchor", (F.col("url") == anchor_url).cast("int"))
-    return sequences.number_rows(v, ["user_id"], ORDER, _time(), sums=("cost", "is_anchor"),
-                                 stats_source=visits.select("user_id", "visit_time"), **hot)
+    hot_keys = sequences.measure_hot_keys(visits.select("user_id", *ORDER), ["user_id"], ORDER, **hot)
+    return sequences.number_rows(v, ["user_id"], ORDER, hot_keys, sums=("cost", "is_anchor"))
 
 
 def forward_frames(visits: DataFrame, anchor_url: str = ANCHOR_URL, frame: int = 400, **hot) -> DataFrame:

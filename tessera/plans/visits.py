@@ -57,6 +57,23 @@ SELECT visit_id AS anchor_id, user_id, CAST(frame_rows AS INTEGER) AS frame_rows
 FROM f WHERE url = 'https://www.studyhub.test/res'
 """
 
+ANCHOR_STEPS_IN_ORDER_SQL = _SEQUENCE_SQL.format(partition="user_id") + """
+SELECT visit_time, visit_id, user_id, url_1, url_2, url_3, cost_1, cost_2, cost_3
+FROM s WHERE url = 'https://www.studyhub.test/res' ORDER BY visit_time, visit_id
+"""
+
+VISIT_SESSIONS_SQL = """
+WITH v AS (SELECT DISTINCT ON (visit_id) * FROM visit_log),
+p AS (
+  SELECT *, CASE WHEN epoch_us(visit_time) - epoch_us(lag(visit_time) OVER w) <= 1800000000 THEN 0 ELSE 1 END AS starts
+  FROM v WINDOW w AS (PARTITION BY user_id ORDER BY visit_time, visit_id)
+), n AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY visit_time, visit_id) AS session FROM p)
+SELECT user_id, min(visit_time) AS session_start, max(visit_time) AS session_end, count(*) AS visits,
+       arg_min(url, (visit_time, visit_id)) AS entry_url, arg_max(url, (visit_time, visit_id)) AS exit_url,
+       CAST(sum(cost) AS BIGINT) AS total_cost
+FROM n GROUP BY user_id, session
+"""
+
 URL_COST_TOTALS_SQL = """
 SELECT url, count(*) AS visits, CAST(sum(cost) AS BIGINT) AS total_cost, count(DISTINCT user_id) AS users
 FROM (SELECT DISTINCT ON (visit_id) * FROM visit_log) GROUP BY url
@@ -90,6 +107,16 @@ def anchor_next_steps_global(spark: SparkSession, folder: str) -> DataFrame:
     return visits.next_steps(_visits(spark, folder), per_user=False).drop("user_id")
 
 
+def anchor_steps_in_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Next three pages after every anchor visit, with its time, in the order of the anchors."""
+    return visits.next_steps(_visits(spark, folder), in_order=True)
+
+
+def visit_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's visits in sessions that a pause of over 30 minutes ends."""
+    return visits.sessions(_visits(spark, folder))
+
+
 def anchor_path_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How often each three-page path follows the anchor."""
     return visits.path_counts(_visits(spark, folder))

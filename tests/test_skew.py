@@ -33,10 +33,9 @@ HOT = dict(hot_share=0.1, min_hot_rows=50, target_rows=40)
 
 def test_hot_key_is_split_into_bounded_chunks(spark):
     df = skewed_visits(spark)
-    t = F.unix_micros("visit_time")
-    hot = sequences.measure_hot_keys(df, ["user_id"], t, **HOT)
+    hot = sequences.measure_hot_keys(df, ["user_id"], visits.ORDER, **HOT)
     assert [r.user_id for r in hot.collect()] == [0]
-    chunks = sequences.assign_chunks(df, ["user_id"], t, hot)
+    chunks = sequences.assign_chunks(df, ["user_id"], visits.ORDER, hot)
     sizes = chunks.groupBy("user_id", "chunk").count()
     hot = sizes.where("user_id = 0")
     assert hot.count() > 10
@@ -62,6 +61,38 @@ def test_chunked_look_ahead_equals_plain_windows(spark):
     assert stats == {r.visit_id: (r.rows, r.cost) for r in plain_stats.collect()}
 
 
+def test_rows_of_equal_times_are_split(spark):
+    """Half of a hot user's visits share one time; the visit id tells them apart."""
+    df = spark.range(4000).select(F.lit(1).alias("user_id"), F.col("id").alias("visit_id"),
+                                  F.timestamp_seconds(F.when(F.col("id") % 2 == 0, 5000).otherwise(F.col("id"))).alias("visit_time"))
+    hot = sequences.measure_hot_keys(df, ["user_id"], visits.ORDER, hot_share=0.1, min_hot_rows=50, target_rows=100)
+    sizes = sequences.assign_chunks(df, ["user_id"], visits.ORDER, hot).groupBy("chunk").count().collect()
+    assert len(sizes) == 40 and max(r["count"] for r in sizes) <= 125
+
+
+def test_sessions_through_many_chunks_equal_a_plain_model(spark):
+    """One user's visits fall into many chunks; pauses of exactly 30 minutes do not end a session."""
+    rnd = random.Random(5)
+    rows, at = [], {}
+    for i in range(2500):
+        user = 0 if i % 3 == 0 else rnd.randrange(1, 60)
+        at[user] = at.get(user, 0) + rnd.choice([0, 5, 60, 1800] * 8 + [1801, 9000])
+        t = T0 + timedelta(seconds=at[user])
+        rows.append((i, user, f"p{rnd.randrange(9)}", 1, rnd.choice([None, -1, 7]), t, t))
+    want = []
+    for user in at:
+        previous = None
+        for i, _, url, _, cost, t, _ in sorted((r for r in rows if r[1] == user), key=lambda r: (r[5], r[0])):
+            if previous is None or t - previous > timedelta(minutes=30):
+                want.append([user, t, t, 0, url, url, None])
+            session, previous = want[-1], t
+            session[2], session[3], session[5] = t, session[3] + 1, url
+            session[6] = session[6] if cost is None else (session[6] or 0) + cost
+    df = spark.createDataFrame(rows + rows[:100], SCHEMA)
+    for hot in ({}, HOT, HOT | {"target_rows": 5}):
+        assert sorted(map(tuple, visits.sessions(df, **hot).collect()), key=str) == sorted(map(tuple, want), key=str)
+
+
 def test_chunked_running_max_equals_plain_window(spark):
     rnd = random.Random(3)
     rows = [("t", 0 if i % 3 else 1, i * 2, rnd.randrange(0, 10_000)) for i in range(2000)]
@@ -74,7 +105,7 @@ def test_chunked_running_max_equals_plain_window(spark):
 
 def test_no_hot_key_plans_one_window_per_key(spark):
     df = skewed_visits(spark)
-    assert sequences.measure_hot_keys(df, ["user_id"], F.unix_micros("visit_time")) is None
+    assert sequences.measure_hot_keys(df, ["user_id"], visits.ORDER) is None
     plan = visits.next_steps(df)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" not in plan
     assert plan.count("Exchange hashpartitioning(user_id") == 1
@@ -84,8 +115,8 @@ def test_burst_of_one_key_keeps_chunks_near_their_target(spark):
     """All but one of the key's visits fall into one hour of two weeks."""
     df = spark.range(4000).select("id", F.lit(1).alias("user_id"), F.when(F.col("id") == 0, 0).otherwise(
         13 * 86_400_000_000 + F.col("id") * 900_000).cast("bigint").alias("us"))
-    hot = sequences.measure_hot_keys(df, ["user_id"], F.col("us"), hot_share=0.1, min_hot_rows=50, target_rows=100)
-    sizes = sequences.assign_chunks(df, ["user_id"], F.col("us"), hot).groupBy("chunk").count().collect()
+    hot = sequences.measure_hot_keys(df, ["user_id"], ["us"], hot_share=0.1, min_hot_rows=50, target_rows=100)
+    sizes = sequences.assign_chunks(df, ["user_id"], ["us"], hot).groupBy("chunk").count().collect()
     assert len(sizes) == 40 and max(r["count"] for r in sizes) <= 125
 
 

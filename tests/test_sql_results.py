@@ -38,6 +38,8 @@ CASES = [
     (visits.visit_dedup, visits.DISTINCT_VISITS_SQL),
     (visits.anchor_next_steps, visits.ANCHOR_NEXT_STEPS_SQL),
     (visits.anchor_next_steps_global, visits.GLOBAL_ANCHOR_NEXT_STEPS_SQL),
+    (visits.anchor_steps_in_order, visits.ANCHOR_STEPS_IN_ORDER_SQL),
+    (visits.visit_sessions, visits.VISIT_SESSIONS_SQL),
     (visits.anchor_path_counts, visits.ANCHOR_PATH_COUNTS_SQL),
     (visits.anchor_forward_frame, visits.ANCHOR_FORWARD_FRAMES_SQL),
     (visits.anchor_frame_stats, visits.ANCHOR_FRAME_STATS_SQL),
