@@ -13,6 +13,8 @@ each member's exact JSON text.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,8 +33,8 @@ MALFORMED_JSON = "malformed_json"
 NOT_OBJECT = "not_object"
 MISSING_FIELD = "missing_field"
 
-# Marks the end of a text that is parsed inside an array.
-END_MARK = "end of text"
+# Marks the end of a text that is parsed inside an array; new for each process, so that no text can hold it.
+END_MARK = uuid.uuid4().hex
 
 
 def envelope(partition: Column | str = "partition", offset: Column | str = "offset",
@@ -89,6 +91,15 @@ def member_as(members: Column, name: str, type_: str) -> Column:
     return F.try_variant_get(members[name], "$", type_)
 
 
+def image_members(members: Column, name: str) -> Column:
+    """The members of an object member as map<string, string> of JSON texts; NULL if it is no object.
+
+    Equal JSON values have equal texts here, whatever the order of their members.
+    """
+    return F.transform_values(F.try_variant_get(members[name], "$", "map<string,variant>"),
+                              lambda k, v: F.coalesce(F.to_json(v), F.lit("null")))
+
+
 def parse_change_events(records, value: str = "value"):
     """Add the parsed columns of a change event to each record.
 

@@ -15,7 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.json import IMAGE_TYPE, member_as, member_json, parse_change_events
+from tessera.functions.json import IMAGE_TYPE, image_members, member_as, member_json, parse_change_events
+from tessera.operators import sequences
+from tessera.operators.visits import distinct_visits
+from tessera.sinks.tables import stored
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
@@ -116,12 +119,16 @@ def events(records: DataFrame) -> DataFrame:
     return unwrap(distinct_records(records, ("value",))).select("partition", "offset", "op", "ts_ms", "before", "after")
 
 
+def row_events(records: DataFrame) -> DataFrame:
+    """Events that change a source row, with its ``ref``: those of the operations c, r, u and d."""
+    ref = F.when(F.col("op") == "d", F.col("before.ref")).otherwise(F.col("after.ref"))
+    return unwrap(records).where(F.col("op").isin("c", "r", "u", "d")).withColumn("ref", ref).where(F.col("ref").isNotNull())
+
+
 def replay_snapshot(records: DataFrame) -> DataFrame:
     """Current copy of the source table: the latest event per ref, deletes removed."""
-    ev = events(records).where(F.col("op").isin("c", "r", "u", "d"))
-    ev = ev.withColumn("ref", F.when(F.col("op") == "d", F.col("before.ref")).otherwise(F.col("after.ref")))
     last = F.max_by(F.struct("op", "ts_ms", "after"), F.struct("offset", "partition"))
-    state = ev.where(F.col("ref").isNotNull()).groupBy("ref").agg(last.alias("l"))
+    state = row_events(records).groupBy("ref").agg(last.alias("l"))
     return (state.where(F.col("l.op") != "d")
             .select("ref", F.col("l.after.username").alias("username"),
                     F.col("l.after.password").alias("password"), F.col("l.after.comment").alias("comment"),
@@ -158,3 +165,88 @@ def feed_lag(records: DataFrame, unit_seconds: int = 3600) -> DataFrame:
             .groupBy("hour").agg(F.count(F.lit(1)).alias("events"), F.avg("lag").alias("avg_lag_ms"),
                                  F.max("lag").alias("max_lag_ms"),
                                  F.count(F.when(F.col("lag") < 0, 1)).alias("clock_skewed")))
+
+
+def row_states(records: DataFrame) -> DataFrame:
+    """The state of each source row after every millisecond in which it changed: ``ref, ts_ms, op, after``.
+
+    Of a row's events that share a ts_ms, the one with the highest (offset, partition) counts.
+    """
+    last = F.max_by(F.struct("op", "after"), F.struct("offset", "partition"))
+    return row_events(records).where(F.col("ts_ms").isNotNull()).groupBy("ref", "ts_ms").agg(last.alias("s")) \
+        .select("ref", "ts_ms", "s.op", "s.after")
+
+
+def validity_periods(records: DataFrame, **hot) -> DataFrame:
+    """The source table's history: every state of a row with the time from and to which it held.
+
+    ``valid_to`` is the time of the row's next event and null for its present state; the
+    time after a delete is covered by no period. Periods of a row never overlap.
+    """
+    states = stored(row_states(records), "row-states")
+    hot_keys = sequences.measure_hot_keys(states.select("ref", "ts_ms"), ["ref"], ["ts_ms"], **hot)
+    following = sequences.follow(states, ["ref"], ["ts_ms"], hot_keys, 1, ["ts_ms"], where=F.col("op") != "d")
+    return following.select("ref", F.timestamp_millis("ts_ms").alias("valid_from"), F.timestamp_millis("next_1_ts_ms").alias("valid_to"),
+                            *[F.col(f"after.{c}").alias(c) for c in ("username", "password", "comment", "class_id", "updated_at")])
+
+
+def chain_breaks(records: DataFrame, **hot) -> DataFrame:
+    """Events whose before image is not the state in which their source row was last left.
+
+    Such a break shows that changes are missing from the feed. ``fields`` names the members that
+    differ as JSON values or stand in only one of the two images; a row's first event
+    is compared with an empty image.
+    """
+    valid = parsed(distinct_records(records, ("value",))).where(F.col("reason").isNull())
+    m = F.col("members")
+    ref = F.coalesce(F.try_variant_get(m["after"], "$.ref", "bigint"),
+                     F.when(member_json(m, "after") == "null", F.try_variant_get(m["before"], "$.ref", "bigint")))
+    images = stored(valid.select(ref.alias("ref"), "partition", "offset", image_members(m, "before").alias("before"),
+                                 image_members(m, "after").alias("after")).where("ref is not null"), "images")
+    order = ["offset", "partition"]
+    hot_keys = sequences.measure_hot_keys(images.select("ref", *order), ["ref"], order, **hot)
+    linked = sequences.precede(images, ["ref"], order, hot_keys, ["offset", "after"])
+    known = F.coalesce("previous.after", F.map_from_arrays(F.array().cast("array<string>"), F.array().cast("array<string>")))
+    names = F.array_distinct(F.concat(F.map_keys("before"), F.map_keys(known)))
+    differ = F.filter(names, lambda k: ~F.try_element_at(F.col("before"), k).eqNullSafe(F.try_element_at(known, k)))
+    return linked.where("before is not null").select("ref", "partition", "offset", F.col("previous.offset").alias("previous_offset"),
+                                                     F.sort_array(differ).alias("fields")).where(F.size("fields") > 0)
+
+
+def deleted_refs(records: DataFrame) -> DataFrame:
+    """Source rows whose latest event is a delete: ``ref``."""
+    last = row_events(records).groupBy("ref").agg(F.max_by("op", F.struct("offset", "partition")).alias("op"))
+    return last.where("op = 'd'").select("ref")
+
+
+def without_refs(documents: DataFrame, refs: DataFrame) -> DataFrame:
+    """``documents`` without those whose before or after image is of one of the ``refs``."""
+    for image in ("before", "after"):
+        ref = F.try_variant_get(F.try_parse_json(image), "$.ref", "bigint")
+        documents = documents.withColumn("_ref", ref).join(refs.withColumnRenamed("ref", "_ref"), "_ref", "left_anti").drop("_ref")
+    return documents
+
+
+def class_activity(visits: DataFrame, records: DataFrame, **hot) -> DataFrame:
+    """Visits, users and time spent per UTC day and school class: ``day, class_id, visits, users, total_cost``.
+
+    A visit counts for the class its user belonged to at that moment, after all changes up to
+    and including its time; ``class_id`` is null for users unknown, deleted or in no class then.
+    Visits and changes form one sequence per user. Each visit knows how many changes came
+    before it, and visits between two changes are summed up before they meet their class.
+    """
+    v = distinct_visits(visits, ["visit_id", "user_id", "cost", "visit_time"])
+    states = stored(row_states(records).select("ref", "ts_ms", "after.class_id"), "row-classes")
+    moves = states.select(F.col("ref").alias("user_id"), (F.col("ts_ms") * 1000).alias("us"), F.lit(0).alias("kind"),
+                          F.col("ts_ms").alias("id"), "class_id", F.lit(None).cast("int").alias("cost"), F.lit(1).alias("moves"))
+    both = v.select("user_id", F.unix_micros("visit_time").alias("us"), F.lit(1).alias("kind"), F.col("visit_id").alias("id"),
+                    F.lit(None).cast("int").alias("class_id"), "cost", F.lit(0).alias("moves")).unionByName(moves)
+    order = ["us", "kind", "id"]
+    hot_keys = sequences.measure_hot_keys(both.select("user_id", *order), ["user_id"], order, **hot)
+    numbered = sequences.number_rows(both, ["user_id"], order, hot_keys, sums=("moves",))
+    day = F.date_from_unix_date(F.floor(F.col("us") / 86_400_000_000).cast("int"))
+    spent = numbered.where("kind = 1").groupBy("user_id", "cum_moves", day.alias("day")) \
+        .agg(F.count(F.lit(1)).alias("visits"), F.sum("cost").alias("cost"))
+    return spent.join(numbered.where("kind = 0").select("user_id", "cum_moves", "class_id"), ["user_id", "cum_moves"], "left") \
+        .groupBy("day", "class_id").agg(F.sum("visits").alias("visits"), F.count_distinct("user_id").alias("users"),
+                                        F.sum("cost").cast("bigint").alias("total_cost"))

@@ -94,6 +94,51 @@ SELECT make_timestamp((epoch_us("timestamp") // 3600000000) * 3600000000) AS hou
 FROM l WHERE lag IS NOT NULL GROUP BY ALL
 """
 
+# Events that change a source row, each (ref, ts_ms) once.
+ROW_STATES_SQL = CHANGE_EVENTS_SQL + """
+, ev AS (
+  SELECT "partition", "offset", txt, json_extract_string(txt, '$.op') AS op, TRY_CAST(json_extract(txt, '$.ts_ms') AS BIGINT) AS ts_ms,
+         CASE WHEN json_extract_string(txt, '$.op') = 'd' THEN TRY_CAST(json_extract(txt, '$.before.ref') AS BIGINT)
+              ELSE TRY_CAST(json_extract(txt, '$.after.ref') AS BIGINT) END AS ref
+  FROM v WHERE json_extract_string(txt, '$.op') IN ('c', 'r', 'u', 'd')
+), st AS (
+  SELECT * FROM ev WHERE ref IS NOT NULL AND ts_ms IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY ref, ts_ms ORDER BY "offset" DESC, "partition" DESC) = 1
+)
+"""
+
+VALIDITY_PERIODS_SQL = ROW_STATES_SQL + """
+, nx AS (SELECT *, lead(ts_ms) OVER (PARTITION BY ref ORDER BY ts_ms) AS next_ms FROM st)
+SELECT ref, epoch_ms(ts_ms) AS valid_from, epoch_ms(next_ms) AS valid_to,
+       json_extract_string(txt, '$.after.username') AS username, json_extract_string(txt, '$.after.password') AS password,
+       json_extract_string(txt, '$.after.comment') AS comment, CAST(json_extract(txt, '$.after.class_id') AS INTEGER) AS class_id,
+       CAST(json_extract(txt, '$.after.updated_at') AS BIGINT) AS updated_at
+FROM nx WHERE op <> 'd'
+"""
+
+CLASS_ACTIVITY_SQL = ROW_STATES_SQL + """
+, vs AS (SELECT DISTINCT ON (visit_id) *, epoch_us(visit_time) AS us FROM visit_log),
+c AS (SELECT ref, ts_ms * 1000 AS us, CAST(json_extract(txt, '$.after.class_id') AS INTEGER) AS class_id FROM st)
+SELECT CAST(timezone('UTC', visit_time) AS DATE) AS day, class_id, count(*) AS visits, count(DISTINCT user_id) AS users,
+       CAST(sum(cost) AS BIGINT) AS total_cost
+FROM vs ASOF LEFT JOIN c ON vs.user_id = c.ref AND vs.us >= c.us GROUP BY ALL
+"""
+
+INDEX_WITHOUT_DELETED_SQL = CHANGE_EVENTS_SQL + """
+, ix AS (
+  SELECT doc_id, "before", "after", TRY_CAST(json_extract(txt, '$.before.ref') AS BIGINT) AS b,
+         TRY_CAST(json_extract(txt, '$.after.ref') AS BIGINT) AS a
+  FROM v QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY "offset" DESC, "partition" DESC) = 1
+), ev AS (
+  SELECT "partition", "offset", json_extract_string(txt, '$.op') AS op,
+         CASE WHEN json_extract_string(txt, '$.op') = 'd' THEN TRY_CAST(json_extract(txt, '$.before.ref') AS BIGINT)
+              ELSE TRY_CAST(json_extract(txt, '$.after.ref') AS BIGINT) END AS ref
+  FROM v WHERE json_extract_string(txt, '$.op') IN ('c', 'r', 'u', 'd')
+), gone AS (SELECT ref FROM ev WHERE ref IS NOT NULL GROUP BY ref HAVING arg_max(op, ("offset", "partition")) = 'd')
+SELECT doc_id, "before", "after" FROM ix
+WHERE NOT EXISTS (FROM gone WHERE ref = b) AND NOT EXISTS (FROM gone WHERE ref = a)
+"""
+
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "change_records")
@@ -155,3 +200,35 @@ def user_change_history(spark: SparkSession, folder: str) -> DataFrame:
 def change_feed_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly delivery delay of the change feed, from event time to producer time."""
     return changes.feed_lag(_records(spark, folder))
+
+
+def user_info_validity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state of every source row with its validity period, to look a row up as of a past time."""
+    return changes.validity_periods(_records(spark, folder))
+
+
+def change_chain_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Events that do not continue the state their source row was last left in: changes missing from the feed."""
+    return changes.chain_breaks(_records(spark, folder))
+
+
+def erase_deleted(spark: SparkSession, index_path: str, records: DataFrame, new_path: str) -> DataFrame:
+    """Write the index without deleted users to ``new_path`` and read it back.
+
+    Files of a written index do not change, so readers move on to the new folder; whoever
+    owns the storage then removes the old one. Documents that a removed one had replaced do not come back.
+    """
+    write_table(changes.without_refs(spark.read.parquet(index_path), changes.deleted_refs(records)), new_path)
+    return spark.read.parquet(new_path)
+
+
+def change_index_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """The document index after all documents of deleted users are removed from it."""
+    root = work_dir(spark, "document-index")
+    build_index(spark, _records(spark, folder), f"{root}/all")
+    return erase_deleted(spark, f"{root}/all", _records(spark, folder), f"{root}/kept").select("doc_id", "before", "after")
+
+
+def visit_class_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily visits, users and time spent per school class, by the class each user was in at the time."""
+    return changes.class_activity(read_table(spark, folder, "visit_log"), _records(spark, folder))

@@ -7,8 +7,10 @@ import json
 import pandas as pd
 import pytest
 
+from tessera.operators.changes import chain_breaks
 from tessera.plans import changes as change_jobs
 from tessera.plans import records as record_jobs
+from tessera.sources.tables import read_table
 
 IMAGE_FIELDS = ["ref", "username", "password", "comment", "class_id", "updated_at"]
 
@@ -65,6 +67,31 @@ def test_history_matches_model(spark, data_root, tables):
     assert got == want
 
 
+@pytest.mark.parametrize("tables,hot", [("sf0.01", {}), ("odd", {}), ("sf0.01", dict(hot_share=1e-4, min_hot_rows=3, target_rows=2))])
+def test_chain_breaks_match_model(spark, data_root, tables, hot):
+    """Also with every row of more than three events cut into chunks of two."""
+    folder = f"{data_root}/{tables}"
+    per_ref: dict = {}
+    for p, o, e in events(folder):
+        after, before = e["after"], e["before"]
+        ref = after.get("ref") if isinstance(after, dict) else (
+            before.get("ref") if after is None and isinstance(before, dict) else None)
+        if ref is not None:
+            per_ref.setdefault(ref, []).append((o, p, before, after))
+    want = set()
+    for ref, changes in per_ref.items():
+        previous, state = None, {}
+        for o, p, before, after in sorted(changes, key=lambda x: x[:2]):
+            if isinstance(before, dict):
+                absent = object()
+                fields = sorted(k for k in before.keys() | state.keys() if before.get(k, absent) != state.get(k, absent))
+                if fields:
+                    want.add((ref, p, o, previous, tuple(fields)))
+            previous, state = o, after if isinstance(after, dict) else {}
+    got = chain_breaks(read_table(spark, folder, "change_records"), **hot).collect()
+    assert {(r.ref, r.partition, r.offset, r.previous_offset, tuple(r.fields)) for r in got} == want and len(got) == len(want) > 0
+
+
 def test_envelopes_round_trip(spark, sf001):
     pdf = pd.read_parquet(f"{sf001}/message_records.parquet")
     got = record_jobs.record_envelope(spark, sf001).collect()

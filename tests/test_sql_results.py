@@ -31,6 +31,9 @@ CASES = [
     (changes.change_id_collisions, changes.ID_COLLISIONS_SQL),
     (changes.change_op_counts, changes.HOURLY_OP_COUNTS_SQL),
     (changes.change_replay_snapshot, changes.REPLAYED_TABLE_SQL),
+    (changes.user_info_validity, changes.VALIDITY_PERIODS_SQL),
+    (changes.visit_class_activity, changes.CLASS_ACTIVITY_SQL),
+    (changes.change_index_erasure, changes.INDEX_WITHOUT_DELETED_SQL),
     (changes.change_feed_lag, changes.FEED_LAG_SQL),
     (records.record_dedup, records.DISTINCT_MESSAGE_RECORDS_SQL),
     (records.partition_offset_ranges, records.PARTITION_OFFSET_RANGES_SQL),
