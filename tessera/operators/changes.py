@@ -51,6 +51,12 @@ def documents(records: DataFrame) -> DataFrame:
                     member_json(m, "after").alias("after"))
 
 
+def index_requests(records: DataFrame, index: str = "campusdb", type_: str = "data") -> DataFrame:
+    """Valid events as requests to a search index: ``partition, offset, index, type, id, before, after``."""
+    return documents(records).select("partition", "offset", F.lit(index).alias("index"), F.lit(type_).alias("type"),
+                                     F.col("doc_id").alias("id"), "before", "after")
+
+
 def rejects(records: DataFrame) -> DataFrame:
     """Invalid records: ``topic, partition, offset, raw, reason``."""
     p = parsed(records.select(*RECORD_KEY, "value")).where(F.col("reason").isNotNull())

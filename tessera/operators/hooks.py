@@ -1,4 +1,4 @@
-"""Hooks for user code: scalar maps, flat maps, per-task writers.
+"""Hooks for user code: pandas maps and per-task writers for tables and streams.
 
 Prefer column functions (``Column -> Column``): they stay in the JVM and inside
 whole-stage code generation. Opaque Python goes through Arrow-batched pandas UDFs,
@@ -7,26 +7,19 @@ never row-at-a-time UDFs.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from typing import Any, Protocol
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceStreamWriter, WriterCommitMessage
 
 from tessera.session import ship_python_code
 
 
-def map_column(df: DataFrame, source: str, fn: Callable[[Column], Column], target: str) -> DataFrame:
-    """Add ``target = fn(source)`` for a column function ``fn``."""
-    return df.withColumn(target, fn(F.col(source)))
-
-
-def flat_map_column(df: DataFrame, source: str, fn: Callable[[Column], Column], target: str,
-                    keep: Iterable[str] = ()) -> DataFrame:
-    """One row per element of ``fn(source)`` (an array column), with the ``keep`` columns."""
-    return df.select(*keep, F.explode(fn(F.col(source))).alias(target))
-
-
 def map_pandas(df: DataFrame, source: str, fn: Callable[[pd.Series], pd.Series], target: str,
                return_type: str = "string") -> DataFrame:
     """Add ``target`` computed by opaque pandas code, one Arrow batch at a time."""
@@ -43,8 +36,6 @@ def write_partitions(df: DataFrame, open_writer: Callable[[int], object]) -> Non
     closed even when a row fails. Writes must be idempotent, since a failed task is
     retried from the start.
     """
-    from pyspark import TaskContext
-
     def run(rows):
         writer = open_writer(TaskContext.get().partitionId())
         try:
@@ -54,3 +45,60 @@ def write_partitions(df: DataFrame, open_writer: Callable[[int], object]) -> Non
             writer.close()
 
     df.foreachPartition(run)
+
+
+class Store(Protocol):
+    """What ``writer_format`` needs of a store without a connector of its own."""
+
+    def open(self, task: int) -> Any:
+        """A task's writer: ``write(row)`` takes a row, ``close()`` returns a receipt for what was written."""
+
+    def commit(self, receipts: list, batch: int) -> None:
+        """Make a micro-batch's writes count. A batch can come again after a restart, so this must be repeatable."""
+
+    def abort(self, receipts: list, batch: int) -> None:
+        """Discard what the finished tasks of a failed micro-batch wrote."""
+
+
+@dataclass
+class Receipt(WriterCommitMessage):
+    """What a task's writer returned when it was closed."""
+
+    of: Any
+
+
+class StoreWriter(DataSourceStreamWriter):
+    """Opens one writer per task and hands their receipts to the store."""
+
+    def __init__(self, store: Store):
+        self.store = store
+
+    def write(self, iterator: Iterator[Row]) -> Receipt:
+        writer = self.store.open(TaskContext.get().partitionId())
+        try:
+            for row in iterator:
+                writer.write(row)
+        finally:
+            receipt = writer.close()
+        return Receipt(receipt)
+
+    def commit(self, messages: list, batchId: int) -> None:
+        self.store.commit([m.of for m in messages if m], batchId)
+
+    def abort(self, messages: list, batchId: int) -> None:
+        self.store.abort([m.of for m in messages if m], batchId)
+
+
+def writer_format(name: str, store: Store) -> type[DataSource]:
+    """An output format for streams that writes to ``store``; register it with ``spark.dataSource.register``."""
+    ship_python_code()
+
+    class StoreFormat(DataSource):
+        @classmethod
+        def name(cls) -> str:
+            return name
+
+        def streamWriter(self, schema, overwrite: bool) -> StoreWriter:
+            return StoreWriter(store)
+
+    return StoreFormat

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.plans.changes import DOCUMENT_INDEX_SQL
+from tessera.plans.changes import CHANGE_DOCUMENTS_SQL, DOCUMENT_INDEX_SQL
 from tessera.plans.windows import WINDOW_MESSAGE_COUNTS_SQL
 from tessera.session import work_dir
 from tessera.sources.records import recorded_stream, table_stream
@@ -32,6 +32,10 @@ FROM change_records
 # The drained change index: documents by id, without their record position.
 CHANGE_INDEX_SQL = "SELECT doc_id, before, after FROM (" + DOCUMENT_INDEX_SQL + ")"
 
+# One request per distinct valid change event.
+INDEX_REQUESTS_SQL = ("SELECT \"partition\", \"offset\", 'campusdb' AS index, 'data' AS type, doc_id AS id, before, after FROM ("
+                      + CHANGE_DOCUMENTS_SQL + ")")
+
 # Distinct messages per topic in 10 s windows sliding every 5 s.
 STREAM_WINDOW_COUNTS_SQL = ("SELECT topic, window_start, window_end, messages FROM ("
                             + WINDOW_MESSAGE_COUNTS_SQL + ")")
@@ -72,6 +76,14 @@ def change_index_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_change_index(spark, _records(spark, folder, "change_records"))
 
 
+def change_index_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The change topic sent as index requests to an output format; each request that reached it, once."""
+    root = work_dir(spark, "index-requests")
+    topics.send_requests(_records(spark, folder, "change_records"), "parquet", f"{root}/checkpoint", f"{root}/rejects",
+                         path=f"{root}/requests", drain=True)
+    return spark.read.parquet(f"{root}/requests").distinct()
+
+
 def stream_record_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The notice topics streamed with redelivered records removed."""
     root = work_dir(spark, "record-dedup")

@@ -21,8 +21,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from tessera.functions.fold import FOLD_PREFIX
 from tessera.functions.text import utf8_text
 from tessera.session import ship_python_code
-from tessera.sinks.tables import read_log, write_batch
-from tessera.streaming.runner import start
+from tessera.streaming.runner import append
 
 ITEM_SCHEMA = "seen_ms bigint, partition int, offset bigint, m string"
 OUTPUT_SCHEMA = "window_start timestamp, window_end timestamp, n bigint, folded string"
@@ -62,7 +61,7 @@ class WindowFolder(StatefulProcessor):
         pass
 
 
-def fold_by_clock(records_stream: DataFrame, out_log: str, checkpoint: str, topic: str | None = None,
+def fold_by_clock(records_stream: DataFrame, out: str, checkpoint: str, topic: str | None = None,
                   length_s: int = 10, slide_s: int = 5, **run) -> StreamingQuery:
     """Fold messages in processing-time windows of ``length_s`` every ``slide_s`` seconds."""
     ship_python_code()
@@ -74,9 +73,9 @@ def fold_by_clock(records_stream: DataFrame, out_log: str, checkpoint: str, topi
     keyed = msgs.select(F.unix_millis("w.start").alias("start_ms"), "seen_ms", "partition", "offset", "m")
     folded = keyed.groupBy("start_ms").transformWithStateInPandas(
         WindowFolder(length_s * 1000), OUTPUT_SCHEMA, "Append", "ProcessingTime")
-    return start(folded, lambda df, bid: write_batch(df, out_log, bid), checkpoint, **run)
+    return append(folded, out, checkpoint, **run)
 
 
-def clock_fold_output(spark: SparkSession, out_log: str) -> DataFrame:
+def clock_fold_output(spark: SparkSession, out: str) -> DataFrame:
     """Every window emitted so far."""
-    return read_log(spark, out_log, OUTPUT_SCHEMA).drop("batch_id")
+    return spark.read.schema(OUTPUT_SCHEMA).parquet(out)

@@ -11,38 +11,35 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.operators import changes, records
 from tessera.sinks.tables import latest_by_key, read_log, write_batch
 from tessera.sources.tables import RECORD_SCHEMA
-from tessera.streaming.runner import start
+from tessera.streaming.runner import append, start
 
 ENVELOPE_SCHEMA = "topic string, partition int, offset bigint, envelope string"
 DOCUMENT_SCHEMA = "doc_id string, before string, after string, partition int, offset bigint"
 REJECT_SCHEMA = "topic string, partition int, offset bigint, raw string, reason string"
 
 
-def tail(records_stream: DataFrame, out_log: str, checkpoint: str, topics: list[str] | None = None,
-         show_rows: int = 0, **run) -> StreamingQuery:
-    """Emit every record (of ``topics``, if given) as a JSON envelope, batch by batch.
+def _envelopes(records_stream: DataFrame, topics: list[str] | None) -> DataFrame:
+    return records.with_envelope(records_stream if topics is None else records_stream.where(F.col("topic").isin(topics)))
 
-    With ``show_rows`` each micro-batch is also printed, like a console sink.
-    """
-    r = records_stream if topics is None else records_stream.where(F.col("topic").isin(topics))
-    env = records.with_envelope(r)
 
-    def on_batch(df: DataFrame, batch_id: int) -> None:
-        if show_rows:
-            df.show(show_rows, truncate=False)
-        write_batch(df, out_log, batch_id)
+def tail(records_stream: DataFrame, out: str, checkpoint: str, topics: list[str] | None = None, **run) -> StreamingQuery:
+    """Append every record (of ``topics``, if given) as a JSON envelope to the folder ``out``."""
+    return append(_envelopes(records_stream, topics), out, checkpoint, **run)
 
-    return start(env, on_batch, checkpoint, **run)
 
+def show_tail(records_stream: DataFrame, checkpoint: str, topics: list[str] | None = None, rows: int = 20, **run) -> StreamingQuery:
+    """Print up to ``rows`` envelopes of every micro-batch."""
+    return start(_envelopes(records_stream, topics), lambda df, _: df.show(rows, truncate=False), checkpoint, **run)
 
-def tail_output(spark: SparkSession, out_log: str) -> DataFrame:
+
+def tail_output(spark: SparkSession, out: str) -> DataFrame:
     """Everything a tail emitted: one row per record and micro-batch it appeared in."""
-    return read_log(spark, out_log, ENVELOPE_SCHEMA).drop("batch_id")
+    return spark.read.schema(ENVELOPE_SCHEMA).parquet(out)
 
 
-def dedup(records_stream: DataFrame, out_log: str, checkpoint: str, within: str | None = None,
+def dedup(records_stream: DataFrame, out: str, checkpoint: str, within: str | None = None,
           **run) -> StreamingQuery:
-    """Emit each record (topic, partition, offset) once over the whole run.
+    """Append each record (topic, partition, offset) once over the whole run to the folder ``out``.
 
     The seen positions live in the checkpointed state store. With ``within`` (a delay
     such as "1 hour") state is bounded: copies are recognised only within that delay of
@@ -50,15 +47,28 @@ def dedup(records_stream: DataFrame, out_log: str, checkpoint: str, within: str
     """
     keys = ["topic", "partition", "offset"]
     if within:
-        out = records_stream.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(keys)
+        once = records_stream.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(keys)
     else:
-        out = records_stream.dropDuplicates(keys)
-    return start(out, lambda df, bid: write_batch(df, out_log, bid), checkpoint, **run)
+        once = records_stream.dropDuplicates(keys)
+    return append(once, out, checkpoint, **run)
 
 
-def dedup_output(spark: SparkSession, out_log: str) -> DataFrame:
+def dedup_output(spark: SparkSession, out: str) -> DataFrame:
     """The deduplicated records emitted so far."""
-    return read_log(spark, out_log, RECORD_SCHEMA).drop("batch_id")
+    return spark.read.schema(RECORD_SCHEMA).parquet(out)
+
+
+def send_requests(records_stream: DataFrame, output: str, checkpoint: str, rejects: str, path: str | None = None,
+                  options: dict[str, str] | None = None, **run) -> tuple[StreamingQuery, StreamingQuery]:
+    """Send every valid change event as an index request to a writer of the caller's choice.
+
+    ``output`` is the name of an output format: one of Spark's, or a writer registered with
+    ``operators.hooks.writer_format``. Invalid records are appended to the folder ``rejects``
+    with the reason. Both streams read the records and keep their own progress below
+    ``checkpoint``. A writer may see a request again after a restart, with the same position.
+    """
+    requests = append(changes.index_requests(records_stream), path, f"{checkpoint}/requests", output, options, **run)
+    return requests, append(changes.rejects(records_stream), rejects, f"{checkpoint}/rejects", **run)
 
 
 def index_changes(records_stream: DataFrame, index_log: str, rejects_log: str, checkpoint: str,

@@ -13,8 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.fold import FOLD_PREFIX
 from tessera.functions.text import utf8_text
-from tessera.sinks.tables import read_log, write_batch
-from tessera.streaming.runner import start
+from tessera.streaming.runner import append
 
 KEYS = ["topic", "partition", "offset"]
 COUNT_SCHEMA = "topic string, window_start timestamp, window_end timestamp, messages bigint"
@@ -34,7 +33,7 @@ def _whole(query: StreamingQuery, drop_late: bool) -> StreamingQuery:
     return query
 
 
-def window_counts(records_stream: DataFrame, out_log: str, checkpoint: str, delay: str = "15 minutes",
+def window_counts(records_stream: DataFrame, out: str, checkpoint: str, delay: str = "15 minutes",
                   length: str = "10 seconds", slide: str = "5 seconds", control_topic: str | None = None,
                   drop_late: bool = False, **run) -> StreamingQuery:
     """Messages per topic and sliding window, each window written once when it closes.
@@ -51,15 +50,15 @@ def window_counts(records_stream: DataFrame, out_log: str, checkpoint: str, dela
               .agg(F.count(F.lit(1)).alias("messages"))
               .select("topic", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "messages"))
-    return _whole(start(counts, lambda df, bid: write_batch(df, out_log, bid), checkpoint, **run), drop_late)
+    return _whole(append(counts, out, checkpoint, **run), drop_late)
 
 
-def window_counts_output(spark: SparkSession, out_log: str) -> DataFrame:
+def window_counts_output(spark: SparkSession, out: str) -> DataFrame:
     """Every window emitted so far."""
-    return read_log(spark, out_log, COUNT_SCHEMA).drop("batch_id")
+    return spark.read.schema(COUNT_SCHEMA).parquet(out)
 
 
-def fold_messages(records_stream: DataFrame, out_log: str, checkpoint: str, topic: str,
+def fold_messages(records_stream: DataFrame, out: str, checkpoint: str, topic: str,
                   delay: str = "15 minutes", length: str = "10 seconds", slide: str = "5 seconds",
                   prefix: str = FOLD_PREFIX, drop_late: bool = False, **run) -> StreamingQuery:
     """Fold one topic's messages per sliding window, emitting each window once when it closes.
@@ -74,18 +73,13 @@ def fold_messages(records_stream: DataFrame, out_log: str, checkpoint: str, topi
     grouped = (msgs.groupBy(F.window("timestamp", length, slide).alias("w"))
                .agg(F.collect_list(F.struct("timestamp", "partition", "offset", "m")).alias("items")))
 
-    def on_batch(df: DataFrame, batch_id: int) -> None:
-        ordered = F.transform(F.array_sort("items"), lambda x: x["m"])
-        n = F.size("items").cast("bigint")
-        out = df.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                        n.alias("n"),
-                        F.concat(F.repeat(F.lit(prefix), (n - 1).cast("int")), F.array_join(ordered, ""))
-                        .alias("folded"))
-        write_batch(out, out_log, batch_id)
+    ordered, n = F.transform(F.array_sort("items"), lambda x: x["m"]), F.size("items").cast("bigint")
+    folded = F.concat(F.repeat(F.lit(prefix), (n - 1).cast("int")), F.array_join(ordered, ""))
+    out_rows = grouped.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                              n.alias("n"), folded.alias("folded"))
+    return _whole(append(out_rows, out, checkpoint, **run), drop_late)
 
-    return _whole(start(grouped, on_batch, checkpoint, **run), drop_late)
 
-
-def fold_output(spark: SparkSession, out_log: str) -> DataFrame:
+def fold_output(spark: SparkSession, out: str) -> DataFrame:
     """Every folded window emitted so far."""
-    return read_log(spark, out_log, FOLD_SCHEMA).drop("batch_id")
+    return spark.read.schema(FOLD_SCHEMA).parquet(out)

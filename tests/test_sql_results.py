@@ -52,6 +52,7 @@ CASES = [
     (windows.tumbling_message_counts, windows.TUMBLING_MESSAGE_COUNTS_SQL),
     (streams.topic_tail, streams.CHANGE_TOPIC_ENVELOPES_SQL),
     (streams.change_index_job, streams.CHANGE_INDEX_SQL),
+    (streams.change_index_requests, streams.INDEX_REQUESTS_SQL),
     (streams.stream_record_dedup, records.DISTINCT_MESSAGE_RECORDS_SQL),
     (streams.city_stream_upsert, cities.CITY_TABLE_SQL),
     (streams.stream_word_count, words.WORD_COUNT_SQL),

@@ -47,6 +47,13 @@ def test_tail_restart_emits_every_record_once(spark, sf001):
         ["topic", "partition", "offset"]).count()
 
 
+def test_show_tail_prints_envelopes(spark, sf001, capsys):
+    root = work_dir(spark, "t-show")
+    read_table(spark, sf001, "change_records").limit(5).write.parquet(f"{root}/in")
+    topics.show_tail(recorded_stream(spark, f"{root}/in"), f"{root}/ck", rows=3, available_now=True)
+    assert capsys.readouterr().out.count('{"partition":') == 3
+
+
 def test_replayed_batch_is_not_emitted_twice(spark, sf001):
     rec = read_table(spark, sf001, "message_records")
     root = work_dir(spark, "t-replay")
