@@ -6,7 +6,8 @@ an empty first field is bad. Fields keep their raw text (blanks, carriage return
 byte-order marks, case). Each good line writes three cells of family ``position``
 under the key field 1: city_name, lng and lat -- the key is also stored as a cell.
 
-The newest line wins per cell: later ``loaded_at``, then higher ``line_no``.
+The newest line wins per cell. What makes a line newer depends on where lines come from:
+the columns of ``LOAD_ORDER``, ``FILE_ORDER`` or ``RECORD_ORDER``, compared in turn.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from tessera.functions.text import delimited_fields, field
 
 FAMILY = "position"
 QUALIFIERS = ("city_name", "lng", "lat")
+LOAD_ORDER = ("loaded_at", "line_no")
+FILE_ORDER = ("file_path", "line_no")
+RECORD_ORDER = ("timestamp", "offset", "partition", "line")
 TOO_FEW_FIELDS = "too_few_fields"
 EMPTY_KEY = "empty_key"
 
@@ -57,22 +61,21 @@ def cells_as_bytes(lines: DataFrame) -> DataFrame:
     return line_cells(lines).withColumn("value", F.encode("value", "UTF-8"))
 
 
-def upsert_state(cells: DataFrame) -> DataFrame:
-    """Current city table from versioned cells carrying ``loaded_at, line_no, line_id``.
+def upsert_state(cells: DataFrame, order: tuple[str, ...] = LOAD_ORDER, carry: tuple[str, ...] = ("loaded_at", "line_id")) -> DataFrame:
+    """Current city table from versioned cells that carry the columns of ``order`` and ``carry``.
 
-    One row per ``row_key, qualifier``: family, value, and loaded_at and line_id of the
+    One row per ``row_key, qualifier``: family, value, and the ``carry`` columns of the
     winning line. Applying the same cells twice gives the same table.
     """
-    win = F.max_by(F.struct("value", "loaded_at", "line_id", "family"), F.struct("loaded_at", "line_no"))
+    win = F.max_by(F.struct("value", "family", *carry), F.struct(*order))
     return (cells.groupBy("row_key", "qualifier").agg(win.alias("w"))
             .select("row_key", F.col("w.family").alias("family"), "qualifier", F.col("w.value").alias("value"),
-                    F.col("w.loaded_at").alias("loaded_at"), F.col("w.line_id").alias("line_id")))
+                    *[F.col(f"w.{c}").alias(c) for c in carry]))
 
 
-def positions(cells: DataFrame) -> DataFrame:
+def positions(cells: DataFrame, order: tuple[str, ...] = LOAD_ORDER) -> DataFrame:
     """Read the city table back as ``row_key, city_name, lng, lat`` (newest cells)."""
-    order = F.struct("loaded_at", "line_no")
-    aggs = [F.max_by("value", F.when(F.col("qualifier") == q, order)).alias(q) for q in QUALIFIERS]
+    aggs = [F.max_by("value", F.when(F.col("qualifier") == q, F.struct(*order))).alias(q) for q in QUALIFIERS]
     return cells.groupBy("row_key").agg(*aggs)
 
 

@@ -8,6 +8,7 @@ from tessera.operators import cities
 from tessera.session import work_dir
 from tessera.sinks.tables import write_table
 from tessera.sources.tables import read_table
+from tessera.sources.text import read_load_files
 
 # Fields and validity of every city line, shared by the SQL below.
 CITY_FIELDS_SQL = """
@@ -96,7 +97,15 @@ def city_file_preview(spark: SparkSession, folder: str) -> DataFrame:
     return _lines(spark, folder).select("line_id", "line").limit(10)
 
 
-def load_city_files(spark: SparkSession, lines: DataFrame, table_path: str, rejects_path: str,
+def _load(spark: SparkSession, lines: DataFrame, table_path: str, rejects_path: str, order: tuple[str, ...], preview: int) -> DataFrame:
+    """Print ``preview`` raw lines, write bad lines to ``rejects_path``, append the others' cells and return all cells."""
+    lines.select("line_id", "line").show(preview, truncate=False)
+    write_table(cities.rejected_lines(lines), rejects_path)
+    write_table(cities.line_cells(lines, carry=("line_id", *order)), table_path, mode="append")
+    return spark.read.parquet(table_path)
+
+
+def load_city_lines(spark: SparkSession, lines: DataFrame, table_path: str, rejects_path: str,
                     preview: int = 10) -> DataFrame:
     """Load city lines into the cell table at ``table_path``; return the current table.
 
@@ -105,17 +114,22 @@ def load_city_files(spark: SparkSession, lines: DataFrame, table_path: str, reje
     table back with the newest cell winning. Writing the same lines again adds only
     copies of existing versions, so the current table does not change.
     """
-    lines.select("line_id", "line").show(preview, truncate=False)
-    write_table(cities.rejected_lines(lines), rejects_path)
-    cells = cities.line_cells(lines, carry=("line_id", "line_no", "loaded_at"))
-    write_table(cells, table_path, mode="append")
-    return cities.upsert_state(spark.read.parquet(table_path))
+    return cities.upsert_state(_load(spark, lines, table_path, rejects_path, cities.LOAD_ORDER, preview))
+
+
+def load_city_files(spark: SparkSession, paths: str | list[str], table_path: str, rejects_path: str, preview: int = 10) -> DataFrame:
+    """Load text files of city lines as ``load_city_lines`` does; return one current position row per city.
+
+    Files are loaded in the order of their paths, so later ones replace earlier ones.
+    """
+    cells = _load(spark, read_load_files(spark, paths), table_path, rejects_path, cities.FILE_ORDER, preview)
+    return cities.positions(cells, cities.FILE_ORDER)
 
 
 def city_load_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """All city lines upserted into a fresh city table under the shared folder."""
     root = work_dir(spark, "city-table")
-    return load_city_files(spark, _lines(spark, folder), f"{root}/cells", f"{root}/rejects")
+    return load_city_lines(spark, _lines(spark, folder), f"{root}/cells", f"{root}/rejects")
 
 
 def city_positions_current(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.operators.cities import RECORD_ORDER
 from tessera.plans.changes import CHANGE_DOCUMENTS_SQL, DOCUMENT_INDEX_SQL
 from tessera.plans.windows import WINDOW_MESSAGE_COUNTS_SQL
 from tessera.session import work_dir
@@ -101,6 +102,14 @@ def city_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return table_streams.city_table(spark, f"{root}/cells")
 
 
+def upsert_city_topic(spark: SparkSession, records_stream: DataFrame) -> DataFrame:
+    """Upsert the city lines of a topic's records until drained; return the current city table."""
+    root = work_dir(spark, "city-topic")
+    table_streams.upsert_cities(table_streams.lines_of_records(records_stream), f"{root}/cells", f"{root}/rejects",
+                                f"{root}/checkpoint", order=RECORD_ORDER, drain=True)
+    return table_streams.city_table_of_records(spark, f"{root}/cells")
+
+
 def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Running word counts of text lines arriving as a stream."""
     root = work_dir(spark, "word-stream")

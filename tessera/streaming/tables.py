@@ -15,6 +15,8 @@ from tessera.streaming.runner import start
 
 CELL_LOG_SCHEMA = ("line_id bigint, line_no int, loaded_at timestamp, row_key string, family string, "
                    "qualifier string, value string")
+RECORD_CELL_SCHEMA = ("line_id bigint, timestamp timestamp, offset bigint, partition int, line string, row_key string, "
+                      "family string, qualifier string, value string")
 CITY_REJECT_SCHEMA = "line_id bigint, line string, reason string"
 COUNT_SCHEMA = "word string, count bigint"
 
@@ -22,19 +24,19 @@ COUNT_SCHEMA = "word string, count bigint"
 def lines_of_records(records: DataFrame) -> DataFrame:
     """City lines that arrive as the values of topic records; null values are left out.
 
-    A record's time is its load time, its offset the line number, and ``line_id`` a hash
-    of its position. Works on streams and on tables.
+    Adds ``line`` and ``line_id``, a hash of the record's position. Works on streams and on tables.
     """
     return records.where("value is not null").select(
-        F.xxhash64("topic", "partition", "offset").alias("line_id"), F.col("topic").alias("file_path"),
-        F.col("offset").cast("int").alias("line_no"), F.col("timestamp").alias("loaded_at"), utf8_text("value").alias("line"))
+        "topic", "partition", "offset", "timestamp", utf8_text("value").alias("line"),
+        F.xxhash64("topic", "partition", "offset").alias("line_id"))
 
 
 def upsert_cities(lines_stream: DataFrame, cells_log: str, rejects_log: str, checkpoint: str,
+                  order: tuple[str, ...] = cities.LOAD_ORDER,
                   write: Callable[[DataFrame, int], None] | None = None, **run) -> StreamingQuery:
     """Write each micro-batch's cells and bad lines; the table is the newest cell per key.
 
-    Cells carry their line's (loaded_at, line_no), so the table does not depend on
+    Cells carry their line's ``order`` columns, so the table does not depend on
     batch boundaries, and a replayed batch only adds an identical attempt. ``write``
     (cells, batch id) stores the cells elsewhere, e.g. by a Spark format or with
     ``operators.hooks.write_partitions``; it may see a batch again after a restart.
@@ -44,7 +46,7 @@ def upsert_cities(lines_stream: DataFrame, cells_log: str, rejects_log: str, che
     def on_batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         try:
-            store(cities.line_cells(df, carry=("line_id", "line_no", "loaded_at")), batch_id)
+            store(cities.line_cells(df, carry=("line_id", *order)), batch_id)
             write_batch(cities.rejected_lines(df), rejects_log, batch_id)
         finally:
             df.unpersist()
@@ -57,6 +59,11 @@ def city_table(spark: SparkSession, cells_log: str) -> DataFrame:
     return cities.upsert_state(read_log(spark, cells_log, CELL_LOG_SCHEMA))
 
 
+def city_table_of_records(spark: SparkSession, cells_log: str) -> DataFrame:
+    """Current city table from the cell log of topic records, with the winning record's partition and offset."""
+    return cities.upsert_state(read_log(spark, cells_log, RECORD_CELL_SCHEMA), cities.RECORD_ORDER, ("partition", "offset"))
+
+
 def city_rejects(spark: SparkSession, rejects_log: str) -> DataFrame:
     """Bad city lines set aside so far."""
     return read_log(spark, rejects_log, CITY_REJECT_SCHEMA).drop("batch_id").dropDuplicates(["line_id"])

@@ -38,7 +38,7 @@ def test_cells_round_trip_to_rows(spark, rows):
 def test_loading_twice_changes_nothing(spark, sf001):
     lines = spark.read.parquet(f"{sf001}/city_lines.parquet")
     root = work_dir(spark, "t-city-twice")
-    once = city_jobs.load_city_files(spark, lines, f"{root}/cells", f"{root}/rejects1")
+    once = city_jobs.load_city_lines(spark, lines, f"{root}/cells", f"{root}/rejects1")
     first = as_set(once.collect())
-    twice = city_jobs.load_city_files(spark, lines, f"{root}/cells", f"{root}/rejects2")
+    twice = city_jobs.load_city_lines(spark, lines, f"{root}/cells", f"{root}/rejects2")
     assert as_set(twice.collect()) == first

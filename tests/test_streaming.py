@@ -217,17 +217,17 @@ def test_cities_from_topic_records_through_a_writer(spark, tmp_path):
 
     from tessera.operators import cities
     from tessera.sources.tables import RECORD_SCHEMA
-    from tessera.streaming.tables import lines_of_records, upsert_cities
+    from tessera.streaming.tables import RECORD_CELL_SCHEMA, lines_of_records, upsert_cities
 
-    rows = [(None, v, "cities", 0, i, datetime(2026, 3, 2 + i), 0) for i, v in
+    rows = [(None, v, "cities", 0, i + 2 ** 31, datetime(2026, 3, 2 + i), 0) for i, v in
             enumerate([b"Oslo,10.7,59.9", b"bad line", None, b"Oslo,10.8,59.9", b"Lima,-77,-12"])]
     records = spark.createDataFrame(rows, RECORD_SCHEMA)
     records.write.parquet(str(tmp_path / "in"))
     upsert_cities(lines_of_records(recorded_stream(spark, str(tmp_path / "in"))), "", str(tmp_path / "rejects"),
-                  str(tmp_path / "checkpoint"), available_now=True,
+                  str(tmp_path / "checkpoint"), order=cities.RECORD_ORDER, available_now=True,
                   write=lambda cells, batch: cells.write.format("json").mode("append").save(str(tmp_path / "cells")))
-    stored = spark.read.schema("line_id bigint, line_no int, loaded_at timestamp, row_key string, family string, "
-                               "qualifier string, value string").json(str(tmp_path / "cells"))
-    batch = cities.line_cells(lines_of_records(records), carry=("line_id", "line_no", "loaded_at"))
-    assert same(cities.upsert_state(stored), cities.upsert_state(batch))
-    assert cities.upsert_state(stored).count() == 6
+    stored = spark.read.schema(RECORD_CELL_SCHEMA).json(str(tmp_path / "cells"))
+    table = {(r.row_key, r.qualifier): (r.value, r.offset - 2 ** 31)
+             for r in cities.upsert_state(stored, cities.RECORD_ORDER, ("partition", "offset")).collect()}
+    assert table == {("Oslo", "city_name"): ("Oslo", 3), ("Oslo", "lng"): ("10.8", 3), ("Oslo", "lat"): ("59.9", 3),
+                     ("Lima", "city_name"): ("Lima", 4), ("Lima", "lng"): ("-77", 4), ("Lima", "lat"): ("-12", 4)}

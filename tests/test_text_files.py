@@ -44,8 +44,25 @@ def test_word_count_and_city_load_from_text_files(spark, tmp_path):
     (folder / "a+b 50%.txt").write_text("Oslo,10.7,59.9\nbad line\nLima,-77,-12\n", encoding="utf-8")
     counts = count_words_in_files(spark, str(folder), str(tmp_path / "counts"))
     assert {r["word"]: r["count"] for r in counts.collect()} == {"Oslo,10.7,59.9": 1, "bad": 1, "line": 1, "Lima,-77,-12": 1}
+    (folder / "b").write_text("Oslo,10.8,59.8\n", encoding="utf-8")
     lines = read_load_files(spark, str(folder))
-    assert {r.file_path for r in lines.collect()} == {str(folder / "a+b 50%.txt")}
-    table = load_city_files(spark, lines, str(tmp_path / "cells"), str(tmp_path / "rejects"))
-    assert {r.row_key for r in table.collect()} == {"Oslo", "Lima"}
-    assert [r.line for r in spark.read.parquet(str(tmp_path / "rejects")).collect()] == ["bad line"]
+    assert {r.file_path for r in lines.collect()} == {str(folder / "a+b 50%.txt"), str(folder / "b")}
+    for _ in range(2):  # loading again changes nothing
+        table = load_city_files(spark, [str(folder)], str(tmp_path / "cells"), str(tmp_path / f"rejects-{_}"))
+        assert {tuple(r) for r in table.collect()} == {("Oslo", "Oslo", "10.8", "59.8"), ("Lima", "Lima", "-77", "-12")}
+    assert [r.line for r in spark.read.parquet(str(tmp_path / "rejects-1")).collect()] == ["bad line"]
+
+
+def test_byte_order_marks_are_kept(spark, tmp_path):
+    """With and without a last line feed, in a file of many splits, and with CR before LF."""
+    rows = [f"line {i}" for i in range(2000)]
+    texts = {"a": "\ufeffone\ntwo\n", "b": "\ufeffone\ntwo", "c": "one\ntwo", "d": "\ufeff" + "\n".join(rows) + "\n", "e": "\ufeffx\r\ny\r\n", "f": "\ufeff\n"}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = {(r.file_path[-1], r.line_no): r.line for r in read_text_lines(spark, str(tmp_path)).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == {(name, i + 1): line for name, text in texts.items() for i, line in enumerate(text.replace("\r", "").removesuffix("\n").split("\n"))}
