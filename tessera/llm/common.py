@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tessera.session import work_dir
+from tessera.sinks.tables import stored as stored
 
 SHINGLE_WORDS = 5
 FREQUENT_KEYS = 100_000
@@ -63,17 +63,6 @@ def row_key(*columns: Column) -> Column:
     return F.struct(F.xxhash64(*columns).alias("a"), F.xxhash64(F.lit(1), *columns[::-1]).alias("b"))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder below ``spark.checkpoint.dir`` and read it back.
-
-    This cuts lineage in a way that survives lost executors, keeps a result from being
-    computed twice, and tells Spark its true size, from which it chooses the joins.
-    """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def token_bytes(token: str) -> bytes:
     """The bytes that a token of a byte-level vocabulary stands for.
 

@@ -246,6 +246,7 @@ def test_near_duplicates_form_classes(spark):
 
 @pytest.mark.parametrize("crowd", [30, 130])
 def test_small_pair_in_a_bucket_of_many_others(spark, monkeypatch, crowd):
+    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 50)
     monkeypatch.setattr(near_dedup, "_buckets", lambda texts, weights: texts.select("key", F.lit(1).cast("bigint").alias("bucket")).distinct())
     base, pair = prose(1, 200), prose(2, 200)
     texts = [" ".join([*base, *prose(100 + i, 2)]) for i in range(crowd)] + [" ".join([*pair, x]) for x in ("one", "two")]
@@ -253,6 +254,33 @@ def test_small_pair_in_a_bucket_of_many_others(spark, monkeypatch, crowd):
     assert classes == {**dict.fromkeys(range(crowd), 0), crowd: crowd, crowd + 1: crowd}
 
 
+@pytest.mark.parametrize("two_blocks", [False, True])
+def test_joining_links_equal_comparing_all_pairs(monkeypatch, two_blocks):
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 7)
+    draw = np.random.default_rng(2)
+    joined = 0
+    for _ in range(60):
+        base = {int(v): float(draw.choice([1, 1.25, 2, 2.5])) for v in draw.integers(0, 60, 25)}
+        texts = [{v: w if draw.random() > 0.1 else w + 1 for v, w in base.items() if draw.random() > 0.06} for _ in range(12)]
+        root, left = draw.integers(0, 9, 12), (np.arange(12) < 5) | (not two_blocks)
+        alike = {(i, j) for i in range(12) for j in range(12) if root[i] != root[j] and left[i] and (not two_blocks or not left[j])
+                 for both in [sum(min(w, texts[j].get(v, 0)) for v, w in texts[i].items())]
+                 if both >= 0.8 * (sum(texts[i].values()) + sum(texts[j].values()) - both)}
+        links = near_dedup.joining_links(np.repeat(np.arange(12), [len(t) for t in texts]), np.array([v for t in texts for v in t], np.uint64),
+                                         np.array([w for t in texts for w in t.values()], "f4"), root, left)
+        assert set(links) <= alike
+
+        def classes(pairs):
+            of = list(range(9))
+            for i, j in pairs:
+                of = [of[root[j]] if x == of[root[i]] else x for x in of]
+            return {frozenset(r for r in range(9) if of[r] == x) for x in of}
+
+        assert classes(links) == classes(alike)
+        joined += len(links)
+    assert joined > 50
+
+
 def test_connected_follows_long_chains(spark):
     links = spark.range(40).select(F.struct(F.col("id").alias("a"), F.lit(0).cast("bigint").alias("b")).alias("a"),
                                    F.struct((F.col("id") + 1).alias("a"), F.lit(0).cast("bigint").alias("b")).alias("b"))
