@@ -40,8 +40,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def write_batch(df: DataFrame, log_path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch of a log as a new attempt folder (optionally partitioned)."""
-    w = df.write.mode("errorifexists")
+    """Write one micro-batch of a log as a new attempt folder (optionally partitioned).
+
+    Readers tell finished attempts by their _SUCCESS file, so it is asked for even where a cluster leaves it out.
+    """
+    w = df.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(f"{log_path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
@@ -88,7 +91,7 @@ def compact_log(spark: SparkSession, log_path: str, schema: str) -> None:
     if done:
         through = max(done)
         read_log(spark, log_path, schema).where(F.col("batch_id") <= through) \
-            .write.parquet(f"{log_path}/compacted/through={through}/attempt={uuid.uuid4().hex}")
+            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{log_path}/compacted/through={through}/attempt={uuid.uuid4().hex}")
 
 
 def latest_by_key(log: DataFrame, keys: list[str], order: list[str], carry: list[str]) -> DataFrame:

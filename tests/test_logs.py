@@ -39,3 +39,15 @@ def test_compaction_keeps_every_row_and_is_read_instead(spark, tmp_path):
     assert not any("batch_id=1/" in f for f in read_log(spark, log, SCHEMA).inputFiles())
     compact_log(spark, log, SCHEMA)
     assert ids(spark, log) == before + [(4, 0), (4, 1)]
+
+
+def test_logs_do_not_depend_on_the_cluster_writing_success_files(spark, tmp_path):
+    log, setting = str(tmp_path / "log"), "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    spark.conf.set(setting, "false")
+    try:
+        write_batch(spark.range(3), log, 0)
+        compact_log(spark, log, SCHEMA)
+        write_batch(spark.range(2), log, 1)
+    finally:
+        spark.conf.unset(setting)
+    assert ids(spark, log) == [(0, 0), (0, 1), (0, 2), (1, 0), (1, 1)]
