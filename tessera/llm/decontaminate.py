@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import SHINGLE_WORDS, free_name, hashed, positions, row_key, shingle_hashes, stored, words
+from tessera.llm.common import SHINGLE_WORDS, free_name, hashed, positions, row_key, shingle_hashes, words
+from tessera.sinks.tables import stored
 
 CONTAINMENT = 0.8
 BROADCAST_SKETCH_ROWS = 2_000_000

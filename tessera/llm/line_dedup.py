@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import free_name, positions, stored
+from tessera.llm.common import free_name, positions
+from tessera.sinks.tables import stored
 
 WINDOW_LINES = 3
 # In UTF-8: about 20 English words or 33 Chinese characters.

@@ -24,8 +24,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import coded_words, slices, stored, token_bytes, with_fields
+from tessera.llm.common import coded_words, free_name, slices, token_bytes, with_fields
 from tessera.session import ship_python_code
+from tessera.sinks.tables import stored
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
@@ -182,20 +183,21 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS, group_pieces: int = GRO
     """``pieces`` with sequence_id and offset: each sequence is gapless from 0 and at most ``size`` long.
 
     Needs the columns doc_id, piece and length, with lengths from 1 to ``size``; rows that
-    repeat are packed as separate pieces.
+    repeat are packed as separate pieces. Rows are dealt into groups by their place in the
+    table, so pass a stored one: a lost task then finds the same rows at the same places.
     """
-    groups = max(1, -(-pieces.count() // group_pieces))
+    groups, name = max(1, -(-pieces.count() // group_pieces)), free_name(pieces, "pack_group")
 
     def place(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["length", "doc_id", "piece"], ascending=[False, True, True], kind="stable")
         bins, offsets = best_fit(group["length"].tolist(), size)
-        return group.drop(columns="pack_group").assign(
+        return group.drop(columns=name).assign(
             sequence_id=np.array(bins, "int64") + (int(key[0]) << 40), offset=np.array(offsets, "int64"))
 
     ship_python_code()
     schema = with_fields(pieces.schema, "sequence_id bigint, offset bigint")
-    spread = F.pmod(F.xxhash64("doc_id", "piece", "start", "ids_crc32"), F.lit(groups))
-    return pieces.withColumn("pack_group", spread).groupBy("pack_group").applyInPandas(place, schema)
+    spread = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups))
+    return pieces.withColumn(name, spread).groupBy(name).applyInPandas(place, schema)
 
 
 def pack_documents(documents: DataFrame, definition: str, size: int = SEQUENCE_TOKENS) -> DataFrame:

@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import (alignment, decontaminate, language, licenses, line_dedup, near_dedup, packing, pii, quality,
                          url_filter, whitening)
-from tessera.llm.common import stored
+from tessera.sinks.tables import stored
 from tessera.sources.tables import read_table
 
-# Set the variable to a secret before a real run; the default only makes runs comparable.
-PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "pseudonyms")
-
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain a benchmark item, so that they can be kept out of training."""
@@ -40,8 +38,11 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def private_values(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with personal numbers, dates and addresses replaced by linked pseudonyms."""
-    return pii.pseudonymise(read_table(spark, folder, "documents"), key=PSEUDONYM_KEY)
+    """Every document with personal numbers, dates and addresses replaced by linked pseudonyms.
+
+    The key is the secret in PSEUDONYM_KEY, or else a new one, whose pseudonyms are linked within this run only.
+    """
+    return pii.pseudonymise(read_table(spark, folder, "documents"), key=os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import free_name, positions, stored
+from tessera.llm.common import free_name, positions
+from tessera.sinks.tables import stored
 
 NGRAM = 4
 FEATURES = 1 << 14

@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import free_name, join_counted, row_key, stored
+from tessera.llm.common import free_name, join_counted, row_key
 from tessera.session import ship_python_code
+from tessera.sinks.tables import stored
 
 COMPONENTS = 8
 BATCH_VECTORS = 1000

@@ -167,6 +167,13 @@ def test_packing_is_whole_and_tight(spark):
     assert max(filled.values()) <= 512 and len(filled) <= sum(filled.values()) / 512 * 1.05 + 1
 
 
+def test_packing_deals_repeated_rows_into_groups(spark):
+    pieces = spark.createDataFrame([(None, 0, 7, "x")] * 300 + [(1, 0, 100, "y")], "doc_id bigint, piece int, length bigint, pack_group string")
+    rows = packing.pack(pieces, 100, group_pieces=50).collect()
+    assert len(rows) == 301 and {r.pack_group for r in rows} == {"x", "y"} and len({r.sequence_id >> 40 for r in rows}) > 3
+    assert len({(r.sequence_id, r.offset) for r in rows}) == 301 and max(r.offset + r.length for r in rows) <= 100
+
+
 def test_best_fit_equals_a_plain_search():
     draw = random.Random(5)
     lengths = sorted((draw.randint(1, 100) for _ in range(500)), reverse=True)
