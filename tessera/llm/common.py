@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-
 SHINGLE_WORDS = 5
 FREQUENT_KEYS = 100_000
 SLICE_BYTES = 1 << 24

@@ -58,26 +58,40 @@ def remove_repeated_passages(documents: DataFrame, passage_bytes: int = PASSAGE_
     an empty text. ``removed_lines`` counts each part of a line. A column called
     ``removed_lines`` in the input is replaced.
     """
-    key, starts, lines, runs = (free_name(documents, f"passage_{x}") for x in ("key", "starts", "lines", "runs"))
+    key, starts, cut = (free_name(documents, f"passage_{x}") for x in ("key", "starts", "cut"))
     later = repeated_windows(documents).select(F.col("key").alias(key), F.col("starts").alias(starts))
     columns = [c for c in documents.columns if c.lower() != "removed_lines"]
-    s, line, run = F.col(starts), F.col(lines), F.col(runs)
-    # A run begins at a window that the one before does not reach, and ends with the last window before the next run.
-    begins = F.filter(s, lambda p, i: (i == 0) | (p > F.get(s, i - 1) + WINDOW_LINES))
-    ends = F.transform(F.filter(s, lambda p, i: (i == F.size(s) - 1) | (F.get(s, i + 1) > p + WINDOW_LINES)),
-                       lambda p: F.least(p + WINDOW_LINES, F.size(line)))
-    long_runs = F.filter(F.arrays_zip(begins.alias("begin"), ends.alias("end")), lambda r: F.octet_length(
-        F.array_join(F.slice(line, r["begin"] + 1, r["end"] - r["begin"]), "")) >= passage_bytes)
     joined = documents.select(*columns, _document_key().alias(key)).join(later, key, "left") \
-        .withColumn(lines, F.when(s.isNotNull(), F.split("text", LINE_ENDS))).withColumn(runs, long_runs)
-    # What stays before each run, then what stays after the last.
-    before = F.transform(run, lambda r, i: F.array_join(F.slice(
-        line, F.coalesce(F.get(run, i - 1)["end"], F.lit(0)) + 1, r["begin"] - F.coalesce(F.get(run, i - 1)["end"], F.lit(0))), ""))
-    last = F.get(run, F.size(run) - 1)["end"]
-    left = F.concat(F.array_join(before, ""), F.array_join(F.slice(line, last + 1, F.size(line) - last), ""))
-    # Where the last line goes, so does the line feed before it.
-    text = F.when(last == F.size(line), F.regexp_replace(left, r"\n\z", "")).otherwise(left)
-    removed = F.aggregate(run, F.lit(0), lambda n, r: n + r["end"] - r["begin"])
+        .withColumn(cut, F.when(F.col(starts).isNotNull(), _cut(F.col("text"), F.col(starts), passage_bytes)))
     return joined.select(
-        *[F.when(F.size(run) > 0, text).otherwise(F.col("text")).alias(c) if c == "text" else F.col(c) for c in columns],
-        F.coalesce(removed, F.lit(0)).alias("removed_lines"))
+        *[F.when(F.col(cut)["removed"] > 0, F.col(cut)["text"]).otherwise(F.col("text")).alias(c) if c == "text" else F.col(c) for c in columns],
+        F.coalesce(F.col(cut)["removed"], F.lit(0)).alias("removed_lines"))
+
+
+def _cut(text: Column, starts: Column, passage_bytes: int) -> Column:
+    """What is left of ``text`` without its long runs, and how many lines those have.
+
+    Each step is a function of an array's only element, so that Spark works it out once,
+    however often later steps and filters refer to it.
+    """
+    def long_runs(line: Column, s: Column) -> Column:
+        # A run begins at a window that the one before does not reach, and ends with the last window before the next run.
+        begins = F.filter(s, lambda p, i: (i == 0) | (p > F.get(s, i - 1) + WINDOW_LINES))
+        ends = F.transform(F.filter(s, lambda p, i: (i == F.size(s) - 1) | (F.get(s, i + 1) > p + WINDOW_LINES)),
+                           lambda p: F.least(p + WINDOW_LINES, F.size(line)))
+        return F.filter(F.arrays_zip(begins.alias("begin"), ends.alias("end")), lambda r: F.octet_length(
+            F.array_join(F.slice(line, r["begin"] + 1, r["end"] - r["begin"]), "")) >= passage_bytes)
+
+    def rest(line: Column, run: Column) -> Column:
+        # What stays before each run, then what stays after the last.
+        before = F.transform(run, lambda r, i: F.array_join(F.slice(
+            line, F.coalesce(F.get(run, i - 1)["end"], F.lit(0)) + 1, r["begin"] - F.coalesce(F.get(run, i - 1)["end"], F.lit(0))), ""))
+        last = F.get(run, F.size(run) - 1)["end"]
+        left = F.concat(F.array_join(before, ""), F.array_join(F.slice(line, last + 1, F.size(line) - last), ""))
+        # Where the last line goes, so does the line feed before it.
+        return F.struct(F.when(last == F.size(line), F.regexp_replace(left, r"\n\z", "")).otherwise(left).alias("text"),
+                        F.aggregate(run, F.lit(0), lambda n, r: n + r["end"] - r["begin"]).alias("removed"))
+
+    split = F.array(F.struct(F.split(text, LINE_ENDS).alias("lines"), starts.alias("starts")))
+    with_runs = F.transform(split, lambda d: F.struct(d["lines"].alias("lines"), long_runs(d["lines"], d["starts"]).alias("runs")))
+    return F.get(F.transform(with_runs, lambda d: rest(d["lines"], d["runs"])), 0)
