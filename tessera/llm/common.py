@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 SHINGLE_WORDS = 5
 FREQUENT_KEYS = 100_000
-SLICE_BYTES = 1 << 24
+SLICE_BYTES = 1 << 23
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 VISIBLE_BYTES = {chr(b): b for b in _PRINTABLE} | {chr(0x100 + i): b for i, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
 
