@@ -59,9 +59,9 @@ def measure_hot_keys(source: DataFrame, keys: list[str], order: list[str], hot_s
     return source.sparkSession.createDataFrame(cuts.collect(), cuts.schema)
 
 
-def _cuts_below(cuts: Column, position: Column) -> Column:
-    """How many of the sorted ``cuts`` lie below ``position``, by binary search."""
-    steps = F.array(*[F.lit(1 << i) for i in reversed(range(MAX_CHUNKS.bit_length()))])
+def count_below(cuts: Column, position: Column, most: int = (1 << 30) - 1) -> Column:
+    """How many of the sorted ``cuts`` (``most`` at most) lie below ``position``, by binary search."""
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(most.bit_length()))])
     return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(cuts, n + step - 1) < position, n + step).otherwise(n))
 
 
@@ -70,7 +70,7 @@ def assign_chunks(df: DataFrame, keys: list[str], order: list[str], hot_keys: Da
     if hot_keys is None:
         return df.withColumn("chunk", F.lit(0)).withColumn("_hot", F.lit(False))
     return df.join(F.broadcast(hot_keys), keys, "left").withColumn("_hot", F.col("_cuts").isNotNull()) \
-        .withColumn("chunk", F.when(F.col("_hot"), _cuts_below(F.col("_cuts"), F.struct(*order))).otherwise(0)).drop("_cuts")
+        .withColumn("chunk", F.when(F.col("_hot"), count_below(F.col("_cuts"), F.struct(*order), MAX_CHUNKS)).otherwise(0)).drop("_cuts")
 
 
 def number_rows(df: DataFrame, keys: list[str], order: list[str], hot_keys: DataFrame | None,

@@ -81,6 +81,16 @@ def read_log(spark: SparkSession, log_path: str, schema: str) -> DataFrame:
     return log
 
 
+def read_batch(spark: SparkSession, log_path: str, schema: str, batch_id: int) -> DataFrame:
+    """What one micro-batch wrote, found without listing the others; an empty table before batch 0."""
+    if batch_id < 0:
+        return spark.createDataFrame([], schema)
+    attempts = _finished(spark, f"{log_path}/batch_id={batch_id}/attempt=*")
+    if not attempts:
+        raise FileNotFoundError(f"{log_path} has no finished batch {batch_id}")
+    return spark.read.schema(schema).parquet(attempts[0])
+
+
 def compact_log(spark: SparkSession, log_path: str, schema: str) -> None:
     """Merge all finished batches into one folder, so that reads stay cheap as batches add up.
 

@@ -17,6 +17,7 @@ SCHEMAS = {
                   "visit_time timestamp, received_at timestamp"),
     "change_records": RECORD_SCHEMA,
     "message_records": RECORD_SCHEMA,
+    "message_deliveries": RECORD_SCHEMA + ", delivered_at timestamp",
     "corpus_lines": "line_id bigint, file_path string, line_no int, line string",
     "city_lines": "line_id bigint, file_path string, line_no int, loaded_at timestamp, line string",
     "score_cells": "row_key string, family string, qualifier string, value binary, version bigint",

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["visit_log", "change_records", "message_records", "corpus_lines", "city_lines", "score_cells"]
+TABLES = ["visit_log", "change_records", "message_records", "message_deliveries", "corpus_lines", "city_lines", "score_cells"]
 
 
 def normalize(v):
