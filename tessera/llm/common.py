@@ -78,6 +78,7 @@ def slices(batch: pa.RecordBatch, column: int, size: int = SLICE_BYTES) -> Itera
         if end > start:
             yield batch.slice(start, end - start)
         start = end
+    pa.default_memory_pool().release_unused()  # Python workers live on, also while other tasks need the memory
 
 
 def coded_words(lists: pa.ListArray) -> tuple[pa.StringArray, np.ndarray, np.ndarray]:
