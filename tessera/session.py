@@ -14,6 +14,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+ARROW_BATCH_BYTES = 1 << 23
+
 _LOCAL_FALLBACK: dict[int, str] = {}
 
 
@@ -81,13 +83,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def ship_python_code() -> None:
-    """Send this package's Python functions to workers by value.
+    """Send this package's Python functions to workers by value, and rows in small batches.
 
     The few operators that run Python on executors (pandas summaries, stateful
     processors) then work without installing the package on every node.
+    Batches are bounded in bytes, so that long texts do not fill a worker's memory.
     """
     from pyspark import cloudpickle
 
     import tessera
 
     cloudpickle.register_pickle_by_value(tessera)
+    SparkSession.active().conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BATCH_BYTES))
