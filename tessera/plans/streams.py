@@ -16,7 +16,7 @@ from tessera.plans.changes import CHANGE_DOCUMENTS_SQL, DOCUMENT_INDEX_SQL
 from tessera.plans.windows import WINDOW_MESSAGE_COUNTS_SQL
 from tessera.session import work_dir
 from tessera.sources.records import recorded_stream, table_stream
-from tessera.sources.tables import SCHEMAS
+from tessera.sources.tables import SCHEMAS, table_pattern
 from tessera.streaming import tables as table_streams
 from tessera.streaming import topics
 
@@ -43,7 +43,7 @@ STREAM_WINDOW_COUNTS_SQL = ("SELECT topic, window_start, window_end, messages FR
 
 
 def _records(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return recorded_stream(spark, folder, file_glob=f"{name}.parquet")
+    return recorded_stream(spark, table_pattern(folder, name))
 
 
 def run_topic_tail(spark: SparkSession, records_stream: DataFrame, topics_list: list[str] | None = None,
@@ -82,7 +82,7 @@ def change_index_requests(spark: SparkSession, folder: str) -> DataFrame:
     root = work_dir(spark, "index-requests")
     topics.send_requests(_records(spark, folder, "change_records"), "parquet", f"{root}/checkpoint", f"{root}/rejects",
                          path=f"{root}/requests", drain=True)
-    return spark.read.parquet(f"{root}/requests").distinct()
+    return topics.sent_requests(spark, f"{root}/requests")
 
 
 def stream_record_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +96,7 @@ def stream_record_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def city_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """City lines streamed into the city table micro-batch by micro-batch."""
     root = work_dir(spark, "city-stream")
-    lines = table_stream(spark, folder, SCHEMAS["city_lines"], file_glob="city_lines.parquet")
+    lines = table_stream(spark, table_pattern(folder, "city_lines"), SCHEMAS["city_lines"])
     table_streams.upsert_cities(lines, f"{root}/cells", f"{root}/rejects", f"{root}/checkpoint",
                                 drain=True)
     return table_streams.city_table(spark, f"{root}/cells")
@@ -113,6 +113,6 @@ def upsert_city_topic(spark: SparkSession, records_stream: DataFrame) -> DataFra
 def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Running word counts of text lines arriving as a stream."""
     root = work_dir(spark, "word-stream")
-    lines = table_stream(spark, folder, SCHEMAS["corpus_lines"], file_glob="corpus_lines.parquet")
+    lines = table_stream(spark, table_pattern(folder, "corpus_lines"), SCHEMAS["corpus_lines"])
     table_streams.count_words(lines, f"{root}/counts", f"{root}/checkpoint", drain=True)
     return table_streams.current_counts(spark, f"{root}/counts")

@@ -31,23 +31,14 @@ def topic_stream(spark: SparkSession, bootstrap_servers: str, topics: list[str],
                                     "timestamp", "timestampType")
 
 
-def recorded_stream(spark: SparkSession, path: str, file_glob: str | None = None,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+def recorded_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of records from parquet files landing in ``path`` (earliest first)."""
-    reader = spark.readStream.schema(RECORD_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return table_stream(spark, path, RECORD_SCHEMA, max_files_per_trigger)
 
 
-def table_stream(spark: SparkSession, path: str, schema: str, file_glob: str | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of rows of any parquet table whose files land in ``path``."""
+def table_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of rows of any parquet table whose files land in ``path``, a folder or a pattern."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)

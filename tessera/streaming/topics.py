@@ -15,6 +15,7 @@ from tessera.streaming.runner import append, start
 
 ENVELOPE_SCHEMA = "topic string, partition int, offset bigint, envelope string"
 DOCUMENT_SCHEMA = "doc_id string, before string, after string, partition int, offset bigint"
+REQUEST_SCHEMA = "partition int, offset bigint, index string, type string, id string, before string, after string"
 REJECT_SCHEMA = "topic string, partition int, offset bigint, raw string, reason string"
 
 
@@ -71,6 +72,11 @@ def send_requests(records_stream: DataFrame, output: str, checkpoint: str, rejec
     return requests, append(changes.rejects(records_stream), rejects, f"{checkpoint}/rejects", **run)
 
 
+def sent_requests(spark: SparkSession, path: str) -> DataFrame:
+    """Each request that was sent to parquet files in the folder ``path``, once."""
+    return spark.read.schema(REQUEST_SCHEMA).parquet(path).distinct()
+
+
 def index_changes(records_stream: DataFrame, index_log: str, rejects_log: str, checkpoint: str,
                   transform: Callable[[DataFrame], DataFrame] | None = None,
                   write: Callable[[DataFrame, int], None] | None = None, **run) -> StreamingQuery:

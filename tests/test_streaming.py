@@ -231,3 +231,17 @@ def test_cities_from_topic_records_through_a_writer(spark, tmp_path):
              for r in cities.upsert_state(stored, cities.RECORD_ORDER, ("partition", "offset")).collect()}
     assert table == {("Oslo", "city_name"): ("Oslo", 3), ("Oslo", "lng"): ("10.8", 3), ("Oslo", "lat"): ("59.9", 3),
                      ("Lima", "city_name"): ("Lima", 4), ("Lima", "lng"): ("-77", 4), ("Lima", "lat"): ("-12", 4)}
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_streamed_tables_may_be_folders_of_files(spark, files):
+    from datetime import datetime
+
+    from tessera.plans import streams as stream_jobs
+
+    rows = [(None, b'{"before": null, "after": {"ref": 1}, "ts_ms": %d}' % i, "db", 0, i, datetime(2026, 3, 2), 0) for i in range(6)]
+    folder = work_dir(spark, "t-table-folder")
+    spark.createDataFrame(rows, RECORD_SCHEMA).repartition(files).write.parquet(f"{folder}/change_records.parquet")
+    spark.createDataFrame(rows, RECORD_SCHEMA).write.parquet(f"{folder}/other_records.parquet")
+    assert sorted(r.id for r in stream_jobs.change_index_requests(spark, folder).collect()) == list("012345")
+    assert stream_jobs.topic_tail(spark, folder).count() == 6
