@@ -2,10 +2,10 @@
 
 Each record gets the micro-batch's processing time and falls into the sliding windows
 covering it. Windows are the grouping keys of a ``transformWithStateInPandas``
-operator: a window's messages accumulate in list state, and a processing-time timer at
-the window's end emits the fold and clears the state. Timers fire on the clock, so an
-idle stream still closes its windows. Different windows are different keys and run in
-parallel; one window holds what arrived during its length.
+operator: a window's messages accumulate in list state, joined to one text per micro-batch,
+and a processing-time timer at the window's end emits the fold and clears the state. Timers
+fire on the clock, so an idle stream still closes its windows. Different windows are different
+keys and run in parallel; one window holds what arrived during its length.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from tessera.functions.text import utf8_text
 from tessera.session import ship_python_code
 from tessera.streaming.runner import append
 
-ITEM_SCHEMA = "seen_ms bigint, partition int, offset bigint, m string"
+PART_SCHEMA = "seen_ms bigint, n bigint, text string"
 OUTPUT_SCHEMA = "window_start timestamp, window_end timestamp, n bigint, folded string"
 
 
@@ -36,23 +36,23 @@ class WindowFolder(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.items = handle.getListState("items", ITEM_SCHEMA)
+        self.parts = handle.getListState("parts", PART_SCHEMA)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         start_ms = int(key[0])
-        for pdf in rows:
-            self.items.appendList(list(pdf[["seen_ms", "partition", "offset", "m"]].itertuples(index=False,
-                                                                                                 name=None)))
+        # A micro-batch sees all its messages at one time, so they stand together in the fold.
+        messages = pd.concat(rows).sort_values(["partition", "offset", "m"])
+        self.parts.appendValue((int(messages["seen_ms"].iloc[0]), len(messages), "".join(messages["m"])))
         self.handle.registerTimer(start_ms + self.length_ms)
         yield from ()
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         start_ms = int(key[0])
-        items = sorted(self.items.get())
-        self.items.clear()
-        if items:
-            n = len(items)
-            folded = self.prefix * (n - 1) + "".join(m for _, _, _, m in items)
+        parts = sorted(self.parts.get())
+        self.parts.clear()
+        if parts:
+            n = sum(count for _, count, _ in parts)
+            folded = self.prefix * (n - 1) + "".join(text for _, _, text in parts)
             yield pd.DataFrame({"window_start": [pd.Timestamp(start_ms, unit="ms")],
                                 "window_end": [pd.Timestamp(start_ms + self.length_ms, unit="ms")],
                                 "n": [n], "folded": [folded]})
