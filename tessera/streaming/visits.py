@@ -5,8 +5,8 @@ the next steps of the anchors of the users that batch touched. A visit arriving
 lands in its place in the user's order; only anchors up to three visits before it can
 change. So a batch reads a recent suffix of the log -- every visit from ``lookback_days``
 before its earliest visit on, which is a suffix of each user's sequence, so look-ahead
-inside it is complete -- and only users with fewer than three visits in that suffix
-before their first new visit are read in full. The result view keeps, per anchor, the
+inside it is complete -- and earlier days only for users with fewer than three visits in
+that suffix before their first new visit. The result view keeps, per anchor, the
 newest computation.
 """
 
@@ -24,6 +24,8 @@ from tessera.streaming.runner import start
 STEPS_SCHEMA = ("user_id bigint, visit_id bigint, url_1 string, url_2 string, url_3 string, "
                 "cost_1 int, cost_2 int, cost_3 int")
 LOG_SCHEMA = SCHEMAS["visit_log"] + ", day int"
+# What the look-ahead needs of a visit.
+COLUMNS = ["user_id", "visit_id", "url", "cost", "visit_time"]
 
 
 def _day(col: str = "visit_time"):
@@ -43,19 +45,20 @@ def follow_anchors(visits_stream: DataFrame, visits_log: str, steps_log: str, ch
             low = df.agg(F.min("day")).first()[0]
             if low is None:
                 return
-            log = read_log(spark, visits_log, LOG_SCHEMA).drop("batch_id")
-            recent = log.where(F.col("day") >= low - lookback_days).join(first, "user_id")
+            log = read_log(spark, visits_log, LOG_SCHEMA).select("day", *COLUMNS)
+            is_recent = F.col("day") >= low - lookback_days
+            # The recent visits feed several branches of the plans below; keep them for this batch.
+            recent = log.where(is_recent).join(first, "user_id").persist()
             before = F.struct("visit_time", "visit_id") < F.col("k0")
             short = (recent.groupBy("user_id").agg(F.count_distinct(F.when(before, F.col("visit_id"))).alias("n"))
                      .where(F.col("n") < steps).select("user_id"))
-            full = log.join(short, "user_id", "left_semi")
-            suffix = recent.drop("k0").join(short, "user_id", "left_anti")
-            # The history feeds several branches of the look-ahead plan; keep it for this batch.
-            history = suffix.unionByName(full).drop("day").persist()
+            earlier = log.where(~is_recent).join(short, "user_id", "left_semi").persist()
             try:
+                history = recent.select(*COLUMNS).unionByName(earlier.select(*COLUMNS))
                 write_batch(visits.next_steps(history, anchor_url, steps), steps_log, batch_id)
             finally:
-                history.unpersist()
+                earlier.unpersist()
+                recent.unpersist()
         finally:
             df.unpersist()
 

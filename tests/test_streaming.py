@@ -172,6 +172,27 @@ def test_anchor_stream_revises_late_visits_and_sparse_users(spark):
     assert len(got) == 4
 
 
+def test_anchor_stream_reads_a_visit_of_the_log_once_per_batch(spark, monkeypatch):
+    from datetime import datetime, timedelta
+
+    from tessera.streaming import visits as visit_streams
+
+    reads, read = spark.sparkContext.accumulator(0), visit_streams.read_log
+
+    @F.udf("boolean")
+    def counted(_):
+        reads.add(1)
+        return True
+
+    monkeypatch.setattr(visit_streams, "read_log", lambda *args: read(*args).where(counted("visit_id")))
+    rows = [(i, i % 7, "a", 1, 1, datetime(2026, 3, 2) + timedelta(hours=i), datetime(2026, 3, 20)) for i in range(100)]
+    root = work_dir(spark, "t-anchor-reads")
+    spark.createDataFrame(rows, SCHEMAS["visit_log"]).coalesce(1).write.parquet(f"{root}/in")
+    visit_streams.follow_anchors(table_stream(spark, f"{root}/in", SCHEMAS["visit_log"]), f"{root}/visits", f"{root}/steps",
+                                 f"{root}/ck", available_now=True)
+    assert reads.value == 100
+
+
 def test_topic_list_tail_equals_filtered_envelopes(spark, sf001):
     from tessera.operators import records as record_ops
     from tessera.plans import streams as stream_jobs
