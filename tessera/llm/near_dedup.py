@@ -1,10 +1,13 @@
 """Group near-duplicate documents: consistent weighted sampling over TF-IDF shingles.
 
 Texts that are equal are one text from the start. Every text becomes a bag of five-word
-shingles, weighted by their count and by how rare they are. Improved consistent weighted
-sampling draws a signature of samples that agree as often as the bags are similar.
+shingles, weighted by their count and by how few documents have them. Improved consistent
+weighted sampling draws a signature of samples that agree as often as the bags are similar.
 Signatures are cut into bands; texts that share a band are candidates.
 
+Every shingle's documents are counted. Texts are dealt into groups by hash; each group sends its
+distinct shingles to the tasks that count a range of hashes, and gets their rarities back.
+
 A bucket of candidates is not expanded into pairs at once. Each bucket picks a hub, the member
 with the most neighbours; every member is compared with it by the exact weighted Jaccard
 similarity, and links join texts into classes. Buckets that still hold several classes are
@@ -32,19 +35,22 @@ BANDS, BAND_SAMPLES = 20, 5
 # Texts of a block, and shingles that are multiplied at a time.
 BLOCK_TEXTS = 1000
 BLOCK_SHINGLES = 2048
-COMMON = 0.01
-# Rare shingles weigh up to this much more than common ones. A wide range would split large
-# groups of near copies: their shared shingles are common because the group is large.
+# A shingle of one document weighs this much more than one that all have. A wide range would split
+# large groups of near copies: their shared shingles are common because the group is large.
 RARITY = 0.25
-# Shingles of a chunk, in which common ones are looked for, and bytes of the texts taken at a time.
-CHUNK_SHINGLES = 4_000_000
-BAG_BYTES = 1 << 20
+# Rarity is rounded to so many steps, less than a doubling of the documents each in corpora of up to 2^32.
+STEPS = 32
+# Bytes of the texts taken at a time, and of a group of texts whose shingles are counted together.
+BAG_BYTES = 1 << 18
+GROUP_BYTES = 1 << 22
 # A shingle's hash shares 64 bits with the number of its text in its Arrow batch, which has far fewer than 2^20 rows.
 HASH_BITS = 44
 DRAWS = 1 << 12
 BROADCAST_KEYS = 1_000_000
-COUNTED = "value bigint, n bigint"
-SIGNED = "key struct<a:bigint,b:bigint>, bands array<bigint>"
+GROUPED = "a bigint, b bigint, text string, n bigint"
+COUNTED = "part int, range int, value binary, n binary"
+RATED = "part int, range int, steps binary"
+SIGNED = "a bigint, b bigint, bands array<bigint>, steps binary"
 
 
 def _shingles(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -79,62 +85,79 @@ def _counted(value: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return both & np.uint64((1 << HASH_BITS) - 1), (both >> bits).astype(np.int64), np.diff(np.r_[first, len(value)])
 
 
-class Weights:
-    """Shingle weights: count times one plus a share of ``RARITY`` that grows as the shingle gets rarer."""
+def rarity_steps(documents: np.ndarray, total: int) -> np.ndarray:
+    """How rare shingles are that so many of ``total`` documents have: from 0 (all) to ``STEPS`` (one), by the logarithm."""
+    return np.rint(STEPS * (1 - np.log(documents) / np.log(max(total, 2)))).astype("u1")
+
+
+def weights(steps: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """Shingle weights: the count in the text, times one plus the share of ``RARITY`` that ``steps`` give."""
+    return (1 + RARITY / STEPS * steps) * count
+
 
-    def __init__(self, common: dict[int, float]):
-        """``common``: the share of documents that have a shingle, where it is ``COMMON`` or more."""
-        self.keys = np.array(sorted(common), np.uint64)
-        shares = np.array([common[int(k)] for k in self.keys])
-        self.rarity = 1 + RARITY * np.log(1 / np.clip(shares, COMMON, 1)) / np.log(1 / COMMON)
+def _cut(values: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
+    """The bytes of ``values``, cut into pieces that end there."""
+    offsets = np.r_[0, ends].astype("i4") * np.int32(values.itemsize)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
 
-    def __call__(self, value: np.ndarray, count: np.ndarray) -> np.ndarray:
-        weight = np.full(len(value), 1 + RARITY)
-        if len(self.keys):
-            at = np.minimum(np.searchsorted(self.keys, value), len(self.keys) - 1)
-            known = self.keys[at] == value
-            weight[known] = self.rarity[at[known]]
-        return weight * count
 
+def _once(texts: pa.Table) -> pa.Table:
+    """One row of each text, with the number ``n`` of its documents."""
+    found = texts.append_column("at", pa.array(np.arange(len(texts)))).group_by(["a", "b"]).aggregate([("at", "min"), ("n", "sum")])
+    return texts.take(found["at_min"]).set_column(texts.column_names.index("n"), "n", found["n_sum"])
 
-def common_shingles(documents: DataFrame) -> dict[int, float]:
-    """Shingles in at least ``COMMON`` of the documents, with that share.
 
-    First, each chunk of documents names the shingles in at least a quarter of that share of
-    it. One that is common in the corpus misses at most that quarter, so few are left to count
-    exactly: at most 4/3 / ``COMMON`` times as many as an average document has. Shares
-    therefore do not depend on how documents are spread over files.
+def signatures(documents: DataFrame) -> DataFrame:
+    """(a, b, bands, steps) for every different text that has shingles; a and b are the fields of its key.
+
+    ``steps`` has a byte for each distinct shingle, in the order of ``_counted``: its rarity among all documents.
     """
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk, documents = [], 0
-        for batch, value, _, _ in _bags(batches, 0):
-            chunk.append(value)
-            documents += batch.num_rows
-            if sum(map(len, chunk)) >= CHUNK_SHINGLES:
-                yield _frequent(chunk, COMMON / 4 * documents)
-                chunk, documents = [], 0
-        if chunk:
-            yield _frequent(chunk, COMMON / 4 * documents)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, value, _, _ in _bags(batches, 0):
-            at = np.minimum(np.searchsorted(named, value), len(named) - 1)
-            yield _frequent([value[named[at] == value]], 1)
-
-    def most(found: DataFrame, share: float) -> list:
-        return found.groupBy("value").agg(F.sum("n").alias("n")).where(F.col("n") >= share * total).collect()
-
-    total, texts = documents.count(), documents.select("text")
-    named = np.array(sorted(r["value"] & 0xFFFFFFFFFFFFFFFF for r in most(texts.mapInArrow(name, COUNTED), COMMON * 3 / 4)), np.uint64)
-    rows = most(texts.mapInArrow(count, COUNTED), COMMON) if len(named) else []
-    return {r["value"] & 0xFFFFFFFFFFFFFFFF: r["n"] / total for r in rows}
-
-
-def _frequent(values: list[np.ndarray], least: float) -> pa.RecordBatch:
-    """The values that occur at least so many times, with that number."""
-    value, n = np.unique(np.concatenate(values), return_counts=True)
-    keep = n >= least
-    return pa.RecordBatch.from_arrays([pa.array(value[keep].view(np.int64)), pa.array(n[keep].astype(np.int64))], names=["value", "n"])
+    size = documents.agg(F.count("*").alias("n"), F.sum(F.octet_length("text") + 16).alias("bytes")).first()
+    total, parts = size["n"], (size["bytes"] or 0) // GROUP_BYTES + 1
+    # What is left of a hash within its range takes 32 bits or fewer.
+    low = np.uint64(HASH_BITS - max(HASH_BITS - 32, (parts >> 2).bit_length()))
+    ready = []
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _once(pa.Table.from_batches([batch])).combine_chunks().to_batches()
+
+    def bags(texts: pa.Table) -> list:
+        return list(_bags(_once(texts).combine_chunks().to_batches(), texts.column_names.index("text")))
+
+    def count(texts: pa.Table) -> pa.Table:
+        found = bags(texts)
+        value, at = np.unique(np.concatenate([v for _, v, _, _ in found]), return_inverse=True)
+        n = np.bincount(at, np.concatenate([batch["n"].to_numpy()[owner] for batch, _, owner, _ in found]), len(value))
+        ranges, first = np.unique(value >> low, return_index=True)
+        ends = np.r_[first[1:], len(value)][:len(first)]
+        return pa.table([pa.array(np.full(len(ends), texts["part"][0].as_py(), "i4")), pa.array(ranges.astype("i4")),
+                         _cut((value & ((np.uint64(1) << low) - np.uint64(1))).astype("u4"), ends), _cut(n.astype("u4"), ends)],
+                        names=["part", "range", "value", "n"])
+
+    def rate(shingles: pa.Table) -> pa.Table:
+        value, n = (np.frombuffer(b"".join(shingles[c].to_pylist()), "u4") for c in ("value", "n"))
+        _, at = np.unique(value, return_inverse=True)
+        ends = np.cumsum(pc.binary_length(shingles["value"]).to_numpy()) // 4
+        return shingles.select(["part", "range"]).append_column("steps", _cut(rarity_steps(np.bincount(at, n)[at], total), ends))
+
+    def sign(texts: pa.Table, rated: pa.Table) -> pa.Table:
+        if not ready:
+            ready.append(Sampler())
+        found, steps = bags(texts), np.frombuffer(b"".join(rated.sort_by("range")["steps"].to_pylist()), "u1")
+        at, start, signed = np.unique(np.concatenate([v for _, v, _, _ in found]), return_inverse=True)[1], 0, []
+        for batch, value, owner, count in found:
+            step, start = steps[at[start:start + len(value)]], start + len(value)
+            owners, bands = ready[0].bands(value, owner, step, count)
+            rows = batch.select(["a", "b"]).take(pa.array(owners))
+            signed.append(pa.table([*rows.columns, pa.array(list(bands.view(np.int64)), pa.list_(pa.int64())),
+                                    _cut(step, np.searchsorted(owner, owners, "right"))], names=["a", "b", "bands", "steps"]))
+        return pa.concat_tables(signed)
+
+    texts = documents.select("key.*", "text", F.lit(1).cast("bigint").alias("n")).mapInArrow(thin, GROUPED) \
+        .withColumn("part", F.pmod("a", F.lit(parts)).cast("int"))
+    rated = texts.groupBy("part").applyInArrow(count, COUNTED).groupBy("range").applyInArrow(rate, RATED)
+    return texts.groupBy("part").cogroup(rated.groupBy("part")).applyInArrow(sign, SIGNED)
 
 
 class Sampler:
@@ -147,28 +170,29 @@ class Sampler:
         self.log_c = np.log(draw.gamma(2, 1, (samples, DRAWS)))
         self.shift = draw.random((samples, DRAWS))
         self.odd = draw.integers(0, 1 << 63, samples, np.uint64) * np.uint64(2) + np.uint64(1)
-        self.usual = np.stack([self._rank(i, slice(None), np.log(1 + RARITY)) for i in range(samples)])
+        # For shingles that a text has once: a row for each step of rarity.
+        log_weight = np.log(weights(np.arange(STEPS + 1), 1))[:, None]
+        self.usual = np.stack([self._rank(i, slice(None), log_weight).ravel() for i in range(samples)])
 
     def _rank(self, i: int, at, log_weight) -> np.ndarray:
-        """The sampled values as integers of the same order, in the upper half of 64 bits."""
+        """The sampled values as integers of the same order."""
         r, shift = self.r[i, at], self.shift[i, at]
         value = self.log_c[i, at] - r * (np.floor(log_weight / r + shift) - shift + 1)
         bits = value.astype(np.float32).view(np.uint32)
-        ordered = np.where(bits >> 31, ~bits, bits | np.uint32(1 << 31))
-        return ordered.astype(np.uint64) << np.uint64(32)
+        return np.where(bits >> 31, ~bits, bits | np.uint32(1 << 31))
 
-    def bands(self, value: np.ndarray, owner: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def bands(self, value: np.ndarray, owner: np.ndarray, steps: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The owners that have a shingle, and for each a row of band hashes."""
         first = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]][:len(owner)])
-        odd = np.flatnonzero(weight != 1 + RARITY)
-        log_odd = np.log(weight[odd])
+        often, row = np.flatnonzero(count > 1), steps.astype(np.int64) * DRAWS
+        log_often = np.log(weights(steps[often], count[often]))
         out = np.zeros((len(first), len(self.odd) // self.band_samples), np.uint64)
         for i in range(len(self.odd) if len(first) else 0):
             mixed = value * self.odd[i]
             at = (mixed >> np.uint64(65 - DRAWS.bit_length())).astype(np.int64)
-            rank = self.usual[i][at]
-            rank[odd] = self._rank(i, at[odd], log_odd)
-            rank |= (mixed >> np.uint64(18)) & np.uint64(0xFFFFFFFF)
+            rank = self.usual[i][row + at]
+            rank[often] = self._rank(i, at[often], log_often)
+            rank = (rank.astype(np.uint64) << np.uint64(32)) | ((mixed >> np.uint64(18)) & np.uint64(0xFFFFFFFF))
             band = out[:, i // self.band_samples]
             band ^= np.minimum.reduceat(rank, first)
             band *= np.uint64(0x9E3779B97F4A7C15)
@@ -180,24 +204,9 @@ def _keyed(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", row_key(F.col("text")))
 
 
-def _buckets(texts: DataFrame, weights: Weights) -> DataFrame:
-    """(key, bucket) for each band that a text shares with another one."""
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampler = Sampler()
-        for batch, value, owner, count in _bags(batches, 1):
-            yield _signed(batch, *sampler.bands(value, owner, weights(value, count)))
-
-    return _shared(texts.select("key", "text").mapInArrow(sign, SIGNED))
-
-
-def _signed(batch: pa.RecordBatch, owner: np.ndarray, bands: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)),
-                                       pa.array(list(bands.view(np.int64)), pa.list_(pa.int64()))], names=["key", "bands"])
-
-
-def _shared(signed: DataFrame) -> DataFrame:
-    rows = stored(signed.select("key", F.posexplode("bands").alias("band", "hash"))
-                  .select("key", F.xxhash64("band", "hash").alias("bucket")).distinct(), "bands")
+def _buckets(texts: DataFrame, bands: str) -> DataFrame:
+    """(key, bucket) for each element of the column ``bands`` that a text shares with another one."""
+    rows = texts.select("key", F.posexplode(bands).alias("band", "hash")).select("key", F.xxhash64("band", "hash").alias("bucket"))
     shared = rows.groupBy("bucket").count().where("count > 1").select("bucket")
     return stored(rows.join(shared, "bucket", "left_semi"), "buckets")
 
@@ -316,21 +325,21 @@ def near_classes(documents: DataFrame) -> DataFrame:
     """(key, root) for every text that is linked to a different one; ``key`` is ``row_key(text)``."""
     ship_python_code()
     texts = _keyed(documents)
-    weights = Weights(common_shingles(texts))
-    buckets = _buckets(texts, weights)
+    signed = stored(signatures(texts).withColumn("key", F.struct("a", "b")).drop("a", "b"), "signed")
+    buckets = _buckets(signed, "bands")
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, value, owner, count in _bags(batches, 1):
-            weight, ends = weights(value, count).astype("f4"), np.searchsorted(owner, np.arange(batch.num_rows + 1))
-            spans = list(zip(ends[:-1], ends[1:], strict=True))
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array([value[a:b].tobytes() for a, b in spans], pa.binary()),
-                pa.array([weight[a:b].tobytes() for a, b in spans], pa.binary())], names=["key", "value", "weight"])
+            steps = np.frombuffer(b"".join(batch.column(2).to_pylist()), "u1")
+            ends = np.searchsorted(owner, np.arange(batch.num_rows), "right")
+            yield pa.RecordBatch.from_arrays([batch.column(0), _cut(value, ends), _cut(weights(steps, count).astype("f4"), ends)],
+                                             names=["key", "value", "weight"])
 
     involved = stored(buckets.select("key").distinct(), "involved")
     if involved.count() <= BROADCAST_KEYS:  # else all texts are shuffled to find a few
         involved = F.broadcast(involved)
-    one_each = texts.select("key", "text").join(involved, "key", "left_semi").dropDuplicates(["key"])
+    one_each = texts.select("key", "text").join(involved, "key", "left_semi").dropDuplicates(["key"]) \
+        .join(signed.select("key", "steps").join(involved, "key", "left_semi"), "key")
     bags = stored(one_each.mapInArrow(weigh, "key struct<a:bigint,b:bigint>, value binary, weight binary"), "bags")
 
     # Edited copies are often like the original, but not like each other. Of all of them, the original

@@ -372,12 +372,16 @@ def test_near_copies_recall_against_all_pairs(spark):
                 words[at] = "edited"
             texts.append(" ".join(words))
     docs = frame(spark, texts)
-    common = near_dedup.common_shingles(docs.repartition(40))
-    assert common == near_dedup.common_shingles(docs.coalesce(1))
-    weights, bags = near_dedup.Weights(common), []
-    for text in texts:
-        value, _, count = near_dedup._counted(*near_dedup._shingles(pa.array([text])))
-        bags.append(dict(zip(value.tolist(), weights(value, count).tolist(), strict=True)))
+    split, whole = ({(r.a, r.b): (r.bands, r.steps) for r in near_dedup.signatures(near_dedup._keyed(d)).collect()}
+                    for d in (docs.repartition(40), docs.coalesce(1)))
+    assert split == whole and len(split) == len(set(texts))
+    counted = [near_dedup._counted(*near_dedup._shingles(pa.array([text]))) for text in texts]
+    documents, bags = Counter(v for value, _, _ in counted for v in value.tolist()), []
+    keys = {r.doc_id: (r.key.a, r.key.b) for r in near_dedup._keyed(docs).collect()}
+    for i, (value, _, count) in enumerate(counted):
+        steps = near_dedup.rarity_steps(np.array([documents[v] for v in value.tolist()]), len(texts))
+        assert split[keys[i]][1] == steps.tobytes()
+        bags.append(dict(zip(value.tolist(), near_dedup.weights(steps, count).tolist(), strict=True)))
     alike = [(i, j) for i in range(len(texts)) for j in range(i) if i // 4 == j // 4
              for both in [sum(min(w, bags[j].get(v, 0)) for v, w in bags[i].items())]
              if both >= 0.8 * (sum(bags[i].values()) + sum(bags[j].values()) - both)]
@@ -386,3 +390,13 @@ def test_near_copies_recall_against_all_pairs(spark):
     found = [split[i] == split[j] for i, j in alike]
     assert len(found) > 60 and np.mean(found) >= 0.98
     assert all(i // 4 == c // 4 for i, c in split.items())
+
+
+def test_rare_shingles_weigh_by_their_documents(spark):
+    """Two texts share 162 shingles and have 20 of their own: 0.802 alike if all weigh the same, 0.798 as two documents have the shared ones."""
+    def pair(seed, shared):
+        return [" ".join([*prose(seed, shared + 4), *prose(seed + i, 20)]) for i in (1, 2)]
+
+    texts = [*pair(1000, 162), *pair(2000, 172), *[" ".join(prose(i, 6)) for i in range(396)]]
+    classes = {r.doc_id: r.class_id for r in near_dedup.classes(frame(spark, texts)).collect()}
+    assert [classes[i] for i in range(4)] == [0, 1, 2, 2]
