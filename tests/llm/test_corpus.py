@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tessera.llm import (chat, decontaminate, fingerprints, language, line_dedup, near_dedup, packing, pii, quality,
                          url_filter)
 
@@ -392,11 +393,22 @@ def test_near_copies_recall_against_all_pairs(spark):
     assert all(i // 4 == c // 4 for i, c in split.items())
 
 
-def test_rare_shingles_weigh_by_their_documents(spark):
-    """Two texts share 162 shingles and have 20 of their own: 0.802 alike if all weigh the same, 0.798 as two documents have the shared ones."""
+def rare_pairs():
+    """Two pairs of texts that share 162 and 172 shingles and have 20 of their own, among others.
+
+    The first pair is 0.802 alike if all shingles weigh the same, and 0.798 as two documents have the shared ones.
+    """
     def pair(seed, shared):
         return [" ".join([*prose(seed, shared + 4), *prose(seed + i, 20)]) for i in (1, 2)]
 
-    texts = [*pair(1000, 162), *pair(2000, 172), *[" ".join(prose(i, 6)) for i in range(396)]]
-    classes = {r.doc_id: r.class_id for r in near_dedup.classes(frame(spark, texts)).collect()}
+    return [*pair(1000, 162), *pair(2000, 172), *[" ".join(prose(i, 6)) for i in range(396)]]
+
+
+def test_rare_shingles_weigh_by_their_documents(spark):
+    classes = {r.doc_id: r.class_id for r in near_dedup.classes(frame(spark, rare_pairs())).collect()}
     assert [classes[i] for i in range(4)] == [0, 1, 2, 2]
+
+
+def test_pipeline_keeps_texts_whose_own_shingles_are_rarer(spark):
+    kept = corpus_pipeline.remove_near_copies(spark, frame(spark, rare_pairs()), "")
+    assert sorted(r.doc_id for r in kept.where("doc_id < 4").collect()) == [0, 1, 2]
