@@ -40,7 +40,9 @@ WORD = re.compile(r"(?:[^\s]|[\x1c-\x1f])+")
 # Words of letters, in lower case but for the first one, and the marks that may follow them.
 MARKS = r"[!-&(-/:-@\[-`{-~]+$"
 PLAIN = r"^(?:[A-ZÀ-ÖØ-Þ][\p{Ll}\p{Lo}]*|[\p{Ll}\p{Lo}]+)(?:$|" + MARKS + ")"
+# Words encoded at a time, and bytes of the texts taken at a time: they bound what a worker holds.
 JOINED_WORDS = 20_000
+TEXT_BYTES = 1 << 22
 
 
 class WordTokenizer:
@@ -73,14 +75,16 @@ class WordTokenizer:
         order = np.argsort(~plain.to_numpy(zero_copy_only=False), kind="stable")
         usual = usual.filter(plain)
         parts = 1 + pc.match_substring_regex(usual, MARKS).to_numpy(zero_copy_only=False)
-        usual = pc.replace_substring_regex(pc.utf8_lower(usual), f"({MARKS})", r" \1").to_numpy(zero_copy_only=False)
+        usual = pc.replace_substring_regex(pc.utf8_lower(usual), f"({MARKS})", r" \1")
         ids, ends, total = [], [], 0
         for at in range(0, len(usual), JOINED_WORDS):
-            found = np.array(self.plain.encode_ordinary(" ".join(usual[at:at + JOINED_WORDS]) + " "))
+            found = np.array(self.plain.encode_ordinary(" ".join(usual[at:at + JOINED_WORDS].to_pylist()) + " "))
             ids.append(self.ids[found])
             ends.append(np.flatnonzero(self.last[found]) + 1 + total)
             total += len(found)
-        rest = [e.ids for e in self.tokenizer.encode_batch_fast(words.filter(pc.invert(plain)).to_pylist(), add_special_tokens=False)]
+        others = words.filter(pc.invert(plain))
+        rest = [e.ids for at in range(0, len(others), JOINED_WORDS)
+                for e in self.tokenizer.encode_batch_fast(others[at:at + JOINED_WORDS].to_pylist(), add_special_tokens=False)]
         ids.append(np.fromiter(chain.from_iterable(rest), "<u4"))
         counts = np.zeros(len(words), np.int64)
         if ends:
@@ -105,7 +109,8 @@ class WordTokenizer:
 
 def _runs(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """``counts[i]`` values from ``starts[i]`` on, for all i in a row."""
-    at = np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+    at = np.repeat(starts - np.cumsum(counts) + counts, counts)
+    at += np.arange(len(at))
     return values[at]
 
 
@@ -126,7 +131,7 @@ def tokenised_pieces(documents: DataFrame, definition: str, size: int = SEQUENCE
         types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()][:5 + with_ids]
         names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][:5 + with_ids]
         for whole in batches:
-            for batch in slices(whole, 1):
+            for batch in slices(whole, 1, TEXT_BYTES):
                 ids, ends = tokenizer.encode(pc.fill_null(batch.column(1), ""))
                 data = np.insert(ids, ends, END_OF_DOCUMENT).astype("<u4").tobytes()
                 rows, start = [], 0

@@ -168,6 +168,24 @@ def test_packing_is_whole_and_tight(spark):
     assert max(filled.values()) <= 512 and len(filled) <= sum(filled.values()) / 512 * 1.05 + 1
 
 
+def test_words_are_encoded_in_parts(monkeypatch):
+    """A worker never hands more words to the vocabulary's own encoder than it may hold at a time."""
+    monkeypatch.setattr(packing, "JOINED_WORDS", 3)
+    tokenizer, sizes = packing.WordTokenizer(packing.tokenizer_definition()), []
+    whole = tokenizer.tokenizer
+
+    class Recorder:
+        def encode_batch_fast(self, words, **options):
+            sizes.append(len(words))
+            return whole.encode_batch_fast(words, **options)
+
+    tokenizer.tokenizer = Recorder()
+    texts = ["4x2 it's plain a-b 7,5 words c3po", "", "more plain words, then 1999 x_y"]
+    ids, ends = tokenizer.encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, ends)[:-1]] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+    assert max(sizes) == 3 and len(sizes) > 1
+
+
 def test_packing_deals_repeated_rows_into_groups(spark):
     pieces = spark.createDataFrame([(None, 0, 7, "x")] * 300 + [(1, 0, 100, "y")], "doc_id bigint, piece int, length bigint, pack_group string")
     rows = packing.pack(pieces, 100, group_pieces=50).collect()
