anchor_steps_in_order: look ahead only once before sorting

Symptom: Listing next steps in the order of the anchors ran the look-ahead over all visits twice.
Evidence: Over 2.6 million visits, two stages each read 2.6 million rows and 89 MB of shuffle. The sort samples its input before it sorts, which ran the windows an extra time.
Fix: Shuffle the anchors, with their next steps, before the sort, so that sampling reads these few rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 672 -> 425 s, shuffle 3.74 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2966 -> 1535 s, shuffle 22.77 -> 12.66 GB, spill 0.00 -> 0.00 GB, read 6.22 -> 6.22 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 730 -> 452 s, shuffle 3.62 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -48,7 +48,8 @@ def next_steps(visits: DataFrame, anchor_url: str = ANCHOR_URL, steps: int = 3,
     costs = [F.when(F.col(f"has_next_{i}"), F.col(f"next_{i}_cost")).otherwise(F.lit(0)).alias(f"cost_{i}")
              for i in range(1, steps + 1)]
     if in_order:
-        return f.select("visit_time", "visit_id", "user_id", *urls, *costs).orderBy(*ORDER)
+        # A sort first samples its input. Behind a shuffle of the anchors that doesn't repeat the look-ahead over all visits.
+        return f.select("visit_time", "visit_id", "user_id", *urls, *costs).repartition("visit_id").orderBy(*ORDER)
     return f.select("user_id", "visit_id", *urls, *costs)
 
 

@@ -111,6 +111,13 @@ def test_no_hot_key_plans_one_window_per_key(spark):
     assert plan.count("Exchange hashpartitioning(user_id") == 1
 
 
+def test_sorting_anchors_does_not_repeat_their_look_ahead(spark):
+    """A sort samples its input, which runs all of it again back to the nearest shuffle."""
+    plan = visits.next_steps(skewed_visits(spark), in_order=True)._jdf.queryExecution().executedPlan().toString()
+    sorted_rows = plan.split("rangepartitioning", 1)[1]
+    assert sorted_rows.index("Exchange") < sorted_rows.index("Window")
+
+
 def test_burst_of_one_key_keeps_chunks_near_their_target(spark):
     """All but one of the key's visits fall into one hour of two weeks."""
     df = spark.range(4000).select("id", F.lit(1).alias("user_id"), F.when(F.col("id") == 0, 0).otherwise(
