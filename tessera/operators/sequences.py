anchor_steps_in_order: carry only the first rows of chunks to the chunks before

Symptom: With a user of over a million visits, the look-ahead of anchor_steps_in_order grew faster than the visit log.
Evidence: Ten times the visits (26 million, 2.6 million of one user) took 14 times the task CPU and 20 times the shuffle. To find the three rows after each chunk, all visits were made distinct, shuffled and put through windows a second time; another window counted each chunk's rows.
Fix: Rank only the rows of such users and keep the first three of each chunk before they are shuffled. Leads tell how many rows follow, instead of a count.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 672 -> 425 s, shuffle 3.74 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2966 -> 1535 s, shuffle 22.77 -> 12.66 GB, spill 0.00 -> 0.00 GB, read 6.22 -> 6.22 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 730 -> 452 s, shuffle 3.62 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -133,44 +133,46 @@ def follow(df: DataFrame, keys: list[str], order: list[str], hot_keys: DataFrame
     its chunk takes the rest from the first k rows of the following chunks. Without hot
     keys this is one window per key.
     """
-    base = assign_chunks(df, keys, order, hot_keys)
     w = Window.partitionBy(*keys, "chunk").orderBy(*order)
-    local = (base.withColumn("_lrn", F.row_number().over(w) - 1)
-             .withColumn("_cn", F.count(F.lit(1)).over(Window.partitionBy(*keys, "chunk"))))
-    for i in range(1, k + 1):
-        for c in cols:
-            local = local.withColumn(f"_l{i}_{c}", F.lead(c, i).over(w))
-    # The first k rows of every chunk of a hot key (an ordinary key is one chunk with
-    # nothing after it); seen from a chunk's last such row, the next k of them (ordered
-    # by chunk, then rank) are the k rows that follow the chunk.
-    heads = local.where((F.col("_lrn") < k) & F.col("_hot")).select(*keys, "chunk", "_lrn", "_cn", *cols)
-    hw = Window.partitionBy(*keys).orderBy("chunk", "_lrn")
-    nxt = [F.lead(F.lit(True), i).over(hw).alias(f"_ce{i}") for i in range(1, k + 1)]
-    nxt += [F.lead(c, i).over(hw).alias(f"_c{i}_{c}") for i in range(1, k + 1) for c in cols]
-    cont = (heads.select(*keys, "chunk", "_lrn", "_cn", *nxt)
-            .where(F.col("_lrn") == F.least(F.col("_cn"), F.lit(k)) - 1)
-            .drop("_lrn", "_cn"))
+    ahead = F.coalesce(*[F.lead(F.lit(i), i).over(w) for i in range(k, 0, -1)], F.lit(0))  # rows that follow in the chunk, up to k
+    local = assign_chunks(df, keys, order, hot_keys).select(
+        "*", ahead.alias("_ahead"), *[F.lead(c, i).over(w).alias(f"_l{i}_{c}") for i in range(1, k + 1) for c in cols])
     rows = local.where(where) if where is not None else local
-    if hot_keys is None:
-        out = rows.select("*", *[F.lit(None).cast("boolean").alias(f"_ce{i}") for i in range(1, k + 1)],
-                          *[F.lit(None).cast(df.schema[c].dataType).alias(f"_c{i}_{c}")
-                            for i in range(1, k + 1) for c in cols])
-    else:
-        out = rows.join(cont, [*keys, "chunk"], "left")
-    rest = F.col("_cn") - 1 - F.col("_lrn")
+    if hot_keys is not None:
+        rows = rows.join(_after_chunks(df, keys, order, hot_keys, k, cols), [*keys, "chunk"], "left")
+    added = []
     for i in range(1, k + 1):
-        has = F.when(rest >= i, F.lit(True))
-        for j in range(1, i + 1):
-            has = has.when(rest == i - j, F.coalesce(F.col(f"_ce{j}"), F.lit(False)))
-        out = out.withColumn(f"has_next_{i}", has.otherwise(F.lit(False)))
+        inside = F.col("_ahead") >= i
+        # With i - j rows left in the chunk, the i-th row ahead is the j-th one after the chunk.
+        beyond = [(F.col("_ahead") == i - j, j) for j in range(1, i + 1)] if hot_keys is not None else []
+        has = F.when(inside, F.lit(True))
+        for left, j in beyond:
+            has = has.when(left, F.coalesce(F.col(f"_ce{j}"), F.lit(False)))
+        added.append(has.otherwise(F.lit(False)).alias(f"has_next_{i}"))
         for c in cols:
-            val = F.when(rest >= i, F.col(f"_l{i}_{c}"))
-            for j in range(1, i + 1):
-                val = val.when(rest == i - j, F.col(f"_c{j}_{c}"))
-            out = out.withColumn(f"next_{i}_{c}", val)
-    drop = ["_hot", "_lrn", "_cn"] + [f"_l{i}_{c}" for i in range(1, k + 1) for c in cols]
-    drop += [f"_ce{i}" for i in range(1, k + 1)] + [f"_c{i}_{c}" for i in range(1, k + 1) for c in cols]
-    return out.drop(*drop)
+            value = F.when(inside, F.col(f"_l{i}_{c}"))
+            for left, j in beyond:
+                value = value.when(left, F.col(f"_c{j}_{c}"))
+            added.append(value.alias(f"next_{i}_{c}"))
+    return rows.select(*df.columns, "chunk", *added)
+
+
+def _after_chunks(df: DataFrame, keys: list[str], order: list[str], hot_keys: DataFrame, k: int, cols: list[str]) -> DataFrame:
+    """For every chunk of a hot key, whether an i-th row follows it (``_ce<i>``) and that row's ``cols`` (``_c<i>_<c>``).
+
+    Only the first k rows of each chunk are needed: seen from a chunk's last such row, the next
+    k of them are the k rows that follow the chunk. They are picked by rank alone, from the rows
+    of hot keys alone, so that Spark drops the others before it shuffles.
+    """
+    hot_rows = df.join(F.broadcast(hot_keys.select(*keys)), keys, "left_semi")
+    rank = F.row_number().over(Window.partitionBy(*keys, "chunk").orderBy(*order))
+    heads = assign_chunks(hot_rows, keys, order, hot_keys).withColumn("_rank", rank).where(F.col("_rank") <= k)
+    w = Window.partitionBy(*keys).orderBy("chunk", "_rank")
+    return heads.select(
+        *keys, "chunk", F.lead("chunk").over(w).alias("_next_chunk"),
+        *[F.lead(F.lit(True), i).over(w).alias(f"_ce{i}") for i in range(1, k + 1)],
+        *[F.lead(c, i).over(w).alias(f"_c{i}_{c}") for i in range(1, k + 1) for c in cols],
+    ).where(F.col("_next_chunk").isNull() | (F.col("_next_chunk") != F.col("chunk"))).drop("_next_chunk")
 
 
 def prior_running_max(df: DataFrame, keys: list[str], order: str, value: str, chunk: int) -> DataFrame:

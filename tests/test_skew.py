@@ -111,6 +111,28 @@ def test_no_hot_key_plans_one_window_per_key(spark):
     assert plan.count("Exchange hashpartitioning(user_id") == 1
 
 
+def test_only_the_first_rows_of_chunks_are_carried_over(spark):
+    """Of a hot key's rows, those that no other chunk needs are dropped before they are shuffled again."""
+    plan = visits.next_steps(skewed_visits(spark), **HOT)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "LeftSemi" in plan
+
+
+def test_look_ahead_keeps_visits_without_user_or_cost_and_repeats(spark):
+    rows = [(i, None if i % 5 == 0 else i % 2, visits.ANCHOR_URL if i % 3 == 0 else None if i % 7 == 0 else f"p{i}",
+             None if i % 4 == 0 else i, T0 + timedelta(seconds=i // 3)) for i in range(60)]
+    df = spark.createDataFrame(rows + rows[::6], "visit_id bigint, user_id bigint, url string, cost int, visit_time timestamp")
+    want = []
+    for i, user, url, _, _ in rows:
+        if url == visits.ANCHOR_URL:
+            after = [(r[2], r[3]) for r in rows[i + 1:] if r[1] == user][:3]
+            after += [(None, 0)] * (3 - len(after))
+            want.append((user, i, *[u for u, _ in after], *[c for _, c in after]))
+    for hot in ({}, dict(hot_share=0.0, min_hot_rows=0, target_rows=2)):
+        got = visits.next_steps(df, **hot)
+        assert sorted(map(tuple, got.collect()), key=lambda r: r[1]) == want
+    assert visits.next_steps(df.limit(0), in_order=True).count() == 0
+
+
 def test_sorting_anchors_does_not_repeat_their_look_ahead(spark):
     """A sort samples its input, which runs all of it again back to the nearest shuffle."""
     plan = visits.next_steps(skewed_visits(spark), in_order=True)._jdf.queryExecution().executedPlan().toString()
