@@ -48,6 +48,9 @@ def configure(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.streaming.stateStore.providerClass",
                    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    # Counting the rows in state would look up each key once more whenever it is written or removed.
+    # A stream's progress therefore shows no total of them.
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
